@@ -1,0 +1,125 @@
+"""Folders on the cluster's shared file system, whichever that is."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+class Folder:
+    """A path and the few things done to it that are not Spark jobs: listing it and keeping notes in it."""
+
+    def __init__(self, context: SparkContext, path: str) -> None:
+        self._context = context
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._context, f"{self.path}/{name}")
+
+    def fresh(self, prefix: str) -> OwnFolder:
+        """A folder inside this one under a name that nobody has used before."""
+        return OwnFolder(self._context, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def names(self) -> list[str]:
+        """What lies directly in the folder, in order of name; nothing if it does not exist."""
+        files, path = self._resolve()
+        if not files.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in files.listStatus(path))
+
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small text file. It appears whole or not at all."""
+        files, path = (self / name)._resolve()
+        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        stream = files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not files.rename(draft, path):
+            raise OSError(f"Could not write {self.path}/{name}")
+
+    def read_note(self, name: str) -> str | None:
+        files, path = (self / name)._resolve()
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _resolve(self):
+        path_class, configuration = _hadoop(self._context)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run made itself. No other kind can be removed."""
+
+    def remove(self) -> None:
+        files, path = self._resolve()
+        files.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        files, path = self._resolve()
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    """A new folder that every executor can reach and that lasts until the application ends."""
+    folder = _application_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)).fresh(prefix)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long-lived application must."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+@cache
+def _application_folder(context: SparkContext, configured: str | None) -> OwnFolder:
+    shared = configured or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    folder = Folder(context, shared).fresh("kitstock")
+    folder.remove_on_exit()
+    return folder
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
