@@ -113,6 +113,14 @@ SELECT part, kits, claimed, coalesce(quantity, 0) AS stock, claimed - stock AS e
 FROM claims JOIN names USING (k) LEFT JOIN part_stock USING (k) WHERE claimed > stock
 """
 
+# What an allocation has to respect: each kit's need for each of its parts, their supply, and its upper limit.
+KIT_CLAIMS_SQL = f"""
+WITH {STAGES}, {MOUNT_NEEDS}, {_KITS},
+needs AS (SELECT DISTINCT base_key, base_key AS k, 1 AS need FROM kits UNION ALL FROM mount_needs)
+SELECT part, k, need, greatest(coalesce(quantity, 0), 0) AS supply, greatest(floor(buildable), 0)::BIGINT AS upper_limit
+FROM kits JOIN needs USING (base_key) LEFT JOIN part_stock USING (k) WHERE base_part <> ''
+"""
+
 # ``reached`` finds the pairs, ``steps`` their distances, and ``routes`` lists every route of a finite base.
 RECIPE_EXPLOSION_SQL = f"""
 WITH RECURSIVE {MOUNT_NEEDS},

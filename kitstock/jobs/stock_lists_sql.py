@@ -4,13 +4,9 @@ from kitstock.jobs.common_sql import common_part, holds_any, key, same
 from kitstock.jobs.stages_sql import STAGES
 from kitstock.jobs.stock_lists import SPOT_CHECK_PARTS
 
-# The punctuation that occurs in names, in Unicode collation order; it all comes before the digits.
-_PUNCTUATION = """chr(9) || ' _-,."/'"""
-_FIRST_CODE_POINTS = " || ".join(f"chr({point})" for point in range(1, 9))
-
 SORT_BY_NAME_SQL = f"""
 WITH {STAGES}
-SELECT rank() OVER (ORDER BY translate({key("name")}, {_PUNCTUATION}, {_FIRST_CODE_POINTS})) AS name_rank, *
+SELECT rank() OVER (ORDER BY {key("name")} COLLATE en) AS name_rank, *
 FROM sellable_inventory ORDER BY name_rank
 """
 

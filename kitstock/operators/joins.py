@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.functions.text import ColumnOrName, as_column
+from kitstock.operators.lineage import materialize
+from kitstock.session import shuffle_partitions
+
+SALTS_PER_PARTITION = 4
 
 Keys = ColumnOrName | Sequence[ColumnOrName]
 
@@ -90,6 +94,23 @@ def lookup_roles(rows: DataFrame, table: DataFrame, value: str, roles: Mapping[s
     return found.groupBy(*rows.columns).agg(*answers)
 
 
+def join_roles(rows: DataFrame, table: DataFrame, value: str, roles: Mapping[str, Column], default: float) -> DataFrame:
+    """:func:`lookup_roles` where ``table`` may repeat its ``key``: one row per combination of matches.
+
+    These joins write far more than they read, and Spark splits only what is large to read. So the rows are
+    salted, and the table is cut down to the keys and salts that they ask for. A key without a match gets one
+    row of ``default`` there, which makes all the joins inner ones.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    salted = materialize(rows.withColumn("_salt", salt).repartition(shuffle_partitions(rows.sparkSession), "_salt"))
+    asked = salted.select(F.explode(F.array(*roles.values())).alias("key"), "_salt").distinct()
+    answers = materialize(join_every_match(asked, table.select("key", value)).fillna({value: default}))
+    for name, key in roles.items():
+        renamed = answers.withColumnRenamed(value, name)
+        salted = join_on(salted, renamed, [key, "_salt"], ["key", "_salt"], null_safe=True)
+    return salted.drop("_salt")
+
+
 def _as_list(keys: Keys) -> list:
     return [keys] if isinstance(keys, (str, Column)) else list(keys)
 

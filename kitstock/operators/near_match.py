@@ -7,33 +7,29 @@ from pyspark.sql import functions as F
 
 
 def join_within_one_edit(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
-    """The distinct pairs of rows whose texts are at Levenshtein ``distance`` 0 or 1.
+    """The pairs of rows whose texts are at Levenshtein ``distance`` 0 or 1.
 
     A target is filed under itself, and under each pattern that has a gap in place of one of its characters.
     A probe asks for exactly the entries that one edit turns it into, so that, hash collisions aside, only
-    true matches ever meet: a common prefix or a crowd of similar texts makes no false candidates. The
+    true matches ever meet: a common prefix or a crowd of similar texts makes no false candidates. Entries
+    are shuffled as two hashes each, and the texts are fetched and compared only for those that meet. The
     targets should be the larger side.
     """
-    filed = _positions(targets, target, first=0, beyond=0).withColumn(
-        "_pattern", F.expr(f"if(_at = 0, xxhash64({target}), {_with_gap(target, replaces=1)})")
-    )
-    edits = [
-        # Past the last character this deletes nothing, and so asks for the text itself.
-        f"xxhash64(concat(left({probe}, _at - 1), substring({probe}, _at + 1)))",
-        _with_gap(probe, replaces=1),
-        _with_gap(probe, replaces=0),
-    ]
-    asked = _positions(probes, probe, first=1, beyond=1).withColumn(
-        "_pattern", F.explode(F.array(*map(F.expr, edits)))
-    )
-    pairs = asked.drop("_at").join(filed.drop("_at"), "_pattern").drop("_pattern").distinct()
-    return pairs.withColumn("distance", F.levenshtein(probe, target, 1)).where("distance >= 0")
-
-
-def _positions(rows: DataFrame, text: str, first: int, beyond: int) -> DataFrame:
-    return rows.withColumn("_at", F.expr(f"explode(sequence({first}, length({text}) + {beyond}))"))
-
-
-def _with_gap(text: str, replaces: int) -> str:
-    """The hash of the text with a gap at ``_at``, in place of ``replaces`` characters."""
-    return f"xxhash64(_at, left({text}, _at - 1), substring({text}, _at + {replaces}))"
+    filed = _entries(targets, target, first=0, beyond=0, patterns=[f"if(at = 0, xxhash64(text), {_with_gap(1)})"])
+    # Past the last character the deletion removes nothing, and so asks for the text itself.
+    deletion = "xxhash64(concat(left(text, at - 1), substring(text, at + 1)))"
+    asked = _entries(probes, probe, first=1, beyond=1, patterns=[deletion, _with_gap(1), _with_gap(0)])
+    met = asked.toDF("_probe", "pattern").join(filed.toDF("_target", "pattern"), "pattern").drop("pattern").distinct()
+    pairs = met.join(probes, F.col("_probe") == F.xxhash64(probe)).join(targets, F.col("_target") == F.xxhash64(target))
+    return pairs.drop(*met.columns).withColumn("distance", F.levenshtein(probe, target, 1)).where("distance >= 0")
+
+
+def _entries(rows: DataFrame, column: str, first: int, beyond: int, patterns: list[str]) -> DataFrame:
+    """The hash of each text with its patterns for every position ``at``, from ``first`` to ``beyond`` its end."""
+    positions = rows.selectExpr(f"{column} as text", f"explode(sequence({first}, length({column}) + {beyond})) as at")
+    return positions.selectExpr("xxhash64(text)", f"explode(array({', '.join(patterns)}))")
+
+
+def _with_gap(replaced: int) -> str:
+    """The hash of the text with a gap at ``at``, in place of so many characters."""
+    return f"xxhash64(at, left(text, at - 1), substring(text, at + {replaced}))"

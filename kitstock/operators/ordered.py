@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitstock.operators.lineage import materialize
+from kitstock.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 2**17
@@ -103,6 +104,13 @@ class OrderedGroups:
 
         ``run_rows`` counts the run's rows, and ``run_end`` is the ``clock`` of the next run, if any.
         """
+        columns = [*self.rows.columns, "run_rows", "run_end"]
+        pieces = self._runs_in_slices(value, clock)
+        at_a_cut = F.expr("_is_split and (_row_no = 1 or _is_last)")
+        joined_up = self._join_up(pieces.where(at_a_cut), clock)
+        return pieces.where(~at_a_cut).select(*columns).union(joined_up.select(*columns))
+
+    def _runs_in_slices(self, value: Column, clock: str) -> DataFrame:
         window = self._in_slice
         whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         numbered = self.sliced.withColumns(
@@ -114,17 +122,13 @@ class OrderedGroups:
             }
         )
         next_row_no = F.lead("_row_no").over(window)
-        pieces = numbered.where("not _continues").withColumns(
+        return numbered.where("not _continues").withColumns(
             {
                 "run_rows": F.coalesce(next_row_no, F.col("_slice_rows") + 1) - F.col("_row_no"),
                 "run_end": F.lead(clock).over(window),
                 "_is_last": next_row_no.isNull(),
             }
         )
-        at_a_cut = F.expr("_is_split and (_row_no = 1 or _is_last)")
-        columns = [*self.rows.columns, "run_rows", "run_end"]
-        joined_up = self._join_up(pieces.where(at_a_cut), clock)
-        return pieces.where(~at_a_cut).select(*columns).union(joined_up.select(*columns))
 
     def _join_up(self, pieces: DataFrame, clock: str) -> DataFrame:
         """Merge runs across cuts, given the first and the last piece of every slice."""
@@ -164,7 +168,8 @@ class OrderedGroups:
 
     @property
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        # ``_is_split`` follows from the keys; naming it lets a filter on it pass through to the scan.
+        return Window.partitionBy(*self.keys, "_slice", "_is_split").orderBy(*self.order)
 
 
 def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, sequence: str, value: str) -> DataFrame:
@@ -182,7 +187,7 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, seque
 
 def _default_slices(rows: DataFrame) -> int:
     """A power of two, so that the bound on the cuts is twice their expected number."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return min(2 ** (SLICES_PER_PARTITION * partitions - 1).bit_length(), MAX_SLICES)
 
 

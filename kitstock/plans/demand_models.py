@@ -6,12 +6,12 @@ happened after the real cut-off is reported beside the prediction and has no par
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +50,13 @@ def stockout_risk(updates: DataFrame, cutoff: datetime) -> DataFrame:
         f"outflow_{longest} / last.stock_level",
         f"least(outflow_{longest} * {HORIZON_DAYS / longest} / last.stock_level, 1)",
     ]
-    rows = materialize(shelves).withColumns({"features": _logarithms(amounts), "label": F.expr("double(ran_out)")})
-    training, current = rows.where("cutoff_no > 0"), rows.where("cutoff_no = 0")
+    rows, features = materialize(shelves), _logarithms(amounts)
+    training = _training_rows(rows, features, F.expr("double(ran_out)"))
     rate = training.agg(F.avg("label")).first()[0] or 0.0
+    risk = F.lit(rate)
     if 0.0 < rate < 1.0:
-        scored = LogisticRegression(regParam=0.001, maxIter=25).fit(training).transform(current)
-        current = scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
-    else:
-        current = current.withColumn("risk", F.lit(rate))
-    return current.selectExpr(
+        risk = 1 / (1 + F.exp(-_score(LogisticRegression(regParam=0.001, maxIter=25).fit(training), features)))
+    return rows.where("cutoff_no = 0").withColumn("risk", risk).selectExpr(
         "last.update_id", "last.name", "location as location_id", "last.stock_level", "ran_out", "risk"
     )
 
@@ -75,18 +73,18 @@ def outflow_forecast(updates: DataFrame, cutoff: datetime) -> DataFrame:
     items = _at_cutoffs(updates.where("name != ''"), cutoff, ["item_key"], measures)
     span = f"greatest(age, {max(LOOKBACKS)}) / {HORIZON_DAYS}"
     amounts = [*_lookback_sums(), f"all_outflow / ({span})", f"all_updates / ({span})", "last.stock_level", "-last.day"]
-    rows = materialize(items).withColumns({"features": _logarithms(amounts), "label": F.log1p("actual")})
-    training, current = rows.where("cutoff_no > 0"), rows.where("cutoff_no = 0")
+    rows, features = materialize(items), _logarithms(amounts)
+    training = _training_rows(rows, features, F.log1p("actual"))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    # With nothing to learn from, the next week is taken to be like the last.
+    forecast = F.col(f"outflow_{HORIZON_DAYS}")
     if lowest != highest:
-        scored = LinearRegression(solver="normal", regParam=0.001).fit(training).transform(current)
-        current = scored.withColumn("forecast", F.expr(f"expm1(least(greatest(prediction, 0), {highest + 1}d))"))
-    else:
-        current = current.withColumn("forecast", F.col(f"outflow_{HORIZON_DAYS}"))
-    return current.select("last.name", "actual", "forecast")
+        score = _score(LinearRegression(solver="normal", regParam=0.001).fit(training), features)
+        forecast = F.expm1(F.least(F.greatest(score, F.lit(0.0)), F.lit(highest + 1)))
+    return rows.where("cutoff_no = 0").select("last.name", "actual", forecast.alias("forecast"))
 
 
-def _at_cutoffs(updates: DataFrame, cutoff: datetime, keys, measures: Mapping[str, str]) -> DataFrame:
+def _at_cutoffs(updates: DataFrame, cutoff: datetime, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per key and cut-off before which it has an update: that ``last`` update, and the measures.
 
     ``cutoff_no`` is 0 for the real cut-off. The measures see each update's ``day``, counted from the cut-off
@@ -112,6 +110,20 @@ def _lookback_sums() -> dict[str, str]:
     }
 
 
-def _logarithms(amounts: list[str]) -> Column:
-    """A feature vector on a scale at which a hundredfold slip is a step, not a cliff."""
-    return array_to_vector(F.array(*[F.expr(f"log1p(greatest({amount}, 0))") for amount in amounts]))
+def _logarithms(amounts: list[str]) -> list[Column]:
+    """Features on a scale at which a hundredfold slip is a step, not a cliff."""
+    return [F.expr(f"log1p(greatest({amount}, 0))") for amount in amounts]
+
+
+def _training_rows(rows: DataFrame, features: list[Column], label: Column) -> DataFrame:
+    return rows.where("cutoff_no > 0").select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
+
+
+def _score(model: LinearRegressionModel | LogisticRegressionModel, features: list[Column]) -> Column:
+    """The model's linear score as a plain expression.
+
+    ``model.transform`` would ship the training summary and with it the session, which Spark cannot
+    serialize once any job has used an ``Observation``.
+    """
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return sum(terms, start=F.lit(model.intercept))

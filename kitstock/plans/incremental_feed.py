@@ -21,6 +21,9 @@ from kitstock.sources.store import Store
 FEED_TABLE = "current_feed"
 KITS_TABLE = "listed_kits"
 
+# A batch that moves more than this share of the products reaches so many SKUs that tracing them does not pay.
+REBUILD_SHARE = 0.1
+
 
 class IncrementalFeed:
     """The stock state and the feed in one store. Products, listings and recipes must stay as they are.
@@ -30,22 +33,22 @@ class IncrementalFeed:
     ordinary feed is computed over just that. So the stored feed always equals a full rebuild.
     """
 
-    def __init__(self, inputs: Inputs, store: Store, rules: Rules) -> None:
+    def __init__(self, inputs: Inputs, store: Store, rules: Rules, rebuild_share: float = REBUILD_SHARE) -> None:
         if rules.declared_widths:
             raise ValueError("Updates cannot be traced through cut names; rebuild the feed instead")
         self._products, self._listings, self._recipes = inputs["products"], inputs["listings"], inputs["recipes"]
         self._store = store
         self._rules = rules
+        self._rebuild_share = rebuild_share
 
     def is_built(self) -> bool:
         return self._store.exists(FEED_TABLE)
 
     def rebuild(self, state: DataFrame) -> None:
         """Store a stock state, as ``shelves.stock_state`` gives it, and the whole feed that follows from it."""
-        active = stages.active_inventory(self._store.replace(STATE_TABLE, state))
-        tables = active, self._products, self._listings, self._recipes, self._rules
-        variants = self._store.replace(KITS_TABLE, Availability(*tables).variants)
-        self._store.replace(FEED_TABLE, _keyed(Availability(*tables, variants).feed))
+        stored = self._store.replace(STATE_TABLE, state)
+        self._store.replace(KITS_TABLE, self._availability(stored).variants)
+        self._replace_feed(stored)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates.
@@ -56,16 +59,28 @@ class IncrementalFeed:
         with scratch_scope():
             state = self._store.read(STATE_TABLE)
             changes = materialize(state_changes(state, updates))
-            if changes.isEmpty():
+            items = distinct_keys(changes, "item_key")
+            moved = items.count()
+            if not moved:
                 return
-            listings = materialize(self._affected_listings(distinct_keys(changes, "item_key")))
-            refreshed = self._availability_of(listings, overlay(state, changes, SHELF)).feed
-            self._store.merge(FEED_TABLE, _keyed(refreshed), ["sku_key"])
+            new_state = overlay(state, changes, SHELF)
+            if moved > self._rebuild_share * self._products.count():
+                self._replace_feed(new_state)
+            else:
+                refreshed = self._availability_of(materialize(self._affected_listings(items)), new_state).feed
+                self._store.merge(FEED_TABLE, _keyed(refreshed), ["sku_key"])
             self._store.merge(STATE_TABLE, changes, SHELF)
 
     def feed(self) -> DataFrame:
         return self._store.read(FEED_TABLE).drop("sku_key")
 
+    def _availability(self, state: DataFrame, kits: DataFrame | None = None) -> Availability:
+        active = stages.active_inventory(state)
+        return Availability(active, self._products, self._listings, self._recipes, self._rules, kits)
+
+    def _replace_feed(self, state: DataFrame) -> None:
+        self._store.replace(FEED_TABLE, _keyed(self._availability(state, self._store.read(KITS_TABLE)).feed))
+
     def _affected_listings(self, items: DataFrame) -> DataFrame:
         """All single-unit listings of the SKUs that have one which depends on any of the items."""
         uses = self._recipes.select("base_part", F.explode(F.array(*ROLES)).alias("part"))

@@ -28,7 +28,7 @@ from kitstock.functions.quantities import apply_hold, kit_capacity, sellable_qua
 from kitstock.functions.text import fold, or_empty
 from kitstock.operators.conform import conform, conform_with_flags, union_conformed
 from kitstock.operators.grouping import distinct_spellings, first_per_key, stack_columns
-from kitstock.operators.joins import distinct_keys, join_every_match, join_on, lookup
+from kitstock.operators.joins import join_every_match, join_roles, lookup
 from kitstock.operators.lineage import materialize
 from kitstock.rules import Rules
 from kitstock.schemas import RECIPE_PARTS, ROLES, SLOTS, Schema
@@ -141,25 +141,11 @@ def kits_with_recipes(variants: DataFrame, recipes: DataFrame) -> DataFrame:
     return kits.withColumn("assembled_cost", or_zero("assembled_cost"))
 
 
-def with_every_stock_row(recipes: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each row once per combination of the stock rows of its base, mounts and backups.
-
-    The stock is first cut down to the parts asked for, with a row of 0 for those that have none. The six
-    joins are then inner joins with one small table, which Spark can split on either side.
-    """
-    keys = role_keys(fold("base_part"))
-    rows = materialize(recipes)
-    by_name = stock.select(fold("name").alias("key"), "quantity")
-    found = join_every_match(distinct_keys(rows, *keys.values()), by_name)
-    supply = materialize(found.withColumn("quantity", or_zero("quantity")))
-    for column, key in keys.items():
-        rows = join_on(rows, supply.withColumnRenamed("quantity", column), key, "key", null_safe=True)
-    return rows
-
-
 def kit_components(variants: DataFrame, recipes: DataFrame, stock: DataFrame, rules: Rules) -> DataFrame:
     """Every kit with its recipe, its cost and the stock of its base, three mounts and two backups."""
-    return with_every_stock_row(kits_with_recipes(variants, recipes), stock).select(
+    by_name = stock.select(fold("name").alias("key"), "quantity")
+    roles = role_keys(fold("base_part"))
+    return join_roles(kits_with_recipes(variants, recipes), by_name, "quantity", roles, default=0.0).select(
         "part",
         "base_part",
         "assembled_cost",

@@ -33,6 +33,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, before adaptive execution merges the small parts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(app_name: str = "kitstock", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and number of partitions are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})

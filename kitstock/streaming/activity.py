@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from kitstock.functions.numbers import or_zero
 from kitstock.functions.text import or_empty
 from kitstock.functions.times import SECOND, elapsed, longer_than, utc_hour
+from kitstock.sources.inputs import no_rows
 from kitstock.streaming.consumer import MAX_DELAY, Consumer
 
 HOURS_TABLE = "location_hours"
 
+_KEY = {"location_id": "string", "hour_start": "timestamp", "window_start": "timestamp"}
+_HOURS = {**_KEY, "updates": "bigint", "empty_updates": "bigint", "max_delay_seconds": "bigint"}
+
 
 class LocationActivity(Consumer):
     """Counts each update once in its location's hour. Files must land in the order logged.
@@ -45,11 +49,12 @@ class LocationActivity(Consumer):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A batch holds new totals, so merging it twice does no harm; skipping it would lose Spark's state.
         hours = batch.withColumn("window_start", F.col("window.start")).drop("window")
-        self.store.merge(HOURS_TABLE, hours, ["location_id", "hour_start", "window_start"])
+        self.store.merge(HOURS_TABLE, hours, list(_KEY))
 
     def result(self) -> DataFrame:
         """One row per location and hour, open hours included."""
-        return self.store.read(HOURS_TABLE).groupBy("location_id", "hour_start").agg(
+        hours = self.store.read(HOURS_TABLE, default=no_rows(self.store.spark, _HOURS))
+        return hours.groupBy("location_id", "hour_start").agg(
             F.sum("updates").alias("updates"),
             F.sum("empty_updates").alias("empty_updates"),
             F.max("max_delay_seconds").alias("max_delay_seconds"),

@@ -19,6 +19,15 @@ ALERTS_TABLE = "stockout_alerts"
 WAITING_TABLE = "waiting_updates"
 JUDGED_TABLE = "judged_shelves"
 
+_ALERTS = {
+    "update_id": "bigint",
+    "name": "string",
+    "location_id": "string",
+    "changed_at": "timestamp",
+    "alert": "string",
+    "stock_level": "double",
+}
+
 
 def zero_crossings(levels: DataFrame) -> DataFrame:
     """The updates whose level is on the other side of zero from their ``previous_level``."""
@@ -53,7 +62,7 @@ class StockoutAlerts(Consumer):
         self._judge(self.step("close"), no_rows(self.store.spark, STOCK_UPDATES), is_due=F.lit(True))
 
     def result(self) -> DataFrame:
-        return self.store.read(ALERTS_TABLE)
+        return self.store.read(ALERTS_TABLE, default=no_rows(self.store.spark, _ALERTS))
 
     def _judge(self, store: Store, updates: DataFrame, is_due: Column) -> None:
         in_time = updates.where(~longer_than("changed_at", "logged_at", MAX_DELAY))

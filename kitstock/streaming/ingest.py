@@ -51,7 +51,7 @@ class UpdateIngest(Consumer):
         for table, belongs in ((STORED_TABLE, "reason is null"), (REJECTED_TABLE, "reason is not null")):
             earlier = self.table(table).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
             new = updates.where(belongs).join(earlier.select("update_id"), "update_id", "left_anti")
-            writer = new.select(*_SCHEMAS[table]).write.partitionBy(*_PARTITIONS)
+            writer = new.select(*_SCHEMAS[table]).hint("rebalance", "day").write.partitionBy(*_PARTITIONS)
             writer.option("partitionOverwriteMode", "dynamic").parquet((self.store.folder / table).path, "overwrite")
 
     def table(self, name: str) -> DataFrame:

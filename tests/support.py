@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitstock import jobs
 from kitstock.schemas import TABLES
+from kitstock.sources.folders import Folder
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -126,6 +128,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the application."""
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Let a write to the table put its files in place, and fail before they count."""
+    write_note = Folder.write_note
+
+    def failing(folder: Folder, name: str, text: str) -> None:
+        if Path(folder.path).parent.name == table:
+            raise Stopped(table)
+        write_note(folder, name, text)
+
+    with mock.patch.object(Folder, "write_note", failing):
+        yield
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     return str(arrow_type).split("[")[0].split("<")[0]
 
