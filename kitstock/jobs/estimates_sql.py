@@ -16,7 +16,9 @@ SORTED_QUANTITIES_SQL = f"""
 SELECT location, list(quantity ORDER BY quantity) AS quantities FROM ({active_rows()}) GROUP BY ROLLUP (location)
 """
 
-UPDATES_PER_ITEM_SQL = f"SELECT {key('name')} AS item, count(*) AS updates FROM stock_updates WHERE name <> '' GROUP BY 1"
+UPDATES_PER_ITEM_SQL = f"""
+SELECT {key("name")} AS item, count(*) AS updates FROM stock_updates WHERE name <> '' GROUP BY 1
+"""
 
 KNOWN_COSTS_SQL = f"""
 SELECT name, max(amount) FILTER (WHERE amount >= 1) AS known_cost,

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kitstock.functions.times import instant
 from kitstock.plans import history
 from kitstock.plans.availability import Availability
+from kitstock.plans.shelves import stock_state
+from kitstock.plans.stages import active_inventory
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.sources.inputs import Inputs, Source
 
@@ -33,12 +38,34 @@ def days_of_cover(spark: SparkSession, source: Source, period_days: int = 28) ->
     return history.days_of_cover(inputs["inventory"], inputs["stock_updates"], period_days)
 
 
+def idle_stock(spark: SparkSession, source: Source, period_days: int = 28) -> DataFrame:
+    """The stocked items that have had no outflow lately, with the money that they tie up."""
+    inputs = Inputs(spark, source)
+    return history.idle_stock(inputs["inventory"], inputs["stock_updates"], inputs["products"], period_days)
+
+
+def quantity_slip_audit(spark: SparkSession, source: Source, factor: float = 20.0) -> DataFrame:
+    """Updates that look like typing slips, which oversell until they are corrected and then pass for outflow."""
+    return history.quantity_slips(Inputs(spark, source)["stock_updates"], factor)
+
+
 def outflow_at_historic_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The stock that left each location each day, valued at the cost in force when it left."""
     inputs = Inputs(spark, source)
     return history.outflow_at_historic_cost(inputs["stock_updates"], inputs["product_changes"], inputs["products"])
 
 
+def channel_feed_as_of(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, moment: datetime | None = None
+) -> DataFrame:
+    """The feed that the stock at a moment warranted, to trace an oversold order; by default, after all updates."""
+    inputs = Inputs(spark, source)
+    updates = inputs["stock_updates"]
+    so_far = updates.where(updates["changed_at"] <= instant(moment)) if moment else updates
+    active = active_inventory(stock_state(inputs["inventory"], so_far))
+    return Availability(active, inputs["products"], inputs["listings"], inputs["recipes"], rules).feed
+
+
 def kit_daily_availability(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How reliably each kit could be built, from the kit calculation replayed for every past day."""
     inputs = Inputs(spark, source)

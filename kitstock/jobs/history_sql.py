@@ -1,8 +1,9 @@
 """The stock over time in DuckDB SQL, with plain windows and every day worked out afresh."""
 
 from kitstock.jobs.common_sql import RECIPE_PARTS, key, leading_number, same, slot, utc_day
+from kitstock.jobs.feed_sql import feed
 from kitstock.jobs.merges_sql import SHELF, upserted
-from kitstock.jobs.stages_sql import STAGES
+from kitstock.jobs.stages_sql import STAGES, active_rows
 from kitstock.jobs.valuation_sql import UNIT_COSTS
 from kitstock.schemas import ROLES
 
@@ -90,6 +91,26 @@ SELECT name, outflow, coalesce(on_hand, 0) AS units, if(units < 0, 0, 28 * units
 FROM moved LEFT JOIN stock USING (k) WHERE outflow > 0
 """
 
+IDLE_STOCK_SQL = f"""
+WITH {movements()}, {UNIT_COSTS},
+stock AS (
+    SELECT {key("coalesce(name, '')")} AS k, max(coalesce(name, '')) AS spelling, sum(quantity_available) AS units
+    FROM {upserted()} WHERE is_active > 0 GROUP BY 1
+),
+renamed AS (SELECT k, last(coalesce(name, '') ORDER BY changed_at, update_id) AS latest FROM movements GROUP BY k)
+SELECT coalesce(latest, spelling) AS name, units, units * unit_cost AS idle_value
+FROM stock LEFT JOIN renamed USING (k) LEFT JOIN unit_costs USING (k)
+WHERE units > 0 AND k NOT IN (SELECT {key("name")} FROM ({DAYS_OF_COVER_SQL}))
+"""
+
+QUANTITY_SLIP_AUDIT_SQL = f"""
+WITH {movements()}
+SELECT update_id, coalesce(name, '') AS name, site AS location_id, level_before, stock_level,
+    lead(stock_level) OVER by_shelf AS level_after, changed_at, lead(changed_at) OVER by_shelf AS corrected_at
+FROM movements WINDOW by_shelf AS (PARTITION BY k, site ORDER BY changed_at, update_id)
+QUALIFY level_before > 0 AND level_after > 0 AND stock_level >= 20 * level_before AND stock_level >= 20 * level_after
+"""
+
 OUTFLOW_AT_HISTORIC_COST_SQL = f"""
 WITH {movements()}, {UNIT_COSTS},
 priced AS (
@@ -106,6 +127,8 @@ SELECT site AS location_id, change_day AS day, sum(outflow) AS units,
 FROM priced GROUP BY 1, 2
 """
 
+CHANNEL_FEED_AS_OF_SQL = feed(active=active_rows(upserted()))
+
 _DAILY_STOCK = ", ".join(
     f"coalesce((SELECT quantity FROM daily_stock s WHERE s.day = r.day AND s.k = {key(f'r.{part}')}), 0) AS {column}"
     for part, column in {"base_part": "base_quantity", **{role: f"{role}_stock" for role in ROLES}}.items()

@@ -2,17 +2,7 @@
 
 from __future__ import annotations
 
-from kitstock.jobs.common_sql import (
-    RECIPE_PARTS,
-    SLOT_LIST,
-    common_part,
-    holds_any,
-    is_number,
-    key,
-    leading_number,
-    same,
-    slot,
-)
+from kitstock.jobs.common_sql import SLOT_LIST, common_part, holds_any, is_number, key, leading_number, same, slot
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.schemas import ROLES
 

@@ -156,7 +156,8 @@ def substitute_capacity(spark: SparkSession, source: Source, rules: Rules = DEFA
         )
         for mount, backup in BACKUP_OF.items()
     ]
-    return left_join_multi_role(spark, source, rules).select("base_key", F.inline(F.array(*slots))).where("backup != ''")
+    recipes = left_join_multi_role(spark, source, rules)
+    return recipes.select("base_key", F.inline(F.array(*slots))).where("backup != ''")
 
 
 def bottleneck_quantity(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -31,6 +31,12 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequ
     return rows.select(*keep, F.explode(F.array(*columns)).alias(name)).where(F.col(name) != "")
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """The rows and one more of nulls, for an aggregation that needs a group even when there is no input."""
+    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def subtotals(rows: DataFrame, groupings: Sequence[Sequence[str]], *aggregates: Column) -> DataFrame:
     """Aggregate by each of ``groupings`` and over everything, in one pass.
 
@@ -39,8 +45,7 @@ def subtotals(rows: DataFrame, groupings: Sequence[Sequence[str]], *aggregates:
     have to ignore.
     """
     columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
-    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    padded = rows.withColumn("_real", F.lit(True)).unionByName(blank, allowMissingColumns=True)
+    padded = with_blank_row(rows.withColumn("_real", F.lit(True)))
     is_total = F.grouping_id() == 2 ** len(columns) - 1
     grouped = padded.groupingSets([*groupings, []], *columns)
     return grouped.agg(*aggregates, (F.max("_real") | is_total).alias("_kept")).where("_kept").drop("_kept")

@@ -19,7 +19,9 @@ def join_within_one_edit(probes: DataFrame, probe: str, targets: DataFrame, targ
     # Past the last character the deletion removes nothing, and so asks for the text itself.
     deletion = "xxhash64(concat(left(text, at - 1), substring(text, at + 1)))"
     asked = _entries(probes, probe, first=1, beyond=1, patterns=[deletion, _with_gap(1), _with_gap(0)])
-    met = asked.toDF("_probe", "pattern").join(filed.toDF("_target", "pattern"), "pattern").drop("pattern").distinct()
+    # Spark's size estimates overlook that each text has become dozens of rows, so it must not broadcast these.
+    entries = asked.toDF("_probe", "pattern").join(filed.toDF("_target", "pattern").hint("merge"), "pattern")
+    met = entries.drop("pattern").distinct()
     pairs = met.join(probes, F.col("_probe") == F.xxhash64(probe)).join(targets, F.col("_target") == F.xxhash64(target))
     return pairs.drop(*met.columns).withColumn("distance", F.levenshtein(probe, target, 1)).where("distance >= 0")
 

@@ -70,7 +70,7 @@ class OrderedGroups:
     def distinct(self) -> OrderedGroups:
         return self.over(self.sliced.distinct())
 
-    def with_previous(self, **columns: str) -> OrderedGroups:
+    def with_previous(self, **columns: Column | str) -> OrderedGroups:
         """Add, under each new name, a column's value in the row before; null in a group's first row.
 
         The order must have no ties. The last row of a slice is lent to the next one to be looked back at.

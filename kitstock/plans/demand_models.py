@@ -116,7 +116,8 @@ def _logarithms(amounts: list[str]) -> list[Column]:
 
 
 def _training_rows(rows: DataFrame, features: list[Column], label: Column) -> DataFrame:
-    return rows.where("cutoff_no > 0").select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
+    vector = array_to_vector(F.array(*features))
+    return rows.where("cutoff_no > 0").select(vector.alias("features"), label.alias("label"))
 
 
 def _score(model: LinearRegressionModel | LogisticRegressionModel, features: list[Column]) -> Column:

@@ -9,7 +9,7 @@ from kitstock.functions.numbers import leading_number, or_zero
 from kitstock.functions.quantities import apply_hold, is_held, kit_capacity
 from kitstock.functions.text import fold, or_empty
 from kitstock.functions.times import elapsed, utc_day
-from kitstock.operators.joins import distinct_keys, join_on, keep_matching
+from kitstock.operators.joins import distinct_keys, keep_matching, lookup
 from kitstock.operators.lineage import materialize
 from kitstock.operators.ordered import OrderedGroups, as_of_join
 from kitstock.plans import shelves, stages
@@ -41,9 +41,10 @@ def stockout_episodes(inventory: DataFrame, updates: DataFrame) -> DataFrame:
     stocked shelves, and an episode is a run in which that is 0.
     """
     opening = shelves.with_shelf(inventory.where(shelves.active_quantity() > 0)).selectExpr(*SHELF, "1d as stock_level")
-    levels = shelves.shelf_levels(updates, or_empty("name").alias("name")).unionByName(opening, allowMissingColumns=True)
+    levels = shelves.shelf_levels(updates, or_empty("name").alias("name"))
+    history = shelves.with_previous_level(levels.unionByName(opening, allowMissingColumns=True)).rows
     flip = F.expr("int(stock_level > 0) - int(coalesce(previous_level, 0) > 0)").alias("flip")
-    flips = shelves.with_previous_level(levels).rows.select(*SHELF, *UPDATE_ORDER, "name", flip).where("flip != 0")
+    flips = history.select(*SHELF, *UPDATE_ORDER, "name", flip).where("flip != 0")
     by_item = OrderedGroups.of(materialize(flips), ["item_key"], [*UPDATE_ORDER, "location"])
     runs = by_item.with_running_sum(stocked=F.col("flip")).runs(F.col("stocked") == 0, "changed_at")
     return runs.where("stocked = 0").select(
@@ -159,26 +160,57 @@ def kit_daily_availability(availability: Availability, inventory: DataFrame, upd
     )
 
 
-def days_of_cover(inventory: DataFrame, updates: DataFrame, period_days: int) -> DataFrame:
-    """The items that moved in the log's last days, with how long their stock would last at that rate."""
+def item_turnover(inventory: DataFrame, updates: DataFrame, period_days: int) -> DataFrame:
+    """Every ``item_key`` with its latest ``name``, its ``units`` now and its ``outflow`` in the log's last days."""
     last_day = updates.agg(utc_day(F.max("changed_at"))).scalar()
-    recent = (
-        shelves.movements(updates)
-        .where((F.col("outflow") > 0) & (F.date_diff(last_day, utc_day("changed_at")) < period_days))
-        .select("item_key", "outflow")
-    )
-    items = (
-        shelves.stock_state(inventory, updates)
-        .unionByName(recent, allowMissingColumns=True)
+    is_recent = F.date_diff(last_day, utc_day("changed_at")) < period_days
+    moves = shelves.movements(updates, "name").withColumn("is_recent", is_recent)
+    opening = shelves.with_shelf(stages.active_rows(inventory)).select(*SHELF, "name", "quantity_available")
+    return (
+        moves.unionByName(opening, allowMissingColumns=True)
+        .groupBy(*SHELF)
+        .agg(
+            F.max(F.struct(*UPDATE_ORDER, "name", "stock_level")).alias("last"),
+            F.expr("sum(if(is_recent, outflow, 0)) as outflow"),
+            F.sum("quantity_available").alias("opening_units"),
+        )
         .groupBy("item_key")
         .agg(
-            or_empty(F.max(F.struct(*UPDATE_ORDER, "name"))["name"]).alias("name"),
+            or_empty(F.max("last")["name"]).alias("name"),
             F.sum("outflow").alias("outflow"),
-            or_zero(F.sum(shelves.active_quantity())).alias("units"),
+            F.expr("sum(coalesce(last.stock_level, opening_units, 0)) as units"),
         )
     )
-    cover = F.expr(f"{period_days} * greatest(units, 0d) / outflow")
-    return items.where("outflow > 0").withColumn("cover_days", cover).drop("item_key")
+
+
+def days_of_cover(inventory: DataFrame, updates: DataFrame, period_days: int) -> DataFrame:
+    """The items that moved in the log's last days, with how long their stock would last at that rate."""
+    moving = item_turnover(inventory, updates, period_days).where("outflow > 0").drop("item_key")
+    return moving.withColumn("cover_days", period_days * F.greatest("units", F.lit(0.0)) / F.col("outflow"))
+
+
+def idle_stock(inventory: DataFrame, updates: DataFrame, products: DataFrame, period_days: int) -> DataFrame:
+    """The stocked items of which nothing left in the log's last days, with their value if they have a cost."""
+    idle = item_turnover(inventory, updates, period_days).where("outflow = 0 and units > 0")
+    return lookup(idle, unit_costs(products), "item_key").selectExpr("name", "units", "units * unit_cost as idle_value")
+
+
+def quantity_slips(updates: DataFrame, factor: float) -> DataFrame:
+    """The updates whose level is at least ``factor`` times that before and that after, both above 0."""
+    levels = shelves.shelf_levels(updates, or_empty("name").alias("name"))
+    suspect = F.struct("update_id", "name", "changed_at", "previous_level", "stock_level")
+    history = shelves.with_previous_level(levels).with_previous(slip=suspect).rows
+    stands_out = F.col("slip.stock_level") >= factor * F.greatest("slip.previous_level", "stock_level")
+    return history.where(F.expr("slip.previous_level > 0 and stock_level > 0") & stands_out).selectExpr(
+        "slip.update_id",
+        "slip.name",
+        "location as location_id",
+        "slip.previous_level as level_before",
+        "slip.stock_level",
+        "stock_level as level_after",
+        "slip.changed_at",
+        "changed_at as corrected_at",
+    )
 
 
 def outflow_at_historic_cost(updates: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:

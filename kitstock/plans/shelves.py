@@ -67,7 +67,8 @@ def later_than(rows: DataFrame, known: DataFrame, *carry: Column | str) -> DataF
     """The updates that come after the one in ``known`` for their shelf, with ``carry`` taken from that one."""
     position = F.struct(*UPDATE_ORDER)
     marks = known.where("update_id is not null").select(*SHELF, position.alias("_known"), *carry)
-    return join_on(rows, marks, SHELF, how="left").where(F.isnull("_known") | (position > F.col("_known"))).drop("_known")
+    is_later = F.isnull("_known") | (position > F.col("_known"))
+    return join_on(rows, marks, SHELF, how="left").where(is_later).drop("_known")
 
 
 def logged_batches(updates: DataFrame, count: int) -> list[DataFrame]:

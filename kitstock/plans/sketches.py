@@ -19,6 +19,8 @@ HLL_BITS = 14
 PERCENTILE_ACCURACY = 2000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+MERGE_GROUPS = 512
+
 
 def distinct_items(updates: DataFrame) -> DataFrame:
     """About how many different items were updated: per location and week, per each of those, and in all."""
@@ -50,13 +52,17 @@ def busiest_items(updates: DataFrame, share: float) -> DataFrame:
     """Every item with at least ``share`` of the named updates, and none with less than half of that.
 
     A frequent-items sketch with m counters is off by at most 3.5 / m of the rows. It is sized for an error
-    under a quarter of ``share``, and the line is drawn at three quarters.
+    under a quarter of ``share``, and the line is drawn at three quarters. The sketches are large, so those
+    of the input's many partitions are merged in two steps rather than by one task.
     """
     counters, most_items = math.ceil(16 / share), math.ceil(2 / share)
-    summary = (
-        updates.where("name != ''")
-        .select(fold("name").alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {most_items}, {counters})").alias("top"), F.count("*").alias("all_rows"))
+    merged = (
+        with_blank_row(updates.where("name != ''"))
+        .select(fold("name").alias("key"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) as sketch"), F.count("key").alias("all_rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.sum("all_rows").alias("all_rows"))
     )
-    items = summary.select("all_rows", F.inline("top")).toDF("all_rows", "name", "row_estimate")
-    return items.where(F.col("row_estimate") >= F.col("all_rows") * (0.75 * share)).drop("all_rows")
+    items = merged.selectExpr("all_rows", f"inline(approx_top_k_estimate(sketch, {most_items}))")
+    busiest = items.where("item is not null").where(F.col("count") >= F.col("all_rows") * (0.75 * share))
+    return busiest.selectExpr("item as name", "count as row_estimate")

@@ -1,4 +1,4 @@
-"""Alerts when a shelf runs out or is stocked again, judged in the order in which things happened."""
+"""Alerts when a shelf runs out or is stocked again, in the order in which things happened."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from kitstock.streaming.consumer import MAX_DELAY, Consumer
 
 ALERTS_TABLE = "stockout_alerts"
 WAITING_TABLE = "waiting_updates"
-JUDGED_TABLE = "judged_shelves"
+SETTLED_TABLE = "settled_shelves"
 
 _ALERTS = {
     "update_id": "bigint",
@@ -45,7 +45,7 @@ class StockoutAlerts(Consumer):
     """Writes each alert once, when no earlier update can still come. Files must land in the order logged.
 
     Updates wait until the log has moved ``MAX_DELAY`` past them. The state is the waiting updates and each
-    shelf's last judged one. It lies in tables rather than in Spark's per-key state, which would hand all of
+    shelf's last settled one. It lies in tables rather than in Spark's per-key state, which would hand all of
     a busy shelf's updates to one task.
     """
 
@@ -55,24 +55,26 @@ class StockoutAlerts(Consumer):
         newest = batch.agg(F.unix_micros(F.max("logged_at"))).first()[0]
         if newest is not None:
             horizon = F.timestamp_micros(F.lit(newest - MAX_DELAY // MICROSECOND))
-            self._judge(self.step(batch_id), batch, is_due=F.col("changed_at") < horizon)
+            self._settle(self.step(batch_id), batch, is_due=F.col("changed_at") < horizon)
 
     def close(self) -> None:
-        """Judge the updates that still wait. Call it when the stream has ended for good."""
-        self._judge(self.step("close"), no_rows(self.store.spark, STOCK_UPDATES), is_due=F.lit(True))
+        """Settle the updates that still wait. Call it when the stream has ended for good."""
+        self._settle(self.step("close"), no_rows(self.store.spark, STOCK_UPDATES), is_due=F.lit(True))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS_TABLE, default=no_rows(self.store.spark, _ALERTS))
 
-    def _judge(self, store: Store, updates: DataFrame, is_due: Column) -> None:
+    def _settle(self, store: Store, updates: DataFrame, is_due: Column) -> None:
         in_time = updates.where(~longer_than("changed_at", "logged_at", MAX_DELAY))
         arrived = shelves.shelf_levels(in_time, or_empty("name").alias("name"))
         waiting = store.read(WAITING_TABLE, default=arrived.limit(0)).unionByName(arrived)
-        judged = store.read(JUDGED_TABLE, default=arrived.limit(0))
+        settled = store.read(SETTLED_TABLE, default=arrived.limit(0))
+        settled_level = F.col("stock_level").alias("settled_level")
+        due = materialize(shelves.later_than(waiting.where(is_due), settled, settled_level))
 
-        due = materialize(shelves.later_than(waiting.where(is_due), judged, F.col("stock_level").alias("judged_level")))
         levels = shelves.with_previous_level(due).rows
-        continued = levels.withColumn("previous_level", F.coalesce("previous_level", "judged_level"))
+        continued = levels.withColumn("previous_level", F.coalesce("previous_level", "settled_level"))
+        last_due = last_per_key(due.drop("settled_level"), shelves.SHELF, shelves.UPDATE_ORDER)
         store.append(ALERTS_TABLE, zero_crossings(continued))
-        store.merge(JUDGED_TABLE, last_per_key(due.drop("judged_level"), shelves.SHELF, shelves.UPDATE_ORDER), shelves.SHELF)
+        store.merge(SETTLED_TABLE, last_due, shelves.SHELF)
         store.replace(WAITING_TABLE, waiting.where(~is_due))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,21 @@ class UpdateIngest(Consumer):
         updates = materialize(batch.distinct().withColumns(labels))
         days = updates.agg(F.collect_set("day")).first()[0]
         for table, belongs in ((STORED_TABLE, "reason is null"), (REJECTED_TABLE, "reason is not null")):
-            earlier = self.table(table).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+            earlier = self.table(table, days).where(F.col("batch_id") != batch_id)
             new = updates.where(belongs).join(earlier.select("update_id"), "update_id", "left_anti")
             writer = new.select(*_SCHEMAS[table]).hint("rebalance", "day").write.partitionBy(*_PARTITIONS)
             writer.option("partitionOverwriteMode", "dynamic").parquet((self.store.folder / table).path, "overwrite")
 
-    def table(self, name: str) -> DataFrame:
-        """``STORED_TABLE`` or ``REJECTED_TABLE``."""
-        folder, schema = self.store.folder / name, ddl(_SCHEMAS[name])
-        spark = self.store.spark
-        return spark.read.schema(schema).parquet(folder.path) if folder.exists() else no_rows(spark, _SCHEMAS[name])
+    def table(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
+        """``STORED_TABLE`` or ``REJECTED_TABLE``. With ``days``, the files of other days are not even listed."""
+        folder, spark = self.store.folder / name, self.store.spark
+        partitions = {entry for entry in folder.names() if entry.startswith("day=")}
+        if days is not None:
+            partitions &= {f"day={day}" for day in days}
+        if not partitions:
+            return no_rows(spark, _SCHEMAS[name])
+        reader = spark.read.schema(ddl(_SCHEMAS[name])).option("basePath", folder.path)
+        return reader.parquet(*[(folder / partition).path for partition in sorted(partitions)])
 
     def result(self) -> DataFrame:
         """Per day of change, the updates that were stored, rejected, and stored but late."""

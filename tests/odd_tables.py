@@ -19,6 +19,20 @@ QUANTITIES = [0.0, 0.0, 1.0, 2.0, 3.0, 5.0, 7.0, 12.0, 40.0, 0.5, 2.75, -1.0, -0
 NEEDS = [1.0, 1.0, 2.0, 2.0, 4.0, 0.5, 0.1, 0.0, -1.0, None]
 COSTS = ["12.5", "7", "300", " 9 ", "", "0", "$5", "12.5x", "1,249.00", "1.2e2", "NaN", ".75", "-3", "1", "4.", None]
 CSV_NUMBERS = ["1", "2", "3.5", "-2.5", "12 ea", '"1,200"', "", '""', "\\N", "NULL", "none", "99999999999", "0.5"]
+SITES = [
+    ("L1", "One", "north", "warehouse"),
+    ("L2", "Two", None, "store"),
+    ("ESC", None, "north", "escrow"),
+    ("", None, "unknown", "escrow"),
+]
+
+# A mount that is an assembly, two that need each other, and a base that is its own mount.
+NESTED_RECIPES = [
+    ("MNT-A", 5.0, "MNT-B", 2.0),
+    ("MNT-É", 5.0, "MNT-D", 1.0),
+    ("MNT-D", 5.0, "mnt-e", 1.0),
+    ("X46-7", 1.0, "X46-7", 1.0),
+]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -75,26 +89,31 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         repeated = rows + draw.choices(rows, k=len(rows) // 8)
         return draw.sample(repeated, len(repeated))
 
-    nested = [(MOUNTS[0], 5.0, MOUNTS[1], 2.0), (MOUNTS[2], 5.0, MOUNTS[3], 1.0), (MOUNTS[3], 5.0, "mnt-e", 1.0)]
-    sheet = [
-        [pick(CSV_NUMBERS) if no % 2 else field(value) for no, value in enumerate(recipe())] for _ in range(10)
-    ]
-    export = [[field(item()), field(pick(LOCATIONS)), field("Rack 4, 12\" tray"), "", pick(CSV_NUMBERS)] for _ in range(50)]
+    def stock_row() -> tuple:
+        return item(), pick(LOCATIONS), pick(QUANTITIES), pick([1, 1, 1, 1, 2, 0, -1, None])
+
+    def product() -> tuple:
+        return item(), pick(COSTS), pick(["Damper", None]), pick(["a\nb", None]), pick([2.0, 0.0, None])
+
+    def sheet_line() -> list[str]:
+        return [pick(CSV_NUMBERS) if no % 2 else field(value) for no, value in enumerate(recipe())]
+
+    def export_line() -> list[str]:
+        return [field(item()), field(pick(LOCATIONS)), field('Rack 4, 12" tray'), "", pick(CSV_NUMBERS)]
+
+    def product_change(number: int) -> tuple:
+        return number, item(), pick(COSTS), draw.random() < 0.3, at(days=pick([1, 2, 28, 49]))
+
+    shown_skus = ["", *[f"SKU-{no}" for no in range(40, 100)]]
     return {
-        "inventory": with_copies(
-            [(item(), pick(LOCATIONS), pick(QUANTITIES), pick([1, 1, 1, 1, 2, 0, -1, None])) for _ in range(80)]
-        ),
-        "products": with_copies(
-            [(item(), pick(COSTS), pick(["Damper", None]), pick(["a\nb", None]), pick([2.0, 0.0, None])) for _ in range(45)]
-        ),
+        "inventory": with_copies([stock_row() for _ in range(80)]),
+        "products": with_copies([product() for _ in range(45)]),
         "listings": with_copies([listing() for _ in range(250)]),
-        "recipes": with_copies([recipe() for _ in range(10)] + nested + [(BASES[5], 1.0, BASES[5], 1.0)]),
-        "stock_export_lines": files(export),
-        "recipe_sheet_lines": files(sheet),
+        "recipes": with_copies([recipe() for _ in range(10)] + NESTED_RECIPES),
+        "stock_export_lines": files([export_line() for _ in range(50)]),
+        "recipe_sheet_lines": files([sheet_line() for _ in range(10)]),
         "stock_updates": with_copies([update(number) for number in range(600)]),
-        "product_changes": with_copies(
-            [(number, item(), pick(COSTS), draw.random() < 0.3, at(days=pick([1, 2, 28, 49]))) for number in range(30)]
-        ),
-        "channel_offers": [(sku, pick(QUANTITIES), at(days=-1)) for sku in ["", *[f"SKU-{no}" for no in range(40, 100)]]],
-        "stock_locations": [("L1", "One", "north", "warehouse"), ("L2", "Two", None, "store"), ("ESC", None, "north", "escrow"), ("", None, "unknown", "escrow")],
+        "product_changes": with_copies([product_change(number) for number in range(30)]),
+        "channel_offers": [(sku, pick(QUANTITIES), at(days=-1)) for sku in shown_skus],
+        "stock_locations": SITES,
     }

@@ -49,7 +49,8 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
     texts = [None, "", " ", " a\t", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", "#x", "\\", '\\"', "\\N", "NULL", "é🔧"]
     quantities = [-1.0, 0.1, 1 / 3, 16777217.0, 1e300, 5e-324]
     rows = [(text, texts[-no], quantities[no % 6]) for no, text in enumerate(texts)]
-    Store(spark, str(tmp_path)).replace("feed", frame(spark, rows, "sku string, part string, units double"), LOSSLESS_CSV)
+    exported = frame(spark, rows, "sku string, part string, units double")
+    Store(spark, str(tmp_path)).replace("feed", exported, LOSSLESS_CSV)
     assert set(map(tuple, Store(spark, str(tmp_path)).read("feed").collect())) == set(rows)
 
 

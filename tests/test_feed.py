@@ -107,7 +107,7 @@ def test_repeating_and_reordering_rows_changes_nothing(spark, seed):
 @any_seed
 def test_more_stock_never_lowers_an_offer(spark, seed):
     tables = odd_tables(seed)
-    richer = [(name, site, (units or 0) + no % 4, flag) for no, (name, site, units, flag) in enumerate(tables["inventory"])]
+    richer = [(*shelf, (units or 0) + no % 4, flag) for no, (*shelf, units, flag) in enumerate(tables["inventory"])]
     before, after = offers_of(spark, **tables), offers_of(spark, **{**tables, "inventory": richer})
     assert before.keys() == after.keys()
     assert all(after[sku] >= before[sku] for sku in before)

@@ -83,7 +83,8 @@ def test_terms_split_at_the_last_full_stop(spark):
 def test_the_calendar_is_utc_in_any_session(spark, zone):
     sunday_night, before_1970 = at(days=7, seconds=-0.5), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        assert_maps(spark, times.utc_day, {sunday_night: date(2025, 3, 9), before_1970: date(1969, 12, 31)}, "timestamp")
+        days = {sunday_night: date(2025, 3, 9), before_1970: date(1969, 12, 31)}
+        assert_maps(spark, times.utc_day, days, "timestamp")
         assert_maps(spark, times.utc_week, {sunday_night: date(2025, 3, 3), at(days=7): date(2025, 3, 10)}, "timestamp")
         assert_maps(spark, times.utc_hour, {sunday_night: at(days=6, hours=23)}, "timestamp")
 

@@ -57,7 +57,8 @@ def test_connected_components(spark, passes):
 def test_nearest_goals(spark, passes):
     long_chain, ring = chain("c", 300), chain("r", 6)
     goals = {long_chain[-1][1]: 0, **{f"n{no}": -no for no in range(0, 80, 16)}}
-    edges = [edge for edge in tangle(2, 80, 140) + long_chain + ring + [(ring[-1][1], ring[0][0])] if edge[0] not in goals]
+    ring.append((ring[-1][1], ring[0][0]))
+    edges = [edge for edge in tangle(2, 80, 140) + long_chain + ring if edge[0] not in goals]
     reached = {
         source: [(steps, goals[node]) for node, steps in found.items() if node in goals]
         for source, found in distances(edges).items()

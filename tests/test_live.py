@@ -74,5 +74,5 @@ def test_systems_are_read_from_json():
     text = json.dumps(
         {"inputs": {"inventory": {"url": ADDRESS}}, "results": {"channel_feed": database}, "channel": {"url": ADDRESS}}
     )
-    expected = LiveSystems({"inventory": PagedService(ADDRESS)}, {"channel_feed": SparkTable(**database)}, Channel(ADDRESS))
-    assert LiveSystems.from_json(text) == expected
+    inputs, results = {"inventory": PagedService(ADDRESS)}, {"channel_feed": SparkTable(**database)}
+    assert LiveSystems.from_json(text) == LiveSystems(inputs, results, Channel(ADDRESS))

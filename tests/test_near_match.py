@@ -20,7 +20,6 @@ def test_finds_exactly_the_pairs_that_comparing_all_would(spark):
         for end in ("", "c")
     )
     expected = [(probe, target, edit_distance(probe, target)) for probe in probes for target in targets]
-    found = join_within_one_edit(
-        frame(spark, list(zip(probes)), "typed string"), "typed", frame(spark, list(zip(targets)), "name string"), "name"
-    )
+    typed, names = frame(spark, list(zip(probes)), "typed string"), frame(spark, list(zip(targets)), "name string")
+    found = join_within_one_edit(typed, "typed", names, "name")
     assert_rows(found, [pair for pair in expected if pair[2] <= 1])

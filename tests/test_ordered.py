@@ -72,6 +72,7 @@ def test_a_burst_within_one_second_is_still_cut_small(spark):
 def test_as_of_join_takes_the_last_change_at_or_before(spark):
     events = [("a", 1, 1), ("a", 5, 2), ("a", 9, 3), ("b", 1, 4), ("b", 2, 5), ("c", 1, 6)]
     changes = [("a", None, None, 10), ("a", 5, 8, 30), ("a", 5, 7, 20), ("a", 10, 1, 40), ("b", 2, 9, 50)]
-    columns = "part string, tick int, id int"
-    joined = as_of_join(frame(spark, events, columns), frame(spark, changes, f"{columns}, cost int"), "part", "tick", "id", "cost")
+    event_rows = frame(spark, events, "part string, tick int, id int")
+    change_rows = frame(spark, changes, "part string, tick int, id int, cost int")
+    joined = as_of_join(event_rows, change_rows, "part", "tick", "id", "cost")
     assert_rows(joined.select("id", "cost"), [(1, 10), (2, 30), (3, 30), (4, None), (5, 50), (6, None)])

@@ -33,7 +33,8 @@ def cluster(spark):
 @pytest.fixture
 def skewed(cluster):
     """A third of the rows have one key."""
-    return cluster.range(0, ROWS, 1, 16).selectExpr("if(id % 3 = 0, 'hot', string(id)) as key", "md5(string(id)) as note")
+    ids = cluster.range(ROWS, numPartitions=16)
+    return ids.selectExpr("if(id % 3 = 0, 'hot', string(id)) as key", "md5(string(id)) as note")
 
 
 def largest_task_share(rows):

@@ -26,7 +26,8 @@ def test_a_half_written_stage_is_built_again_and_finished_ones_are_not(spark, sh
 def test_a_new_run_uses_nothing_that_an_earlier_one_left(spark, shop, tmp_path):
     inputs, output = Inputs(spark, shop), Store(spark, str(tmp_path))
     for _ in range(2):
-        assert StagedRefresh.start(inputs, output, DEFAULT_RULES).run_through("active_inventory") == ["active_inventory"]
+        run = StagedRefresh.start(inputs, output, DEFAULT_RULES)
+        assert run.run_through("active_inventory") == ["active_inventory"]
 
 
 @pytest.mark.parametrize("run_id", ["staging-of-somebody-else", "..", ""])

@@ -88,7 +88,8 @@ def test_activity_counts_an_update_a_full_day_late_even_after_one_from_the_futur
     site.run(LocationActivity)
     site.deliver(on_time, update(3, None, 0, logged=24), update(4, 5, 0, logged=24.001), update(5, 5, 24.5, logged=25))
     hours = site.stop_and_resume(LocationActivity, "location_hours").result()
-    assert_rows(hours, [("L1", at(), 1, 1, 86400), ("L1", at(hours=24), 2, 0, 1800), ("L1", at(hours=900), 1, 1, -876 * 3600)])
+    expected = [(at(), 1, 1, 86400), (at(hours=24), 2, 0, 1800), (at(hours=900), 1, 1, -876 * 3600)]
+    assert_rows(hours.drop("location_id"), expected)
 
 
 def test_alerts_wait_for_late_updates_and_are_written_once(site):
