@@ -76,13 +76,15 @@ SELECT update_id, coalesce(name, '') AS name, changed_at AS started_at, ended_at
 FROM counted WHERE stocked = 0
 """
 
-DAYS_OF_COVER_SQL = f"""
-WITH {movements()},
+_MOVED = """
 moved AS (
     SELECT k, last(coalesce(name, '') ORDER BY changed_at, update_id) AS name,
         sum(outflow) FILTER (WHERE change_day > (SELECT max(change_day) - 28 FROM movements)) AS outflow
     FROM movements GROUP BY k
-),
+)"""
+
+DAYS_OF_COVER_SQL = f"""
+WITH {movements()}, {_MOVED},
 stock AS (
     SELECT {key("coalesce(name, '')")} AS k, sum(quantity_available) AS on_hand
     FROM {upserted()} WHERE is_active > 0 GROUP BY 1
@@ -97,10 +99,9 @@ stock AS (
     SELECT {key("coalesce(name, '')")} AS k, max(coalesce(name, '')) AS spelling, sum(quantity_available) AS units
     FROM {upserted()} WHERE is_active > 0 GROUP BY 1
 ),
-renamed AS (SELECT k, last(coalesce(name, '') ORDER BY changed_at, update_id) AS latest FROM movements GROUP BY k)
-SELECT coalesce(latest, spelling) AS name, units, units * unit_cost AS idle_value
-FROM stock LEFT JOIN renamed USING (k) LEFT JOIN unit_costs USING (k)
-WHERE units > 0 AND k NOT IN (SELECT {key("name")} FROM ({DAYS_OF_COVER_SQL}))
+{_MOVED}
+SELECT coalesce(name, spelling) AS name, units, units * unit_cost AS idle_value
+FROM stock LEFT JOIN moved USING (k) LEFT JOIN unit_costs USING (k) WHERE units > 0 AND coalesce(outflow, 0) = 0
 """
 
 QUANTITY_SLIP_AUDIT_SQL = f"""

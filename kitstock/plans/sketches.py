@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kitstock.functions.numbers import or_zero
 from kitstock.functions.text import fold, or_empty
 from kitstock.functions.times import utc_week
-from kitstock.operators.grouping import subtotals
+from kitstock.operators.grouping import subtotals, with_blank_row
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kitstock.plans.stages import STAGES, build_stage
 from kitstock.rules import Rules
@@ -72,12 +73,10 @@ class StagedRefresh:
         """Store the remaining stages, drop the staging tables and report the rows that each stage held."""
         self.run_through(KEPT_STAGES[-1])
         counts = [
-            F.struct(F.lit(number), F.lit(stage), F.lit(self._table(stage).count()))
+            self._table(stage).selectExpr(f"{number} as stage_no", f"'{stage}' as stage", "count(*) as row_count")
             for number, stage in enumerate(STAGES, start=1)
         ]
-        typed = F.array(*counts).cast("array<struct<stage_no: int, stage: string, row_count: bigint>>")
-        rows = self._output.spark.range(1, numPartitions=1).select(F.inline(typed))
-        report = self._output.replace(REPORT_TABLE, rows)
+        report = self._output.replace(REPORT_TABLE, reduce(DataFrame.union, counts))
         self._folder.remove()
         return report
 

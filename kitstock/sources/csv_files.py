@@ -10,19 +10,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitstock.operators.conform import conform
 from kitstock.operators.joins import join_on
 from kitstock.schemas import Schema
+from kitstock.session import shuffle_partitions
 from kitstock.sources.store import FileFormat
 
 # Fields that stand for a missing value.
 NULL_FIELDS = ("\\N", '"\\N"', "NULL")
 
-# A longer file is written as several, so that no task has to write a huge one alone.
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART = 10_000
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _NEVER_IN_DATA = uuid.UUID(int=0).urn
@@ -69,13 +69,21 @@ def parse_line_table(lines: DataFrame, schema: Schema) -> DataFrame:
     return parse_lines(body.select("raw_text"), schema)
 
 
-def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add the files of a table of lines to a folder. Every part of a long file starts with its header."""
-    parted = lines.withColumn("file_part", F.expr(f"line_no div {lines_per_part}"))
-    firsts = parted.groupBy("file_name", "file_part").agg(F.min("line_no").alias("part_start"))
-    starts = firsts.groupBy("file_name").agg(F.min("part_start").alias("line_no"))
-    headers = join_on(lines, starts, ["file_name", "line_no"], how="left_semi")
-    repeated = join_on(firsts, headers, "file_name").where("part_start > line_no").drop("part_start")
+def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+    """Add the files of a table of lines to a folder.
+
+    So that no task has to write a huge file alone, one with more than a task's share of the lines is
+    written in parts, each of which starts with the header.
+    """
+    size = lines_per_part or max(lines.count() // shuffle_partitions(lines.sparkSession), MIN_LINES_PER_PART)
+    parted = lines.withColumn("file_part", F.expr(f"line_no div {size}"))
+    repeated = (
+        parted.groupBy("file_name", "file_part")
+        .agg(F.min(F.struct("line_no", "raw_text")).alias("first"))
+        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
+        .where("first.line_no > header.line_no")
+        .select("file_name", "file_part", "header.*")
+    )
     (
         parted.unionByName(repeated)
         .withColumn("file_name", F.url_encode("file_name"))
