@@ -13,13 +13,13 @@ from kitstock.jobs.feed import channel_feed
 from kitstock.operators.lineage import materialize
 from kitstock.plans import merges
 from kitstock.plans.availability import Availability
-from kitstock.plans.staged_refresh import INPUT_TABLES
 from kitstock.rules import DEFAULT_RULES, Rules
-from kitstock.schemas import TABLES
+from kitstock.schemas import FEED_INPUTS, TABLES
 from kitstock.sources.inputs import Inputs, Source, with_schema
 from kitstock.sources.live import LiveSystems, to_messages
 from kitstock.sources.store import Store
 
+# When the stock snapshot was taken. A scheduled run passes its own time.
 SNAPSHOT_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 
 
@@ -68,7 +68,7 @@ def live_channel_sync(
             return fallback[table]
         return materialize(with_schema(systems.inputs[table].read(spark, TABLES[table]), table))
 
-    feed = channel_feed(spark, {table: snapshot(table) for table in INPUT_TABLES}, store.folder.path, rules)
+    feed = channel_feed(spark, {table: snapshot(table) for table in FEED_INPUTS}, store.folder.path, rules)
     for table, target in systems.results.items():
         target.write(store.read(table))
     messages = to_messages(feed.where("sku != ''"), "sku", systems.rows_per_message, uuid.uuid4().hex)

@@ -10,6 +10,7 @@ from kitstock.plans import catalog_models, demand_models, sketches
 from kitstock.plans.stages import active_inventory
 from kitstock.sources.inputs import Inputs, Source
 
+# A week before the end of the log, so that the outcome is known. Pass the present to look ahead.
 FORECAST_CUTOFF = datetime(2025, 4, 21, tzinfo=UTC)
 
 

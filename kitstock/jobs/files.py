@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitstock.folders import scratch_folder
 from kitstock.schemas import RECIPES, STOCK_EXPORT
 from kitstock.sources.csv_files import read_csv, write_csv_files
-from kitstock.sources.folders import scratch_folder
 from kitstock.sources.inputs import Inputs, Source
 from kitstock.sources.store import Store
 

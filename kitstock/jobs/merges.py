@@ -15,6 +15,7 @@ from kitstock.schemas import INVENTORY
 from kitstock.sources.inputs import Inputs, Source
 from kitstock.sources.store import Store
 
+# The start of the log's last day. A scheduled run passes the time of the run before.
 LAST_REFRESH = datetime(2025, 4, 27, tzinfo=UTC)
 
 

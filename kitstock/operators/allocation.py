@@ -37,7 +37,7 @@ def allocate(claims: DataFrame) -> DataFrame:
     )
     queues = OrderedGroups.of(materialize(exact), ["resource"], ["ticket", "claimant"])
     state = LoopState(_still_possible(queues.sliced), claims=F.count("*"))
-    grants = [exact.selectExpr("claimant", "wanted as granted").limit(0)]
+    grants = [queues.rows.selectExpr("claimant", "wanted as granted").limit(0)]
     while state.figures["claims"]:
         grants.append(materialize(_serve(queues.over(state.rows))))
         state.advance(_still_possible(_after(state.rows, grants[-1])))
@@ -46,6 +46,7 @@ def allocate(claims: DataFrame) -> DataFrame:
 
 
 def _in_parts(amount: str) -> Column:
+    """Whole units and the fraction are scaled apart, since Spark would shorten so long a product."""
     decimal = F.least(amount, F.lit(_LARGEST_AMOUNT)).cast("decimal(34, 15)")
     fraction = (decimal % 1).cast("decimal(16, 15)")
     scale = F.lit(int(_PARTS_PER_UNIT))
@@ -64,12 +65,14 @@ def _still_possible(claims: DataFrame) -> DataFrame:
 
 
 def _serve(queues: OrderedGroups) -> DataFrame:
+    """The units ``granted`` to each claimant: what fits even if all those ahead of it get all they want."""
     queued = queues.with_running_sum(claimed=F.expr("wanted * need")).rows
     granted = F.min(_units_within("supply - claimed + wanted * need"))
     return queued.groupBy("claimant").agg(granted.alias("granted"))
 
 
 def _after(claims: DataFrame, grants: DataFrame) -> DataFrame:
+    """The claims that are not yet met, against the supply that the grants have left."""
     served = join_on(claims, grants, "claimant")
     used = served.groupBy("resource").agg(F.expr("sum(granted * need) as used"))
     left = {"supply": F.expr("supply - used"), "wanted": F.expr("wanted - granted")}

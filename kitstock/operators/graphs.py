@@ -82,7 +82,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
 
 
 def _checksum(*columns: Column | str) -> Column:
-    """Changes when the set of rows does. A row of nulls adds nothing."""
+    """Changes when the set of rows does. Rows whose first column is null do not count."""
     return F.bit_xor(F.when(F.isnotnull(columns[0]), F.xxhash64(*columns)))
 
 
@@ -113,6 +113,7 @@ def _shortest_routes(routes: DataFrame) -> DataFrame:
 
 
 def _follow_routes(routes: DataFrame) -> DataFrame:
+    """Two rows for each: the route as it goes on, and the best goal that its end knows. Either may be void."""
     ends = routes.groupBy(F.col("source").alias("key")).agg(
         F.expr("min(if(target is null, hops, null)) as goal_hops"),
         F.expr("min(goal) as end_goal"),
@@ -120,13 +121,12 @@ def _follow_routes(routes: DataFrame) -> DataFrame:
         F.expr("min(target) as next_target"),
         F.expr("min(if(target is null, null, hops)) as next_hops"),
     )
-    onward = F.struct(
-        F.expr("case when ways_on = 1 then next_target when ways_on > 1 then target end as target"),
-        F.expr("if(ways_on = 1, hops + next_hops, hops) as hops"),
-        "goal",
-    )
-    found = F.struct(F.expr("string(null) as target"), F.expr("hops + goal_hops as hops"), F.expr("end_goal as goal"))
-    return lookup(routes, ends, "target").select("source", F.inline(F.array(onward, found)))
+    onward = """struct(
+        case when ways_on = 1 then next_target when ways_on > 1 then target end as target,
+        if(ways_on = 1, hops + next_hops, hops) as hops,
+        goal)"""
+    arrived = "struct(string(null) as target, hops + goal_hops as hops, end_goal as goal)"
+    return lookup(routes, ends, "target").selectExpr("source", f"inline(array({onward}, {arrived}))")
 
 
 def _double_stride(pairs: DataFrame, stride: int) -> DataFrame:

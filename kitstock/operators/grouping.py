@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +65,9 @@ def equal_ranges(rows: DataFrame, value: Column, count: int) -> list[Column]:
     return [begun & ~ended for begun, ended in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[[Column], Column]
+) -> DataFrame:
     named = {term for term in order if isinstance(term, str)}
     others = [name for name in rows.columns if name not in keys and name not in named]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kitstock.sources.folders import Folder, OwnFolder, scratch_folder
+from kitstock.folders import Folder, OwnFolder, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from kitstock.operators.lineage import materialize
 from kitstock.session import shuffle_partitions
 
+# Slices vary in size, so each partition gets several and they even out.
 SLICES_PER_PARTITION = 8
-MAX_SLICES = 2**17
+SMALLEST_USEFUL_SLICE = 4096
+MIN_SLICES, MAX_SLICES = 2**6, 2**17
 
 _HELPERS = ("_everything", "_slice", "_is_split", "_ends_slice")
 
@@ -46,9 +48,10 @@ class OrderedGroups:
             # Always 0. A literal key would turn the joins below into nested loops.
             rows = rows.withColumn("_everything", F.pmod(F.hash(F.isnull(order[0])), F.lit(1)))
             keys = ["_everything"]
-        slices = slices or _default_slices(rows)
+        row_count = rows.count()
+        slices = slices or _default_slices(row_count, shuffle_partitions(rows.sparkSession))
         search_steps = slices.bit_length()
-        cuts = _pick_cuts(rows, keys, order, max(rows.count() // slices, 1), at_most=2**search_steps - 1)
+        cuts = _pick_cuts(rows, keys, order, max(row_count // slices, 1), at_most=2**search_steps - 1)
 
         position = f"struct({', '.join(order)})"
         found = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
@@ -185,10 +188,10 @@ def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, seque
     return filled.rows.where("_is_event").select(*events.columns, F.col("_found").alias(value))
 
 
-def _default_slices(rows: DataFrame) -> int:
+def _default_slices(row_count: int, partitions: int) -> int:
     """A power of two, so that the bound on the cuts is twice their expected number."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    return min(2 ** (SLICES_PER_PARTITION * partitions - 1).bit_length(), MAX_SLICES)
+    useful = min(SLICES_PER_PARTITION * partitions, row_count // SMALLEST_USEFUL_SLICE, MAX_SLICES)
+    return 2 ** (max(useful, MIN_SLICES) - 1).bit_length()
 
 
 def _pick_cuts(

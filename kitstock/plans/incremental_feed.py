@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitstock.folders import scratch_scope
 from kitstock.functions.text import fold
 from kitstock.operators.joins import distinct_keys, join_on, keep_matching, overlay
 from kitstock.operators.lineage import materialize
@@ -14,7 +17,6 @@ from kitstock.plans.merges import STATE_TABLE, state_changes
 from kitstock.plans.shelves import SHELF
 from kitstock.rules import Rules
 from kitstock.schemas import ROLES
-from kitstock.sources.folders import scratch_scope
 from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
 
@@ -64,7 +66,7 @@ class IncrementalFeed:
             if not moved:
                 return
             new_state = overlay(state, changes, SHELF)
-            if moved > self._rebuild_share * self._products.count():
+            if moved > self._most_traced_items:
                 self._replace_feed(new_state)
             else:
                 refreshed = self._availability_of(materialize(self._affected_listings(items)), new_state).feed
@@ -74,6 +76,10 @@ class IncrementalFeed:
     def feed(self) -> DataFrame:
         return self._store.read(FEED_TABLE).drop("sku_key")
 
+    @cached_property
+    def _most_traced_items(self) -> float:
+        return self._rebuild_share * self._products.count()
+
     def _availability(self, state: DataFrame, kits: DataFrame | None = None) -> Availability:
         active = stages.active_inventory(state)
         return Availability(active, self._products, self._listings, self._recipes, self._rules, kits)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +22,17 @@ def mount_needs(recipes: DataFrame) -> DataFrame:
 
     Slots of one recipe that name the same mount add up; of several recipes, the most demanding counts.
     """
-    keys = {mount: F.when(is_named(mount) & (F.col(f"{mount}_need") > 0), fold(mount)) for mount in MOUNTS}
-    slots = [
-        F.struct(
-            F.col(mount).alias("key"),
-            reduce(operator.add, [F.expr(f"if({other} = {mount}, {other}_need, 0)") for other in MOUNTS]).alias("need"),
-        )
-        for mount in MOUNTS
-    ]
+    needed_keys = {
+        f"{mount}_key": F.when(is_named(mount) & (F.col(f"{mount}_need") > 0), fold(mount)) for mount in MOUNTS
+    }
+    need_in_recipe = " + ".join(f"if({mount}_key = key, {mount}_need, 0)" for mount in MOUNTS)
     return (
         recipes.where("base_part != ''")
-        .withColumns({"base_key": fold(or_empty("base_part")), **keys})
-        .select("base_key", F.inline(F.array(*slots)))
+        .withColumns({"base_key": fold(or_empty("base_part")), **needed_keys})
+        .withColumn("key", F.explode(F.array(*needed_keys)))
         .where("key is not null")
         .groupBy("base_key", "key")
-        .agg(F.max("need").alias("need"))
+        .agg(F.expr(f"max({need_in_recipe}) as need"))
     )
 
 
@@ -58,8 +52,9 @@ def explode_recipes(recipes: DataFrame) -> DataFrame:
     """Every base with each component that it needs at any depth, and how many units of it."""
     pairs = reachable_pairs(mount_needs(recipes).toDF("source", "target", "weight"))
     names = spellings(recipes, ["base_part", *MOUNTS], "name")
-    spelled = lookup(lookup(pairs, names.toDF("key", "base_part"), "source"), names.toDF("key", "component"), "target")
-    return spelled.select("base_part", "component", "depth", "circular", "weight").withColumnRenamed("weight", "units")
+    with_base = lookup(pairs, names.withColumnRenamed("name", "base_part"), "source")
+    with_both = lookup(with_base, names.withColumnRenamed("name", "component"), "target")
+    return with_both.selectExpr("base_part", "component", "depth", "circular", "weight as units")
 
 
 def substitute_links(recipes: DataFrame) -> DataFrame:

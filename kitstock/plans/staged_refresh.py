@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from kitstock.folders import OwnFolder
 from kitstock.plans.stages import STAGES, build_stage
 from kitstock.rules import Rules
-from kitstock.sources.folders import OwnFolder
+from kitstock.schemas import FEED_INPUTS
 from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
 
-INPUT_TABLES = ("inventory", "products", "listings", "recipes")
 KEPT_STAGES = ("sku_inventory", "channel_feed")
 REPORT_TABLE = "stage_report"
 
@@ -29,7 +29,7 @@ class StagedRefresh:
     """
 
     def __init__(self, inputs: Inputs, output: Store, folder: OwnFolder, rules: Rules) -> None:
-        self._inputs = {table: inputs[table] for table in INPUT_TABLES}
+        self._inputs = {table: inputs[table] for table in FEED_INPUTS}
         self._output = output
         self._folder = folder
         self._staging = Store(output.spark, folder.path)

@@ -57,6 +57,8 @@ TABLES: Mapping[str, Schema] = {
     "stock_locations": dict.fromkeys(("location_id", "site_name", "territory", "site_kind"), "string"),
 }
 
+FEED_INPUTS = ("inventory", "products", "listings", "recipes")
+
 # Columns that only describe a row. A source may lack them; they are then null.
 OPTIONAL_COLUMNS = frozenset({"category", "description", "weight_kg", "title", "site_name"})
 

@@ -32,21 +32,19 @@ class SparkTable:
 
     Attributes:
         secrets: Options, such as ``password``, with the environment variable that holds each.
+        mode: Spark's save mode. ``overwrite`` with the option ``truncate`` replaces a database table's rows.
     """
 
     format: str
     options: Mapping[str, str]
     secrets: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "errorifexists"
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         return spark.read.load(format=self.format, **self._all_options())
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the rows of a database table, keeping its definition. Other targets must not exist yet."""
-        if self.format == "jdbc":
-            rows.write.save(format="jdbc", mode="overwrite", **{"truncate": "true", **self._all_options()})
-        else:
-            rows.write.save(format=self.format, **self._all_options())
+        rows.write.save(format=self.format, mode=self.mode, **self._all_options())
 
     def _all_options(self) -> dict[str, str]:
         return {**self.options, **{option: os.environ[name] for option, name in self.secrets.items()}}

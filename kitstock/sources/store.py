@@ -20,9 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitstock.folders import Folder, OwnFolder, scratch_folder
 from kitstock.operators.grouping import last_per_key
 from kitstock.operators.joins import overlay
-from kitstock.sources.folders import Folder, OwnFolder, scratch_folder
 
 COMMIT_NOTE = "_COMMITTED"
 
@@ -150,10 +150,12 @@ class Store:
         self._written[folder.name] = folder
         self._known[folder.name] = _Version(folder, **note)
         # The table as it was before this write stays, for readers in progress and for a repeated step.
-        for name in set(names) - {version.folder.name for version in previous}:
-            if name in self._written:
-                self._written.pop(name).remove()
-                del self._known[name]
+        self._remove_own(set(names) - {version.folder.name for version in previous})
+
+    def _remove_own(self, names: set[str]) -> None:
+        for name in names & self._written.keys():
+            self._written.pop(name).remove()
+            del self._known[name]
 
     def _version_names(self, table: str) -> list[str]:
         return [name for name in (self.folder / table).names() if name[0] == "v" and name[1:9].isdigit()]

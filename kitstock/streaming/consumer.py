@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kitstock.folders import scratch_scope
 from kitstock.schemas import STOCK_UPDATES, ddl
-from kitstock.sources.folders import scratch_scope
 from kitstock.sources.store import Store
 
 # Streams that work in event time leave out an update that is logged later than this after the change.

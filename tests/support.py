@@ -18,8 +18,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kitstock import jobs
+from kitstock.folders import Folder
 from kitstock.schemas import TABLES
-from kitstock.sources.folders import Folder
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 

@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from kitstock.folders import scratch_folder, scratch_scope
 from kitstock.operators.lineage import materialize
-from kitstock.sources.folders import scratch_folder, scratch_scope
 from kitstock.sources.store import MAX_MERGES, Store
 from tests.support import assert_rows, frame
 
