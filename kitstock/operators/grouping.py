@@ -70,5 +70,6 @@ def _one_per_key(
 ) -> DataFrame:
     named = {term for term in order if isinstance(term, str)}
     others = [name for name in rows.columns if name not in keys and name not in named]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    # Spark sorts for this aggregate, fastest by the first eight bytes of the key, and SKUs all start alike.
+    picked = rows.groupBy(F.hash(*keys), *keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -50,18 +50,22 @@ class Availability:
 
     @cached_property
     def stock(self) -> DataFrame:
-        """One row per current product, as :func:`product_stock` gives it."""
-        active = self._narrowed(self.active, "active_inventory")
+        """The current products with their stock, as :func:`product_stock` gives it."""
         products = stages.current_products(self.products, self.rules)
-        return self._narrowed(product_stock(products, active, self.rules), "stock_levels")
+        stock = product_stock(products, self._narrowed(self.active, "active_inventory"), self.rules)
+        if not self.rules.declared_widths:
+            return stock
+        # A cut gives a name a new key, and not the same one in every spelling: an accent may be a code point.
+        spellings = lookup(products.select("key", "name").distinct(), stock.drop("name"))
+        return self._narrowed(spellings, "stock_levels").withColumn("key", fold("name"))
 
     @cached_property
     def part_stock(self) -> DataFrame:
-        """The ``quantity`` that a recipe finds under each ``key``."""
+        """The highest ``quantity`` and the ``low_quantity`` that a recipe finds under each ``key``."""
         if not self.rules.declared_widths:
-            return self.stock.select("key", "quantity")
-        # Cutting the names gives some products a new key, which others may share.
-        return self.stock.groupBy(fold("name").alias("key")).agg(F.max("quantity").alias("quantity"))
+            return self.stock.select("key", "quantity", "low_quantity")
+        ends = F.max("quantity").alias("quantity"), F.min("low_quantity").alias("low_quantity")
+        return self.stock.groupBy("key").agg(*ends)
 
     @cached_property
     def assembled(self) -> DataFrame:

@@ -22,7 +22,7 @@ from kitstock.schemas import SLOTS
 def sku_conflicts(availability: Availability) -> DataFrame:
     """The SKUs whose offer depends on the choice of stock row, recipe or listing, with the range of it."""
     rules = availability.rules
-    ranges = availability.stock.selectExpr("key", "array(low_quantity, quantity) as ends")
+    ranges = availability.part_stock.selectExpr("key", "array(low_quantity, quantity) as ends")
     at_each_end = (
         availability.options_with(ranges, "ends")
         .withColumn("end_no", F.expr("explode(array(0, 1))"))

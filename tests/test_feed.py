@@ -89,6 +89,13 @@ def test_declared_widths_lose_precision_and_long_names(spark):
     assert offers_of(spark, Rules(declared_widths=True), **tables) == {"A": 16777216, "B": 0, "C": 9}
 
 
+def test_declared_widths_cut_each_spelling_of_a_name_on_its_own(spark):
+    fits, one_too_long = "\u00c9" + "N" * 74, "E\u0301" + "N" * 74
+    listings = [("WHOLE", "", f"{fits}.1"), ("CUT", "", f"{fits[:-1]}.1")]
+    tables = {"products": [(fits,), (one_too_long,)], "inventory": [(fits, "L", 3, 1)], "listings": listings}
+    assert offers_of(spark, Rules(declared_widths=True), **tables) == {"WHOLE": 3, "CUT": 3}
+
+
 @pytest.mark.parametrize("rules", [Rules(), Rules(sum_locations=True, declared_widths=True)], ids=["plain", "changed"])
 def test_reducing_stock_first_gives_the_feed_of_the_ten_stages(spark, odd_source, rules):
     inputs = Inputs(spark, odd_source)

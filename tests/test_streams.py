@@ -2,11 +2,13 @@
 
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kitstock.folders import scratch_folder
 from kitstock.jobs import streams
 from kitstock.schemas import FILE_LINES, STOCK_UPDATES
 from kitstock.sources.csv_files import write_csv_files
@@ -24,7 +26,9 @@ class Site:
         self.landing.mkdir()
 
     def deliver(self, *updates):
-        pq.write_table(arrow_table(updates, STOCK_UPDATES), self.landing / f"{uuid.uuid4()}.parquet")
+        """The file gets its visible name only when it is whole."""
+        pq.write_table(arrow_table(updates, STOCK_UPDATES), self.landing / "_arriving")
+        (self.landing / "_arriving").rename(self.landing / f"{uuid.uuid4()}.parquet")
 
     def run(self, kind, **options):
         consumer = kind(Store(self.spark, self.output))
@@ -73,6 +77,20 @@ def test_current_stock_ignores_a_late_older_update(site):
     assert_rows(resumed.result(), [("á", at(hours=4), 2, 5, 5), ("B", at(hours=1), 1, 1, 1)])
 
 
+def test_a_stream_that_keeps_running_leaves_no_scratch_tables(spark, site):
+    scratch = Path(scratch_folder(spark, "probe").path.removeprefix("file:")).parent
+    before, consumer = set(scratch.iterdir()), stock.CurrentStock(Store(spark, site.output))
+    query = consumer.start(str(site.landing), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            site.deliver(update(number, 10 * number, number))
+            query.processAllAvailable()
+            assert_rows(consumer.result().select("units"), [(10 * number,)])
+    finally:
+        query.stop()
+    assert set(scratch.iterdir()) == before
+
+
 def test_micro_batches_are_planned_adaptively_so_that_hot_keys_are_split(site):
     class Inspects(stock.CurrentStock):
         def process(self, batch, batch_id):
