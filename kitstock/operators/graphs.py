@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Each loop runs until its result is complete, and its passes grow with the logarithm of the longest chain
-rather than with its length. Neighbours are aggregated and never gathered, so a node may have any number.
+Each loop runs until its result is complete, and crosses a chain in a number of passes that grows with the
+logarithm of its length. Neighbours are aggregated and never gathered, so a node may have any number.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ HELD_OUT_ENDINGS = ("0", "5")
 LOWEST_REAL_COST = 1.0
 
 # The cost model has a coefficient for this many of the commonest words, which bounds its size.
-COST_VOCABULARY = 2000
+COST_VOCABULARY = 500
 
 # A cost that is off the first fit by this much, in natural logarithms, gets half weight in the second.
 OUTLIER_SCALE = 0.3
