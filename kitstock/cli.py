@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -25,6 +26,7 @@ from kitstock.sources.store import Store
 # How the text of an option becomes a value, by the annotation of the job's parameter.
 _OPTION_KINDS = {
     "str": {},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "Sequence[str]": {"nargs": "+"},
@@ -33,6 +35,17 @@ _OPTION_KINDS = {
     "LiveSystems": {"type": lambda path: _settings(LiveSystems, path), "metavar": "JSON_FILE"},
 }
 
+_OPTION_HELP = {
+    "output": "folder of the tables that the job keeps; without it they end with the run",
+    "rules": "the rule values that differ from the defaults",
+    "landing": "folder where new files arrive; without it the source's archive is replayed",
+    "stock_folder": "folder of stock export files, instead of the source's archive",
+    "recipe_folder": "folder of recipe sheets, instead of the source's archive",
+    "systems": "the live systems to read, write and send to",
+    "recompute": "first work out the whole feed from the stored stock",
+    "run_id": "the unfinished run to take up",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     names = [module.name for module in pkgutil.iter_modules(jobs.__path__) if not module.name.endswith("_sql")]
@@ -55,11 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="store the result there, as a table named after the job")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            is_plain = isinstance(parameter.default, (str, int, float, datetime))
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}" if is_plain else None,
+                help=_OPTION_HELP.get(parameter.name, f"default: {parameter.default}"),
                 **_OPTION_KINDS[parameter.annotation.removesuffix(" | None")],
             )
     return parser
@@ -69,6 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kitstock").setLevel(logging.INFO)
     spark = build_session(f"kitstock {name}")
     try:
         result = all_jobs()[name](spark, **options)

@@ -41,16 +41,19 @@ def feed_incremental_refresh(
     output: str | None = None,
     rules: Rules = DEFAULT_RULES,
     since: datetime = LAST_REFRESH,
+    recompute: bool = False,
 ) -> DataFrame:
     """Update the stored feed from the updates logged ``since`` a moment, and report the SKUs that changed.
 
     If no feed is stored yet, it is first built from the snapshot and the updates logged before that moment.
+    Set ``recompute`` if anything but stock has changed.
     """
     inputs = Inputs(spark, source)
     updates, is_new = inputs["stock_updates"], F.col("logged_at") >= instant(since)
     stored = IncrementalFeed(inputs, Store(spark, output), rules)
-    if not stored.is_built():
-        stored.rebuild(shelves.stock_state(inputs["inventory"], updates.where(~is_new)))
+    stored.open(lambda: shelves.stock_state(inputs["inventory"], updates.where(~is_new)))
+    if recompute:
+        stored.recompute()
     old_feed = stored.feed()
     stored.apply(updates.where(is_new))
     return feed_changes(old_feed, stored.feed())

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitstock.plans.incremental_feed import IncrementalFeed
+from kitstock.plans.shelves import stock_state
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.sources.inputs import Inputs, Source
 from kitstock.sources.store import Store
@@ -44,10 +46,18 @@ def stream_channel_feed(
     rules: Rules = DEFAULT_RULES,
     landing: str | None = None,
     batches: int = BATCHES,
+    recompute: bool = False,
 ) -> DataFrame:
-    """Keep the published feed, kits and rules included, current as stock updates arrive."""
-    inputs = Inputs(spark, source)
-    return _consume(CurrentFeed(Store(spark, output), inputs, rules), inputs, landing, batches).result()
+    """Keep the published feed, kits and rules included, current as stock updates arrive.
+
+    A new output opens with the feed of the snapshot. Set ``recompute`` if anything but stock has changed.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    feed = IncrementalFeed(inputs, store, rules)
+    feed.open(lambda: stock_state(inputs["inventory"]))
+    if recompute:
+        feed.recompute()
+    return _consume(CurrentFeed(store, feed), inputs, landing, batches).result()
 
 
 def stream_location_activity(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.functions.text import ColumnOrName, as_column
-from kitstock.operators.lineage import materialize
+from kitstock.operators.lineage import materialize, with_row_id
 from kitstock.session import shuffle_partitions
 
 SALTS_PER_PARTITION = 4
@@ -88,6 +88,7 @@ def lookup_roles(rows: DataFrame, table: DataFrame, value: str, roles: Mapping[s
     the column is null where there is no match.
     """
     asked = rows.select("*", F.posexplode(F.array(*roles.values())).alias("_role", "_role_key"))
+    # A null key finds nothing. The first role stays all the same, so that no row is lost.
     needed = asked.where("_role = 0 or _role_key is not null")
     found = lookup(needed, table.select("key", F.col(value).alias("_found")), "_role_key")
     answers = [F.expr(f"max(if(_role = {no}, _found, null))").alias(name) for no, name in enumerate(roles)]
@@ -101,14 +102,16 @@ def join_roles(rows: DataFrame, table: DataFrame, value: str, roles: Mapping[str
     salted, and the table is cut down to the keys and salts that they ask for. A key without a match gets one
     row of ``default`` there, which makes all the joins inner ones.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    salted = materialize(rows.withColumn("_salt", salt).repartition(shuffle_partitions(rows.sparkSession), "_salt"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    salted = with_row_id(rows, "_salt").withColumn("_salt", F.pmod("_salt", F.lit(SALTS_PER_PARTITION * partitions)))
     asked = salted.select(F.explode(F.array(*roles.values())).alias("key"), "_salt").distinct()
     answers = materialize(join_every_match(asked, table.select("key", value)).fillna({value: default}))
+    # Where the answers are small enough to broadcast, this is the only shuffle that spreads the work.
+    joined = salted.repartition(partitions, "_salt")
     for name, key in roles.items():
         renamed = answers.withColumnRenamed(value, name)
-        salted = join_on(salted, renamed, [key, "_salt"], ["key", "_salt"], null_safe=True)
-    return salted.drop("_salt")
+        joined = join_on(joined, renamed, [key, "_salt"], ["key", "_salt"], null_safe=True)
+    return joined.drop("_salt")
 
 
 def _as_list(keys: Keys) -> list:

@@ -6,6 +6,7 @@ for Spark to plan the next joins with, and later steps read only the columns tha
 
 from __future__ import annotations
 
+import logging
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from kitstock.folders import Folder, OwnFolder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them as a scan of the written files."""
@@ -45,6 +48,7 @@ class LoopState:
         folder = scratch_folder(rows.sparkSession, "pass")
         self.rows = _write_and_read(rows.observe(observation, *self._measures), folder)
         self._earlier_figures, self.figures = self.figures, observation.get
+        log.info("Finished a pass with %s", self.figures)
         if self._folder:
             self._folder.remove()
         self._folder = folder

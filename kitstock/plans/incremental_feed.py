@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ REBUILD_SHARE = 0.1
 
 
 class IncrementalFeed:
-    """The stock state and the feed in one store. Products, listings and recipes must stay as they are.
+    """The stock state and the feed in one store. Only stock is followed; see :meth:`recompute` for the rest.
 
     An update is traced forward to the SKUs that it can affect: through the recipes that use the item, to
     their kits, to the listings of those. These SKUs are traced back to all that they depend on, and the
@@ -43,14 +44,17 @@ class IncrementalFeed:
         self._rules = rules
         self._rebuild_share = rebuild_share
 
-    def is_built(self) -> bool:
-        return self._store.exists(FEED_TABLE)
-
-    def rebuild(self, state: DataFrame) -> None:
-        """Store a stock state, as ``shelves.stock_state`` gives it, and the whole feed that follows from it."""
-        stored = self._store.replace(STATE_TABLE, state)
-        self._store.replace(KITS_TABLE, self._availability(stored).variants)
-        self._replace_feed(stored)
+    def open(self, first_state: Callable[[], DataFrame]) -> None:
+        """Unless a feed is stored, store a state as ``shelves.stock_state`` gives it, and its feed."""
+        if not self._store.exists(FEED_TABLE):
+            self._store.replace(STATE_TABLE, first_state())
+            self.recompute()
+
+    def recompute(self) -> None:
+        """Work out the whole feed from the stored stock, after products, listings, recipes or rules changed."""
+        state = self._store.read(STATE_TABLE)
+        self._store.replace(KITS_TABLE, self._availability(state).variants)
+        self._replace_feed(state)
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of updates.

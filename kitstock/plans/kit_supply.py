@@ -56,14 +56,13 @@ def kits_without_recipe(availability: Availability) -> DataFrame:
     return kits.select("part", "base_part", "buildable", or_zero("skus").alias("skus"))
 
 
-def shortage_impact(availability: Availability) -> DataFrame:
-    """The mounts that keep a stocked base from becoming even one kit, with the kits and SKUs that wait."""
-    rules = availability.rules
+def blocking_mounts(availability: Availability) -> DataFrame:
+    """Each ``base_key`` that has stock and kits, with every mount ``key`` whose slot cannot supply one kit."""
     slots = [
         F.struct(
             F.col(mount).alias("mount"),
             F.col(f"{mount}_stock").alias("stock"),
-            ((F.col(f"{mount}_need") > 0) & (slot_capacity(mount, rules) < 1)).alias("blocks"),
+            ((F.col(f"{mount}_need") > 0) & (slot_capacity(mount, availability.rules) < 1)).alias("blocks"),
         )
         for mount in MOUNTS
     ]
@@ -71,21 +70,41 @@ def shortage_impact(availability: Availability) -> DataFrame:
         availability.stocked_options.where("has_recipe and base_quantity >= 1")
         .select("base_key", F.inline(F.array(*slots)))
         .where("blocks and mount != ''")
-        .groupBy("base_key", fold("mount").alias("mount_key"))
+        .groupBy("base_key", fold("mount").alias("key"))
         .agg(F.min("mount").alias("mount"), F.max("stock").alias("stock"))
     )
-    listed = kit_mentions(availability.assembled, rules).select(
-        fold("part").alias("kit_key"), fold("sku").alias("sku_key")
+    return join_on(blocked, availability.variants.groupBy("base_key").agg(F.count("*").alias("kits")), "base_key")
+
+
+def shortage_impact(availability: Availability) -> DataFrame:
+    """The mounts that keep a stocked base from becoming even one kit, with the kits and SKUs that wait.
+
+    Most SKUs name the kits of one base and cannot be counted twice, so they meet the mounts as one count per
+    base. Only a SKU that is shared by several blocked bases is followed on its own.
+    """
+    rules = availability.rules
+    blocked = materialize(blocking_mounts(availability))
+    listed = kit_mentions(availability.assembled.where("sku is not null"), rules).select(
+        fold(base_part("part", rules)).alias("base_key"), fold("sku").alias("sku_key")
+    )
+    waiting = keep_matching(listed, distinct_keys(blocked, "base_key"), "base_key").distinct()
+    by_base = (
+        join_on(waiting, waiting.groupBy("sku_key").agg(F.count("*").alias("bases")), "sku_key")
+        .groupBy("base_key", F.expr("if(bases > 1, sku_key, null) as shared_sku"))
+        .agg(F.count("*").alias("skus"))
+    )
+    skus = (
+        join_on(by_base, blocked, "base_key")
+        .groupBy("key")
+        .agg(F.expr("sum(if(shared_sku is null, skus, 0)) + count(distinct shared_sku) as skus"))
     )
-    waiting = listed.distinct().withColumn("base_key", base_part("kit_key", rules))
-    impact = join_on(waiting, blocked, "base_key").groupBy("mount_key")
-    return impact.agg(
+    mounts = blocked.groupBy("key").agg(
         F.min("mount").alias("mount"),
         F.max("stock").alias("stock"),
-        F.count_distinct("base_key").alias("bases"),
-        F.count_distinct("kit_key").alias("kits"),
-        F.count_distinct("sku_key").alias("skus"),
-    ).drop("mount_key")
+        F.count("*").alias("bases"),
+        F.sum("kits").alias("kits"),
+    )
+    return lookup(mounts, skus).fillna({"skus": 0}).drop("key")
 
 
 def purchase_needs(availability: Availability) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from kitstock.schemas import FEED_INPUTS
 from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 KEPT_STAGES = ("sku_inventory", "channel_feed")
 REPORT_TABLE = "stage_report"
 
@@ -40,6 +43,7 @@ class StagedRefresh:
         """Begin a new run, which uses nothing that earlier ones left."""
         run = cls(inputs, output, output.folder.fresh(_STAGING_PREFIX), rules)
         run._folder.write_note(_RUN_NOTE, rules.to_json())
+        log.info("Started run %s", run.run_id)
         return run
 
     @classmethod

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -24,6 +25,8 @@ from kitstock.folders import Folder, OwnFolder, scratch_folder
 from kitstock.operators.grouping import last_per_key
 from kitstock.operators.joins import overlay
 
+log = logging.getLogger(__name__)
+
 COMMIT_NOTE = "_COMMITTED"
 
 # Merges that may lie on top of a whole table before the next one rewrites it.
@@ -98,7 +101,7 @@ class Store:
         return self._combine(self._current(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table that is only ever appended to."""
+        """Add rows to a table. One that is appended to cannot also be merged into."""
         self._write(table, rows, "append")
 
     def merge(self, table: str, changes: DataFrame, key: Sequence[str]) -> None:
@@ -147,6 +150,7 @@ class Store:
             "options": dict(file_format.read_options),
         }
         folder.write_note(COMMIT_NOTE, json.dumps(note))
+        log.info("Wrote %s (%s) to %s", table, mode, folder.path)
         self._written[folder.name] = folder
         self._known[folder.name] = _Version(folder, **note)
         # The table as it was before this write stays, for readers in progress and for a repeated step.

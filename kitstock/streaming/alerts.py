@@ -19,6 +19,9 @@ ALERTS_TABLE = "stockout_alerts"
 WAITING_TABLE = "waiting_updates"
 SETTLED_TABLE = "settled_shelves"
 
+# Batches between two rewrites of the waiting updates.
+CLEAR_EVERY = 16
+
 _ALERTS = {
     "update_id": "bigint",
     "name": "string",
@@ -77,4 +80,8 @@ class StockoutAlerts(Consumer):
         last_due = last_per_key(due.drop("settled_level"), shelves.SHELF, shelves.UPDATE_ORDER)
         store.append(ALERTS_TABLE, zero_crossings(continued))
         store.merge(SETTLED_TABLE, last_due, shelves.SHELF)
-        store.replace(WAITING_TABLE, waiting.where(~is_due))
+        # Settled updates are never due again, so they are cleared out only now and then.
+        if len(store.paths(WAITING_TABLE)) < CLEAR_EVERY:
+            store.append(WAITING_TABLE, arrived.where(~is_due))
+        else:
+            store.replace(WAITING_TABLE, waiting.where(~is_due))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
@@ -12,6 +13,8 @@ from kitstock.folders import scratch_scope
 from kitstock.schemas import STOCK_UPDATES, ddl
 from kitstock.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # Streams that work in event time leave out an update that is logged later than this after the change.
 MAX_DELAY = timedelta(hours=24)
 
@@ -68,3 +71,4 @@ class Consumer(ABC):
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.process(batch, batch_id)
+        log.info("Stream %s took in batch %d", self.name, batch_id)

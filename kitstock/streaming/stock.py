@@ -16,9 +16,8 @@ from kitstock.operators.lineage import materialize
 from kitstock.plans import shelves
 from kitstock.plans.incremental_feed import IncrementalFeed
 from kitstock.plans.merges import STATE_TABLE, state_changes
-from kitstock.rules import Rules
 from kitstock.schemas import INVENTORY
-from kitstock.sources.inputs import Inputs, no_rows
+from kitstock.sources.inputs import no_rows
 from kitstock.sources.store import Store
 from kitstock.streaming.consumer import Consumer
 
@@ -59,15 +58,13 @@ class CurrentStock(Consumer):
 
 
 class CurrentFeed(Consumer):
-    """Keeps the feed current, kits and rules included. A new store opens with the feed of the snapshot."""
+    """Keeps an opened feed current, kits and rules included."""
 
     name = "current_feed"
 
-    def __init__(self, store: Store, inputs: Inputs, rules: Rules) -> None:
+    def __init__(self, store: Store, feed: IncrementalFeed) -> None:
         super().__init__(store)
-        self._feed = IncrementalFeed(inputs, store, rules)
-        if not self._feed.is_built():
-            self._feed.rebuild(shelves.stock_state(inputs["inventory"]))
+        self._feed = feed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._feed.apply(batch)

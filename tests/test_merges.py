@@ -10,7 +10,8 @@ from kitstock.plans.merges import STATE_TABLE, merge_stock_updates
 from kitstock.schemas import INVENTORY, STOCK_UPDATES
 from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
-from tests.support import Stopped, assert_matches_sql, assert_rows, at, frame, stop_before_commit
+from tests import worked_example
+from tests.support import Stopped, assert_matches_sql, assert_rows, at, frame, stop_before_commit, write_source
 
 ALWAYS_TRACE = float("inf")
 
@@ -41,7 +42,7 @@ def test_merging_the_same_feed_later_keeps_the_times_sent(spark, odd_source, tmp
 def test_an_update_to_a_backup_rewrites_only_the_kits_that_use_it(spark, shop, tmp_path):
     inputs, store = Inputs(spark, shop), Store(spark, str(tmp_path))
     stored = IncrementalFeed(inputs, store, DEFAULT_RULES, ALWAYS_TRACE)
-    stored.rebuild(shelves.stock_state(inputs["inventory"]))
+    stored.open(lambda: shelves.stock_state(inputs["inventory"]))
     before = stored.feed()
     sold_out = (2, "mnt-b", "L1", 0, 1, at(hours=2), at(hours=2))
     stored.apply(frame(spark, [sold_out], STOCK_UPDATES))
@@ -62,13 +63,22 @@ def test_a_traced_feed_equals_a_rebuild_even_after_a_stop(spark, odd_source, tmp
         return IncrementalFeed(inputs, Store(spark, str(tmp_path)), DEFAULT_RULES, ALWAYS_TRACE)
 
     updates, is_mount = inputs["stock_updates"], "(upper(name) like '%MNT%') is true"
-    opened().rebuild(shelves.stock_state(inputs["inventory"], updates.where(f"not ({is_mount})")))
+    opened().open(lambda: shelves.stock_state(inputs["inventory"], updates.where(f"not ({is_mount})")))
     with stop_before_commit(STATE_TABLE), pytest.raises(Stopped):
         opened().apply(updates.where(is_mount))
     opened().apply(updates.where(is_mount))
     assert_matches_sql(opened().feed(), odd_source, streams_sql.STREAM_CHANNEL_FEED_SQL)
 
 
+def test_new_rules_reach_a_stored_feed_by_recomputing_it_from_the_stored_stock(spark, tmp_path):
+    restock = (1, "MNT-C", "", 8, 1, at(), at())
+    first = write_source(tmp_path / "first", **worked_example.TABLES, stock_updates=[restock])
+    later, output = write_source(tmp_path / "later", **worked_example.TABLES), str(tmp_path / "output")
+    merges.feed_incremental_refresh(spark, first, output)
+    merges.feed_incremental_refresh(spark, later, output, Rules(variant_cap=50), recompute=True)
+    assert_rows(Store(spark, output).read(FEED_TABLE).where("sku = 'K3'").select("quantity"), [(8,)])
+
+
 def test_cut_names_cannot_be_traced(spark, shop, tmp_path):
     with pytest.raises(ValueError, match="cut names"):
         IncrementalFeed(Inputs(spark, shop), Store(spark, str(tmp_path)), Rules(declared_widths=True))

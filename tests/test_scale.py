@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kitstock import DEFAULT_RULES
 from kitstock.jobs import history, offers, stages, steps, valuation
+from kitstock.jobs.kits import mount_shortage_impact
 from kitstock.operators.joins import join_every_match, join_roles, lookup
 from kitstock.plans.availability import Availability
 from kitstock.schemas import RECIPES, TABLES
-from tests.support import assert_rows, data_folder, final_plan, frame, rows_of, settings
+from tests.support import assert_rows, data_folder, final_plan, frame, rows_of, settings, write_source
 
 ROWS = 90_000
 
@@ -53,8 +54,9 @@ def test_a_left_join_is_split_where_its_right_side_is_hot(cluster, skewed):
     assert largest_task_share(join_every_match(names, skewed)) < 0.1
 
 
-def test_joins_that_multiply_rows_spread_their_output(cluster):
-    kits = cluster.range(3000).selectExpr("if(id % 3 = 0, 'hot', string(id)) as mount", "md5(string(id)) as kit")
+@pytest.mark.parametrize("kit", ["md5(string(id))", "'a copy'"], ids=["distinct rows", "exact copies"])
+def test_joins_that_multiply_rows_spread_their_output(cluster, kit):
+    kits = cluster.range(3000).selectExpr("if(id % 3 = 0, 'hot', string(id)) as mount", f"{kit} as kit")
     stock = cluster.range(20).selectExpr("'hot' as key", "double(id) as quantity")
     joined = join_roles(kits, stock, "quantity", {"first": F.col("mount"), "second": F.col("mount")}, default=0.0)
     assert joined.count() == 1000 * 20 * 20 + 2000
@@ -77,6 +79,17 @@ def test_the_feed_never_multiplies_the_rows_of_one_busy_part(cluster):
     assert_rows(feed, [("S", "X46-1_0", 499, 0)])
 
 
+def test_the_skus_and_mounts_of_one_base_are_not_paired(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        products=[("X46-1",)],
+        inventory=[("X46-1", "L1", 5, 1)],
+        listings=[(f"S{no}", "assem 6112", "", "X46-1_a") for no in range(100_000)],
+        recipes=[("X46-1", 1, f"M{no}", 1) for no in range(30_000)],
+    )
+    assert_rows(mount_shortage_impact(spark, source).groupBy("kits", "skus").count(), [(1, 100_000, 30_000)])
+
+
 def test_the_feed_reads_stock_once_and_only_the_columns_it_needs(cluster):
     plan = final_plan(steps.rename_with_constant(cluster, data_folder("sf0.001")))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)

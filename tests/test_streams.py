@@ -110,7 +110,10 @@ def test_activity_counts_an_update_a_full_day_late_even_after_one_from_the_futur
     assert_rows(hours.drop("location_id"), expected)
 
 
-def test_alerts_wait_for_late_updates_and_are_written_once(site):
+@pytest.mark.parametrize("clear_every", [1, alerts.CLEAR_EVERY])
+def test_alerts_wait_for_late_updates_and_are_written_once(site, monkeypatch, clear_every):
+    monkeypatch.setattr(alerts, "CLEAR_EVERY", clear_every)
+
     def raised(consumer):
         return consumer.result().select("update_id", "alert")
 
