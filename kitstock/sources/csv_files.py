@@ -1,9 +1,9 @@
 """CSV files: the stock exports and recipe sheets that come in, and the feed that goes out.
 
-Incoming files are UTF-8 with one header line, commas between fields and optional double quotes. They tell
-apart three things that Spark's CSV reader merges: an empty field is ``''``; ``\\N``, a bare ``NULL`` and a
-missing field are null; a quoted ``"NULL"`` is text. So the reader is used for what it does best, splitting
-files over tasks and skipping their headers, and hands over whole lines that an expression cuts into fields.
+Incoming files are UTF-8 with one header line, CRLF line ends, commas between fields and optional double
+quotes. They tell apart things that Spark's CSV reader merges: an empty field is ``''``; ``\\N``, a bare
+``NULL`` and a missing field are null; a quoted ``"NULL"`` is text. So they are read as lines, split over
+tasks like any text file, and an expression binds the fields to the declared schema.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ NULL_FIELDS = ("\\N", '"\\N"', "NULL")
 MIN_LINES_PER_PART = 10_000
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_NEVER_IN_DATA = uuid.UUID(int=0).urn
-_WHOLE_LINES = {"header": "true", "sep": f"\x1f{_NEVER_IN_DATA}", "quote": "", "recursiveFileLookup": "true"}
 
-# RFC 4180 quoting. A null is written as nothing and an empty text as ``""``.
+# RFC 4180 quoting. A null is written as nothing and an empty text as ``""``. The reader keeps the two apart
+# only if its ``nullValue`` is some other text, which no field may equal.
+_NEVER_IN_DATA = uuid.uuid4().urn
 _EXPORT_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 LOSSLESS_CSV = FileFormat(
     "csv",
@@ -38,9 +38,9 @@ LOSSLESS_CSV = FileFormat(
 
 
 def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Every line of the files under a folder as a row of ``schema``, however dirty. Blank lines are skipped."""
-    lines = spark.read.schema("raw_text string").options(**_WHOLE_LINES).csv(str(folder))
-    return parse_lines(lines, schema)
+    """Every line of the files under a folder as a row of ``schema``, however dirty, unless it is empty."""
+    pieces = spark.read.text(str(folder), lineSep="\r", recursiveFileLookup=True)
+    return parse_lines(_body_lines(pieces), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:
@@ -48,9 +48,9 @@ def stream_csv(spark: SparkSession, folder: str, schema: Schema, **options: str)
 
     The parts that :func:`write_csv_files` makes of one long file count as that one file.
     """
-    lines = spark.readStream.schema("raw_text string").options(**_WHOLE_LINES, **options).csv(str(folder))
+    pieces = spark.readStream.options(**options).text(str(folder), lineSep="\r", recursiveFileLookup=True)
     file = F.regexp_replace("_metadata.file_path", r"/file_part=[^/]*/[^/]*$", "")
-    return parse_lines(lines.withColumn("file", file), schema)
+    return parse_lines(_body_lines(pieces.withColumn("file", file)), schema)
 
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
@@ -96,6 +96,12 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None =
     )
 
 
+def _body_lines(pieces: DataFrame) -> DataFrame:
+    """The lines of files that were cut at each carriage return. All but a header follow a line feed."""
+    lines = pieces.selectExpr("*", r"posexplode(split(value, '\n')) as (line_feeds, raw_text)")
+    return lines.where("line_feeds > 0 and raw_text != ''").drop("value", "line_feeds")
+
+
 def _field_value(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     text = F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -3,12 +3,14 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from kitstock.jobs import feed, files
 from kitstock.schemas import FILE_LINES, STOCK_EXPORT
 from kitstock.sources.csv_files import LOSSLESS_CSV, read_csv, write_csv_files
 from kitstock.sources.store import Store
 from tests import worked_example
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 HEADER = "Item,Location,Sublocation,Serial,Quantity"
 
@@ -18,6 +20,7 @@ LINES = {
     '\\N,NULL,"NULL",null,\\N': (None, None, "NULL", "null", None),
     " É前 ,\tL1 ,x,y,3.5,surplus,more": (" É前 ", "\tL1 ", "x", "y", 4),
     "#short,L1": ("#short", "L1", None, None, None),
+    " \t": (" \t", None, None, None, None),
     ",,,,": ("", "", "", "", 0),
     '",NULL,","""",,,-2.5 ea': (",NULL,", '"', "", "", -3),
     "C,L1,,,4006381333931": ("C", "L1", "", "", 2**31 - 1),
@@ -26,15 +29,24 @@ LINES = {
 }
 
 
-def test_every_line_of_a_real_file_is_loaded(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_every_line_of_a_real_file_is_loaded(spark, tmp_path, line_end):
     folder = tmp_path / "exports"
     folder.mkdir()
-    (folder / "stock.csv").write_bytes("".join(f"{line}\r\n" for line in [HEADER, *LINES]).encode())
+    (folder / "stock.csv").write_bytes("".join(line + line_end for line in [HEADER, *LINES]).encode())
     for _ in range(2):
         loaded = files.csv_stock_load(spark, {}, str(tmp_path / "output"), stock_folder=str(folder))
     assert_rows(loaded, list(LINES.values()))
 
 
+def test_a_file_that_is_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
+    (tmp_path / "stock.csv").write_bytes("\r\n".join([HEADER, *[f"é,L,,,{no}" for no in range(200)]]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "31"}):
+        loaded = read_csv(spark, str(tmp_path), STOCK_EXPORT)
+        assert loaded.rdd.getNumPartitions() > 50
+        assert_rows(loaded, [("é", "L", "", "", no) for no in range(200)])
+
+
 def test_a_long_file_is_laid_out_in_parts_that_each_start_with_the_header(spark, tmp_path):
     body = [f"item{no},L,,,{no}" for no in range(25)]
     lines = [("long.csv", no + 9, text) for no, text in enumerate([HEADER, *body])]
