@@ -55,5 +55,4 @@ def feed_incremental_refresh(
     if recompute:
         stored.recompute()
     old_feed = stored.feed()
-    stored.apply(updates.where(is_new))
-    return feed_changes(old_feed, stored.feed())
+    return feed_changes(old_feed, stored.apply(updates.where(is_new)))

@@ -56,8 +56,8 @@ class IncrementalFeed:
         self._store.replace(KITS_TABLE, self._availability(state).variants)
         self._replace_feed(state)
 
-    def apply(self, updates: DataFrame) -> None:
-        """Take in a batch of updates.
+    def apply(self, updates: DataFrame) -> DataFrame:
+        """Take in a batch of updates, and return the feed rows that were worked out anew.
 
         The state is written last. If the job stops before that, the same batch finds the same changes
         again; after that, it finds none.
@@ -68,7 +68,7 @@ class IncrementalFeed:
             items = distinct_keys(changes, "item_key")
             moved = items.count()
             if not moved:
-                return
+                return self.feed().limit(0)
             new_state = overlay(state, changes, SHELF)
             if moved > self._most_traced_items:
                 self._replace_feed(new_state)
@@ -76,6 +76,7 @@ class IncrementalFeed:
                 refreshed = self._availability_of(materialize(self._affected_listings(items)), new_state).feed
                 self._store.merge(FEED_TABLE, _keyed(refreshed), ["sku_key"])
             self._store.merge(STATE_TABLE, changes, SHELF)
+        return self._store.last_written(FEED_TABLE).drop("sku_key")
 
     def feed(self) -> DataFrame:
         return self._store.read(FEED_TABLE).drop("sku_key")
@@ -115,7 +116,7 @@ class IncrementalFeed:
 
 
 def feed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The SKUs whose quantity differs between two feeds over the same listings, as the new one spells them."""
+    """The ``new`` feed rows whose quantity differs from that of their SKU in the ``old`` feed."""
     before = old.select(fold("sku").alias("key"), F.col("quantity").alias("old_quantity"))
     both = join_on(new.withColumnRenamed("quantity", "new_quantity"), before, fold("sku"), "key", null_safe=True)
     return both.where("old_quantity != new_quantity").select("sku", "part_number", "old_quantity", "new_quantity")

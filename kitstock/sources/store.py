@@ -117,6 +117,10 @@ class Store:
         else:
             self._write(table, changes, "merge", key)
 
+    def last_written(self, table: str) -> DataFrame:
+        """The rows of the table's latest write alone."""
+        return self._load(self._current(table)[-1:])
+
     def paths(self, table: str) -> list[str]:
         """The folders that make up the table now; just one after :meth:`replace`."""
         return [version.folder.path for version in self._current(table)]

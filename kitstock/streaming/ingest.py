@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -19,7 +20,7 @@ STORED_TABLE = "stored_updates"
 REJECTED_TABLE = "rejected_updates"
 LATE_AFTER = timedelta(hours=1)
 
-_PARTITIONS = {"day": "date", "batch_id": "bigint"}
+_PARTITIONS = {"day": "date", "load_id": "string"}
 _SCHEMAS = {
     STORED_TABLE: {**STOCK_UPDATES, **_PARTITIONS},
     REJECTED_TABLE: {**STOCK_UPDATES, "reason": "string", **_PARTITIONS},
@@ -36,24 +37,23 @@ def rejection_reason() -> Column:
 
 
 class UpdateIngest(Consumer):
-    """Appends each update once to one of two plain Parquet tables, partitioned by day of change and batch.
+    """Appends each update once to one of two plain Parquet tables, partitioned by day of change and load.
 
     A copy may come any time later, so no watermark could bound a deduplication state. But a copy has the
     day of its original: each batch is checked against the ids already written for its own few days, and the
-    stream needs no state at all. A batch that is tried again rewrites only its own partitions.
+    stream needs no state at all. The same check keeps a batch that is tried again from landing twice.
     """
 
     name = "update_ingest"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        labels = {"reason": rejection_reason(), "day": utc_day("changed_at"), "batch_id": F.lit(batch_id)}
+        load_id = F.lit(f"{batch_id}-{uuid.uuid4().hex}")
+        labels = {"reason": rejection_reason(), "day": utc_day("changed_at"), "load_id": load_id}
         updates = materialize(batch.distinct().withColumns(labels))
         days = updates.agg(F.collect_set("day")).first()[0]
         for table, belongs in ((STORED_TABLE, "reason is null"), (REJECTED_TABLE, "reason is not null")):
-            earlier = self.table(table, days).where(F.col("batch_id") != batch_id)
-            new = updates.where(belongs).join(earlier.select("update_id"), "update_id", "left_anti")
-            writer = new.select(*_SCHEMAS[table]).hint("rebalance", "day").write.partitionBy(*_PARTITIONS)
-            writer.option("partitionOverwriteMode", "dynamic").parquet((self.store.folder / table).path, "overwrite")
+            written = self.table(table, days).select("update_id")
+            self._add(table, updates.where(belongs).join(written, "update_id", "left_anti"))
 
     def table(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
         """``STORED_TABLE`` or ``REJECTED_TABLE``. With ``days``, the files of other days are not even listed."""
@@ -75,3 +75,12 @@ class UpdateIngest(Consumer):
             F.count("reason").alias("rejected_rows"),
             F.count_if(is_stored & longer_than("changed_at", "logged_at", LATE_AFTER)).alias("late_rows"),
         )
+
+    def _add(self, table: str, rows: DataFrame) -> None:
+        """Add the partitions of a new load.
+
+        They do not exist yet, so nothing is overwritten. The mode is chosen because it stages its files apart;
+        a plain append would also commit what a job that died had left in the shared staging folder.
+        """
+        writer = rows.select(*_SCHEMAS[table]).hint("rebalance", "day").write.partitionBy(*_PARTITIONS)
+        writer.option("partitionOverwriteMode", "dynamic").parquet((self.store.folder / table).path, "overwrite")
