@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +77,15 @@ class Store:
         return view
 
     def exists(self, table: str) -> bool:
-        return bool(self._current(table, before=self._step))
+        return bool(self._current(table, without_last=self.is_written(table)))
 
     def is_written(self, table: str) -> bool:
         """Whether this step has already made its write to the table."""
-        versions = self._current(table)
-        return bool(self._step and versions and versions[-1].step == self._step)
+        return bool(self._step) and any(version.step == self._step for version in self._current(table)[-1:])
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or ``default`` if it has not been written yet."""
-        versions = self._current(table, before=self._step)
+        versions = self._current(table, without_last=self.is_written(table))
         if versions:
             return self._combine(versions)
         if default is None:
@@ -126,9 +126,13 @@ class Store:
         return [version.folder.path for version in self._current(table)]
 
     def superseded(self, table: str) -> list[str]:
-        """Folders that are no longer part of the table. Those of earlier runs are left to their owner."""
-        found = [(self.folder / table / name).path for name in self._version_names(table)]
-        return sorted(set(found) - set(self.paths(table)))
+        """Folders that can go: neither the table nor its state before the last write needs them.
+
+        A store removes those that it wrote itself, and leaves those of earlier runs to their owner.
+        """
+        needed = [*self._current(table), *self._current(table, without_last=True)]
+        names = set(self._version_names(table)) - {version.folder.name for version in needed}
+        return [(self.folder / table / name).path for name in sorted(names)]
 
     def _write(
         self,
@@ -168,13 +172,11 @@ class Store:
     def _version_names(self, table: str) -> list[str]:
         return [name for name in (self.folder / table).names() if name[0] == "v" and name[1:9].isdigit()]
 
-    def _current(self, table: str, before: str | None = None) -> list[_Version]:
-        """The finished writes from the last whole one on, without the last if it is the step ``before``."""
+    def _current(self, table: str, without_last: bool = False) -> list[_Version]:
+        """The finished writes from the last whole one on, or what they were before the latest."""
+        newest_first = (self._version(self.folder / table / name) for name in reversed(self._version_names(table)))
         versions: list[_Version] = []
-        for name in reversed(self._version_names(table)):
-            version = self._version(self.folder / table / name)
-            if version is None or (before and not versions and version.step == before):
-                continue
+        for version in islice(filter(None, newest_first), int(without_last), None):
             versions.insert(0, version)
             if version.mode == "replace":
                 break

@@ -79,8 +79,8 @@ def test_only_versions_written_by_the_same_store_are_removed(store, offers, tmp_
     for number in range(4):
         store.replace("offers", offers(("a", number)))
     assert notes.exists()
-    assert earlier in store.superseded("offers")
-    assert len(store.superseded("offers")) == 2
+    assert store.superseded("offers") == [earlier]
+    assert sorted(folder.name[8] for folder in tmp_path.glob("offers/v*")) == ["1", "4", "5"]
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark, offers):
