@@ -46,13 +46,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def write_note(self, name: str, text: str) -> None:
-        """Add a small text file. It appears whole or not at all."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Add a small file. It appears whole or not at all."""
         files, path = (self / name)._resolve()
         _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not files.rename(draft, path):

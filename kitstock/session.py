@@ -25,9 +25,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply ``RUNTIME_SETTINGS`` wherever the session leaves them unset."""
-    for name, value in RUNTIME_SETTINGS.items():
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> SparkSession:
+    """Apply the settings wherever the session leaves them unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
