@@ -87,9 +87,14 @@ class OwnFolder(Folder):
         files.deleteOnExit(path)
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """The application's own folder, which every executor can reach and which lasts until the application ends."""
+    return _application_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
+
+
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
-    """A new folder that every executor can reach and that lasts until the application ends."""
-    folder = _application_folder(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)).fresh(prefix)
+    """A new folder inside the application's."""
+    folder = application_folder(spark).fresh(prefix)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
