@@ -39,6 +39,15 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def qualified_path(self) -> str:
+        """The path with the scheme and host of its file system, for code that does not know Spark's default."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
+    def create(self) -> None:
+        files, path = self._resolve()
+        files.mkdirs(path)
+
     def names(self) -> list[str]:
         """What lies directly in the folder, in order of name; nothing if it does not exist."""
         files, path = self._resolve()
