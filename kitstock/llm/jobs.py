@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitstock.folders import scratch_folder
+from kitstock.llm.decontamination import find_benchmark_passages
 from kitstock.llm.language_id import LanguageModel, identify_language
 from kitstock.llm.line_dedup import drop_common_lines
+from kitstock.llm.near_dedup import near_duplicate_classes
 from kitstock.llm.runtime import read_table
 from kitstock.llm.sharding import assign_shards, shard_of
+from kitstock.llm.substring_dedup import remove_repeated_passages
 from kitstock.llm.tokenizer import Tokenizer
+from kitstock.llm.vector_search import VectorIndex
 from kitstock.llm.warc import page_id_of, read_archives, write_archives
 
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -23,6 +27,20 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 ID_BYTES = 8
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with its class of near-duplicates, named after the class's smallest id."""
+    return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the ``edits`` in the closest copy."""
+    docs = read_table(spark, source, "documents")
+    matches = find_benchmark_passages(docs, read_table(spark, source, "benchmark"))
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("edits").alias("edits"))
+    flagged = docs.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0})
+    return flagged.selectExpr("doc_id", "n_items > 0 as contaminated", "n_items", "edits")
+
+
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter of them that is ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
@@ -49,6 +67,20 @@ def token_digests(spark: SparkSession, source: str, model_file: str | None = Non
     return digested.select("doc_id", "digests.*")
 
 
+def substring_dedup_digests(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to passages that occur earlier, with a digest of the words left."""
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, source: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each vector whose id is a multiple of ``query_every``, the ``k`` others with the largest inner product."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0).selectExpr("vec_id as query_id", "embedding")
+    return VectorIndex.build(embeddings).search(queries, k)
+
+
 def line_dedup_digests(spark: SparkSession, source: str) -> DataFrame:
     """How many common lines each document loses, with a digest of the text that is left."""
     cleaned = drop_common_lines(read_table(spark, source, "documents"))

@@ -22,6 +22,23 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
 
     Only 128-bit hashes and positions are shuffled to find the lines. The texts move once, to meet the positions.
     """
+    return _rewrite(docs, min_documents, min_length, ["text", "n_lines", "n_dropped"])
+
+
+def without_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -> DataFrame:
+    """:func:`drop_common_lines` without the counts: the same columns, of which only ``text`` changes."""
+    return _rewrite(docs, min_documents, min_length, ["text"])
+
+
+def line_key(line: Column) -> Column:
+    """The line without white space at its ends, and with A to Z in lower case."""
+    # ``lower`` is several times faster than ``translate``, but would also change letters outside ASCII.
+    is_ascii = F.length(line) == F.octet_length(line)
+    lowered = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+    return F.btrim(lowered, F.lit(WHITE_SPACE))
+
+
+def _rewrite(docs: DataFrame, min_documents: int, min_length: int, columns: list[str]) -> DataFrame:
     marked, dropped = with_result(docs, _common_positions(docs, min_documents, min_length), "positions")
     lines = private_name("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -31,15 +48,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
-    return marked.withColumn(lines, _lines()).withColumns(results).drop(lines, dropped)
-
-
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends, and with A to Z in lower case."""
-    # ``lower`` is several times faster than ``translate``, but would also change letters outside ASCII.
-    is_ascii = F.length(line) == F.octet_length(line)
-    lowered = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
-    return F.btrim(lowered, F.lit(WHITE_SPACE))
+    chosen = {name: results[name] for name in columns}
+    return marked.withColumn(lines, _lines()).withColumns(chosen).drop(lines, dropped)
 
 
 def _lines() -> Column:

@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -92,13 +93,19 @@ def with_result(docs: DataFrame, results: DataFrame, column: str) -> tuple[DataF
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark free the shuffle files that they came from."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries in the block give up their shuffle files when they end, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def private_name(purpose: str) -> str:
