@@ -152,9 +152,9 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     classes = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
     layout = (
         classes.groupBy("pivot")
-        .agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("all"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"), F.count("*").alias("n"))
         .where("n > 1")
-        .selectExpr("pivot", "main.component as main", "ceil(all - main.load) as strays", "ceil(main.load) as mains")
+        .selectExpr("pivot", "main.component as main", "ceil(load - main.load) as strays", "ceil(main.load) as mains")
     )
     draw = "xxhash64(pivot, doc_id)"
     part = F.expr(f"if(component = main, strays + pmod({draw}, mains), pmod({draw}, strays))")
