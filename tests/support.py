@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitstock import jobs
 from kitstock.folders import Folder
+from kitstock.operators import lineage
 from kitstock.schemas import TABLES
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -34,6 +35,8 @@ ARROW_TYPES = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -128,6 +131,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[list[int]]:
+    """Gives the number of rows of each scratch table that is written inside the block."""
+    sizes, write_and_read = [], lineage._write_and_read
+
+    def counting(rows: DataFrame, folder: Folder) -> DataFrame:
+        written = write_and_read(rows, folder)
+        sizes.append(written.count())
+        return written
+
+    with mock.patch.object(lineage, "_write_and_read", counting):
+        yield sizes
+
+
 class Stopped(Exception):
     """Stands in for the loss of the application."""
 
