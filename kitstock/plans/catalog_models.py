@@ -5,14 +5,14 @@ Rows whose name or SKU ends in 0 or 5 are held out from learning, so every resul
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.functions.numbers import leading_number, or_zero
 from kitstock.functions.text import ColumnOrName, fold, is_named, or_empty
+from kitstock.operators.joins import lookup
 from kitstock.operators.lineage import materialize
 from kitstock.schemas import SLOTS
 
@@ -21,16 +21,16 @@ HELD_OUT_ENDINGS = ("0", "5")
 # Costs below this are placeholders, not prices.
 LOWEST_REAL_COST = 1.0
 
-# The cost model has a coefficient for this many of the commonest words, which bounds its size.
-COST_VOCABULARY = 500
+# Every word is hashed to one of the cost model's coefficients. There are many more of these than words, so
+# that few words share one, up to a number that bounds the model's size.
+COEFFICIENTS_PER_WORD, MAX_COEFFICIENTS = 16, 2**22
+
+# How many products a word must be seen in before the cost model trusts it by half.
+WORD_PRIOR = 0.3
 
 # A cost that is off the first fit by this much, in natural logarithms, gets half weight in the second.
 OUTLIER_SCALE = 0.3
 
-# A line is proposed only if it has this share of the known listings, which bounds the classifier's size.
-MIN_LINE_SHARE = 0.0005
-LINE_FEATURES = 2**13
-
 
 def estimate_costs(products: DataFrame) -> DataFrame:
     """A cost ``estimate`` for every product name, beside its ``known_cost`` and its ``row_use``.
@@ -57,14 +57,17 @@ def estimate_costs(products: DataFrame) -> DataFrame:
         )
     ).withColumn("label", F.log("known_cost"))
     is_training = (F.col("row_use") == "train") & (F.col("label") < float("inf"))
-    lowest, highest = rows.where(is_training).agg(F.min("label"), F.max("label")).first()
+    lowest, highest, known = rows.where(is_training).agg(F.min("label"), F.max("label"), F.count("*")).first()
     if lowest == highest:
         return rows.select("name", "known_cost", "row_use", F.exp(F.lit(lowest or 0.0)).alias("estimate"))
 
-    vocabulary = _commonest(rows.where(is_training).select(F.explode("tokens").alias("token")), COST_VOCABULARY)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "words").transform(rows)
+    vocabulary = rows.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    coefficients = min(1 << (COEFFICIENTS_PER_WORD * vocabulary).bit_length(), MAX_COEFFICIENTS)
+    counted = HashingTF(inputCol="tokens", outputCol="words", numFeatures=coefficients).transform(rows)
     examples = VectorAssembler(inputCols=["words", "log_weight"], outputCol="features").transform(counted)
-    regression = LinearRegression(solver="normal", regParam=0.001, weightCol="trust")
+    regression = LinearRegression(
+        solver="l-bfgs", regParam=WORD_PRIOR / known, standardization=False, tol=1e-4, weightCol="trust"
+    )
     training = examples.where(is_training).withColumn("trust", F.lit(1.0))
     trust = F.expr(f"1 / (1 + pow((label - prediction) / {OUTLIER_SCALE}, 2))")
     reweighted = regression.fit(training).transform(training).withColumn("trust", trust).drop("prediction")
@@ -76,43 +79,36 @@ def estimate_costs(products: DataFrame) -> DataFrame:
 def classify_product_lines(listings: DataFrame) -> DataFrame:
     """A ``predicted_line`` for every listing, beside its ``row_use``.
 
-    Naive Bayes, which learns in one pass, over the words of the title and the shapes of the listed parts.
-    Every feature is tagged with the form of the code, because "coilover" points to one line in a bundle and
-    to another on its own.
+    The features are the words of the title and the shapes of the listed parts. Each is tagged with the form of
+    the code, because "coilover" points to one line in a bundle and to another on its own. A feature votes for
+    the line that it was most often seen with, by the odds that this is right, and the line with the most weight
+    wins; without any vote, the commonest does. The model is a table, so any number of words and lines fit.
     """
     code = or_empty("listing_code")
     form = F.concat_ws("", *[F.trim(code).contains(mark).cast("int") for mark in (" ", "_")])
     shapes = F.split(_shape(F.concat_ws(" ", "listing_code", *SLOTS)), " +")
-    tokens = _tagged(form, F.array_union(_words("title"), shapes))
-    rows = listings.withColumns({"row_use": _row_use(is_named("product_line"), "sku"), "tokens": tokens})
-    result = ("sku", "listing_code", "product_line", "row_use")
-
-    lines = _common_lines(rows.where("row_use = 'train'"))
-    if len(lines) < 2:
-        return rows.select(*result, F.lit(next(iter(lines.values()), "")).alias("predicted_line"))
-    examples = HashingTF(inputCol="tokens", outputCol="features", numFeatures=LINE_FEATURES).transform(rows)
-    label = F.array_position(F.lit(list(lines)), fold("product_line")) - 1
-    training = examples.where("row_use = 'train'").withColumn("label", label).where("label >= 0")
-    model = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="").fit(training)
-    line = F.get(F.lit(list(lines.values())), F.col("prediction").cast("int"))
-    return model.transform(examples).select(*result, line.alias("predicted_line"))
-
-
-def _common_lines(training: DataFrame) -> dict[str, str]:
-    """The key and smallest spelling of the commonest line and of all with ``MIN_LINE_SHARE`` of the rows."""
-    lines = (
-        training.groupBy("product_line")
-        .count()
-        .groupBy(fold("product_line").alias("key"))
-        .agg(F.min("product_line").alias("line"), F.sum("count").alias("listings"))
+    tokens = _tagged(form, F.array_union(_words("title"), shapes)).alias("tokens")
+    result = ("sku", "listing_code", "product_line")
+    rows = materialize(listings.select(*result, _row_use(is_named("product_line"), "sku"), tokens))
+    rows = rows.withColumn("profile", F.md5(F.array_join("tokens", " ")))
+
+    training = rows.where("row_use = 'train'").withColumn("line_key", fold("product_line"))
+    spelled = F.count("*").alias("listings"), F.min("product_line").alias("line")
+    seen = training.withColumn("key", F.explode("tokens")).groupBy("key", "line_key").agg(*spelled)
+    # Whole numbers, so that the sum of the votes does not depend on their order.
+    odds = F.expr("1000 * max(listings) div (sum(listings) - max(listings) + 1) as odds")
+    votes = seen.groupBy("key").agg(F.max(F.struct("listings", "line_key", "line")).alias("favourite"), odds)
+    winners = (
+        lookup(rows.select("profile", "tokens").distinct().withColumn("key", F.explode("tokens")), votes)
+        .where("odds is not null")
+        .groupBy("profile", "favourite.line_key")
+        .agg(F.sum("odds").alias("weight"), F.min("favourite.line").alias("line"))
+        .groupBy(F.col("profile").alias("key"))
+        .agg(F.max(F.struct("weight", "line"))["line"].alias("winner"))
     )
-    floor = MIN_LINE_SHARE * training.count()
-    commonest = lines.orderBy(F.desc("listings"), "key").take(int(1 / MIN_LINE_SHARE))
-    return {row.key: row.line for no, row in enumerate(commonest) if no == 0 or row.listings >= floor}
-
-
-def _commonest(tokens: DataFrame, count: int) -> list[str]:
-    return [row.token for row in tokens.groupBy("token").count().orderBy(F.desc("count"), "token").take(count)]
+    commonest = training.groupBy("line_key").agg(*spelled).agg(F.max(F.struct("listings", "line"))["line"]).scalar()
+    predicted = F.coalesce("winner", commonest, F.lit("")).alias("predicted_line")
+    return lookup(rows, winners, "profile").select(*result, "row_use", predicted)
 
 
 def _row_use(is_known: Column, identifier: str) -> Column:

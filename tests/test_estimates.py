@@ -77,6 +77,20 @@ def test_product_lines_are_mostly_right(spark):
     assert (held_out.predicted_line.map(fold_literal) == held_out.product_line.map(fold_literal)).mean() > 0.78
 
 
+def test_costs_are_learned_for_every_one_of_many_categories(spark, tmp_path):
+    products = [(f"P{no}", str(round(1.005 ** (no // 10), 2)), f"kind{no // 10}") for no in range(15_000)]
+    rows = predictions(spark, estimates.missing_cost_estimate, write_source(tmp_path, products=products))
+    held_out, median = rows[rows.row_use == "test"], rows[rows.row_use == "train"].known_cost.median()
+    error, baseline = (np.log(guess / held_out.known_cost).abs().median() for guess in (held_out.estimate, median))
+    assert error < 0.1 * baseline
+
+
+def test_every_one_of_many_rare_lines_can_be_predicted(spark, tmp_path):
+    listings = [(f"S{no}", f"Line {no // 10}", "A.1", *[None] * 5, f"new part model{no // 10}") for no in range(21_000)]
+    rows = predictions(spark, estimates.product_line_classifier, write_source(tmp_path, listings=listings))
+    assert (rows.predicted_line == rows.product_line).all()
+
+
 def test_shelves_that_ran_out_had_higher_risks(spark):
     rows = predictions(spark, estimates.stockout_risk, data_folder("sf0.01"))
     emptied, others = rows.ran_out.sum(), (~rows.ran_out).sum()
