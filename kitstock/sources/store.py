@@ -5,8 +5,8 @@ is put beside its files. So a reader always finds a whole table, a job may read
 replacing, and a write that stops halfway does no harm.
 
 A write either replaces the table or holds only changed rows, which a read lays over the earlier ones. The
-work of a merge thus follows the size of the change; every few merges the table is written whole again.
-A table takes one writer at a time.
+work of a merge thus follows the size of the change; now and then the table is written whole again, so that
+it never has more than a bounded number of folders. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ log = logging.getLogger(__name__)
 
 COMMIT_NOTE = "_COMMITTED"
 
-# Merges that may lie on top of a whole table before the next one rewrites it.
+# Merges, or appends, that may lie on top of a whole table before the next one rewrites it.
 MAX_MERGES = 8
+MAX_APPENDS = 64
 
 
 @dataclass(frozen=True)
@@ -102,20 +103,24 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table. One that is appended to cannot also be merged into."""
-        self._write(table, rows, "append")
+        versions = self._current(table)
+        if len(versions) > MAX_APPENDS:
+            self._write(table, self._combine(versions).unionByName(rows), "replace")
+        else:
+            self._write(table, rows, "append")
 
-    def merge(self, table: str, changes: DataFrame, key: Sequence[str]) -> None:
+    def merge(self, table: str, changes: DataFrame, key: Sequence[str], file_format: FileFormat = PARQUET) -> None:
         """Let each row of ``changes`` take the place of all stored rows with its key, or add it.
 
         ``changes`` holds a key at most once. Null is a key like any other.
         """
         versions = self._current(table)
         if not versions:
-            self._write(table, changes, "replace")
+            self._write(table, changes, "replace", file_format=file_format)
         elif len(versions) > MAX_MERGES:
-            self._write(table, overlay(self._combine(versions), changes, key), "replace")
+            self._write(table, overlay(self._combine(versions), changes, key), "replace", file_format=file_format)
         else:
-            self._write(table, changes, "merge", key)
+            self._write(table, changes, "merge", key, file_format)
 
     def last_written(self, table: str) -> DataFrame:
         """The rows of the table's latest write alone."""

@@ -62,6 +62,15 @@ def test_merges_are_folded_into_a_whole_table_now_and_then(store, offers):
     assert not store.superseded("offers")
 
 
+def test_appends_are_folded_into_a_whole_table_too(store, offers, monkeypatch):
+    monkeypatch.setattr("kitstock.sources.store.MAX_APPENDS", 2)
+    for number in range(8):
+        for _ in range(2):
+            store.step(str(number)).append("offers", offers(("a", number)))
+    assert_rows(store.read("offers"), [("a", number) for number in range(8)])
+    assert len((store.folder / "offers").names()) == 2
+
+
 def test_a_repeated_step_sees_the_table_as_before_and_writes_once(store, offers):
     store.step("first").append("offers", offers(("a", 1)))
     for _ in range(2):
