@@ -31,6 +31,15 @@ class Folder:
         """A folder inside this one under a name that nobody has used before."""
         return OwnFolder(self._context, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
+    @contextmanager
+    def draft(self, prefix: str) -> Iterator[OwnFolder]:
+        """A :meth:`fresh` folder to prepare files in. What is still there when the block ends is removed."""
+        folder = self.fresh(prefix)
+        try:
+            yield folder
+        finally:
+            folder.remove()
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
@@ -90,6 +99,24 @@ class OwnFolder(Folder):
         files, path = self._resolve()
         files.delete(path, True)
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a new path, where nothing lies yet, on the same file system."""
+        files, path = self._resolve()
+        if target.exists() or not files.rename(path, target._resolve()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def install(self, name: str, target: Folder) -> None:
+        """Make one of this folder's files the new content of the file ``target``, in a single step."""
+        hadoop, (files, path) = self._context._jvm.org.apache.hadoop.fs, (self / name)._resolve()
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(path, target._resolve()[1], options)
+
+    def copy(self, name: str, new_name: str) -> None:
+        """Duplicate one of this folder's files."""
+        (files, path), (_, new_path) = (self / name)._resolve(), (self / new_name)._resolve()
+        self._context._jvm.org.apache.hadoop.fs.FileUtil.copy(files, path, files, new_path, False, files.getConf())
+
     def remove_on_exit(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)

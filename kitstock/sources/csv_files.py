@@ -73,7 +73,7 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None =
     """Add the files of a table of lines to a folder.
 
     So that no task has to write a huge file alone, one with more than a task's share of the lines is
-    written in parts, each of which starts with the header.
+    written in parts, each of which starts with the header. Each file lies in a folder named by its :func:`file_key`.
     """
     size = lines_per_part or max(lines.count() // shuffle_partitions(lines.sparkSession), MIN_LINES_PER_PART)
     parted = lines.withColumn("file_part", F.expr(f"line_no div {size}"))
@@ -86,7 +86,7 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None =
     )
     (
         parted.unionByName(repeated)
-        .withColumn("file_name", F.url_encode("file_name"))
+        .withColumn("file_name", file_key("file_name"))
         .repartition("file_name", "file_part")
         .sortWithinPartitions("file_name", "file_part", "line_no")
         .drop("line_no")
@@ -96,6 +96,17 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int | None =
     )
 
 
+def file_key(file_name: Column | str) -> Column:
+    """A digest of a file's name that every file system takes as a folder name, however long the name is."""
+    return F.sha2(file_name, 256)
+
+
+def written_file_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``key`` of each file that :func:`write_csv_files` has put under a folder. No file is opened."""
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.regexp_extract("path", r"/file_name=(\w+)/[^/]+/[^/]+$", 1).alias("key")).distinct()
+
+
 def _body_lines(pieces: DataFrame) -> DataFrame:
     """The lines of files that were cut at each carriage return. All but a header follow a line feed."""
     lines = pieces.selectExpr("*", r"posexplode(split(value, '\n')) as (line_feeds, raw_text)")

@@ -1,4 +1,9 @@
-"""Backfill: feeding an archived log or archived files to a stream, as they would have arrived."""
+"""Backfill: feeding an archived log or archived files to a stream, as they would have arrived.
+
+What has been delivered is read off the landing folder itself, and a batch appears there in a single step. So a
+replay may stop anywhere, go on with other batches or on another cluster, or find the archive grown, and still
+deliver everything exactly once.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +12,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitstock.folders import Folder
 from kitstock.operators.grouping import equal_ranges
+from kitstock.operators.joins import drop_matching
+from kitstock.operators.lineage import materialize
 from kitstock.plans.shelves import logged_batches
-from kitstock.sources.csv_files import write_csv_files
+from kitstock.sources.csv_files import file_key, write_csv_files, written_file_keys
 from kitstock.streaming.consumer import Consumer
 
-_DELIVERED_NOTE = "_DELIVERED"
-
 
 def replay_updates(consumer: Consumer, updates: DataFrame, batches: int) -> None:
     """Deliver the log in the order logged. The stream is started after each batch, and stops again."""
-    _replay(consumer, logged_batches(updates, batches), lambda rows, path: rows.write.parquet(path, mode="append"))
+    landing = _landing(consumer)
+    if landing.names():
+        landed = updates.sparkSession.read.schema("update_id bigint").parquet(landing.path, recursiveFileLookup=True)
+        updates = materialize(updates.join(landed, "update_id", "left_anti"))
+    _deliver(consumer, logged_batches(updates, batches), lambda rows, path: rows.write.parquet(path))
 
 
 def replay_files(consumer: Consumer, lines: DataFrame, batches: int) -> None:
     """Deliver the CSV files of a table of lines, each whole, in batches of about equally many files."""
+    landing = _landing(consumer)
+    if landing.names():
+        landed = written_file_keys(lines.sparkSession, landing.path)
+        lines = materialize(drop_matching(lines, landed, file_key("file_name")))
     shares = equal_ranges(lines.select("file_name").distinct(), F.hash("file_name"), batches)
-    _replay(consumer, [lines.where(share) for share in shares], write_csv_files)
+    _deliver(consumer, [lines.where(share) for share in shares], write_csv_files)
+
+
+def _landing(consumer: Consumer) -> Folder:
+    return consumer.store.folder / "landing"
 
 
-def _replay(consumer: Consumer, batches: Sequence[DataFrame], write: Callable[[DataFrame, str], None]) -> None:
-    """A replay that is run again on the same store delivers only the batches that are still missing."""
-    landing = consumer.store.folder / "landing"
-    for number, rows in enumerate(batches):
-        folder = landing / f"batch-{number}-of-{len(batches)}"
-        if not (folder / _DELIVERED_NOTE).exists():
-            write(rows, folder.path)
-            folder.write_note(_DELIVERED_NOTE, "")
+def _deliver(consumer: Consumer, batches: Sequence[DataFrame], write: Callable[[DataFrame, str], None]) -> None:
+    landing = _landing(consumer)
+    landing.create()
+    for rows in batches:
+        with consumer.store.folder.draft("batch") as batch:
+            write(rows, batch.path)
+            batch.move_to(landing / batch.name)
         consumer.catch_up(landing.path)

@@ -3,19 +3,30 @@
 import uuid
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kitstock.folders import scratch_folder
-from kitstock.jobs import streams
+from kitstock.folders import OwnFolder, scratch_folder
+from kitstock.jobs import streams, streams_sql
 from kitstock.schemas import FILE_LINES, STOCK_UPDATES
 from kitstock.sources.csv_files import write_csv_files
+from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
 from kitstock.streaming import alerts, export_files, ingest, stock
 from kitstock.streaming.activity import LocationActivity
-from tests.support import Stopped, arrow_table, assert_rows, at, frame, stop_before_commit
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_folder,
+    frame,
+    stop_before_commit,
+)
 
 
 class Site:
@@ -153,3 +164,33 @@ def test_the_parts_of_a_long_file_count_as_one_file_in_any_batches(spark, site):
 )
 def test_a_stream_to_which_nothing_has_come_has_no_rows(spark, site, job):
     assert_rows(job(spark, {}, site.output, landing=str(site.landing)), [])
+
+
+@pytest.mark.parametrize("has_landed", [False, True], ids=["before_landing", "after_landing"])
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (streams.stream_update_ingest, "stock_updates", streams_sql.STREAM_UPDATE_INGEST_SQL),
+        (streams.stream_export_files, "stock_export_lines", streams_sql.STREAM_EXPORT_FILES_SQL),
+    ],
+    ids=["updates", "files"],
+)
+def test_a_backfill_stopped_in_its_first_batch_resumes_with_other_batches(spark, site, job, table, sql, has_landed):
+    move_to, source = OwnFolder.move_to, data_folder("sf0.001")
+
+    def stopping(folder, target):
+        if has_landed:
+            move_to(folder, target)
+        raise Stopped
+
+    with mock.patch.object(OwnFolder, "move_to", stopping), pytest.raises(Stopped):
+        job(spark, source, site.output, batches=3)
+    resumed = job(spark, {table: Inputs(spark, source)[table].repartition(5)}, site.output, batches=2)
+    assert_matches_sql(resumed, source, sql)
+
+
+def test_a_backfill_takes_in_what_the_archive_has_gained_whenever_that_was_logged(spark, site):
+    for count in (9, 18):
+        log = frame(spark, [update(number, 5, number % 12) for number in range(count)], STOCK_UPDATES)
+        result = streams.stream_update_ingest(spark, {"stock_updates": log}, site.output, batches=1)
+        assert_rows(result.select("stored_rows"), [(count,)])
