@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.operators.joins import distinct_keys, join_on, keep_matching, lookup
-from kitstock.operators.lineage import LoopState
+from kitstock.operators.lineage import LoopState, materialize
+
+# A pass of ``reachable_pairs`` takes a long step only if that joins at most so many rows for each known pair.
+MAX_JOIN_GROWTH = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,26 +62,24 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     ``depth`` is the fewest steps. ``weight`` sums the product of the weights over all routes. It is null,
     and ``circular`` is true, for a source that reaches a circle and so has endless routes.
 
-    The state covers all routes up to a stride that doubles with every pass. ``tip`` is the part of the
-    weight that comes from routes of exactly that length; those are the ones that the next pass extends.
+    The state covers all routes up to some length. ``tip`` is the part of the weight that comes from routes of
+    exactly that length; those are the ones that the next pass extends. It extends them by the state itself,
+    which doubles the length, unless that join would find the same pairs many times over, as it does in a
+    tangle. Then it extends them by single edges, so the joins stay in proportion to the result.
     """
-    first_steps = edges.selectExpr("source", "target", "1 as depth", "weight", "weight as tip")
-    state = LoopState(first_steps, deepest=F.coalesce(F.max("depth"), F.lit(0)), tips=F.count("tip"))
-    stride = 1
-    while state.figures["deepest"] == stride:
-        state.advance(_double_stride(state.rows, stride))
-        stride *= 2
-
-    # Every pair is known now, but a route between two of them may still be longer than the stride.
-    on_circle = distinct_keys(state.rows.where("source = target"), "source")
-    endless = distinct_keys(keep_matching(state.rows, on_circle, "target"), "source")
-    marked = lookup(state.rows, endless.withColumn("endless", F.lit(True)), "source")
-    finite = {name: F.expr(f"if(endless, null, {name})") for name in ("weight", "tip")}
-    state.advance(marked.withColumns(finite).drop("endless"))
-    while state.figures["tips"]:
-        state.advance(_double_stride(state.rows, stride))
-        stride *= 2
-    return state.rows.selectExpr("source", "target", "depth", "weight is null as circular", "weight")
+    state = LoopState(edges.selectExpr("source", "target", "1 as depth", "weight", "weight as tip"), pairs=F.count("*"))
+    single_steps, covered = materialize(state.rows), 1
+    while True:
+        marked = _with_circles(state.rows)
+        # Where routes are endless only the shortest count, and those end at the pairs that were found last.
+        tips = marked.where(f"tip is not null and (not circular or depth = {covered})")
+        onward = state.rows.groupBy(F.col("source").alias("key")).count()
+        join_rows = lookup(tips, onward, "target").agg(F.sum("count")).first()[0]
+        if not join_rows:
+            return marked.selectExpr("source", "target", "depth", "circular", "if(circular, null, weight) as weight")
+        doubles = join_rows <= MAX_JOIN_GROWTH * state.figures["pairs"]
+        state.advance(_with_routes(state.rows, _extend(tips, state.rows if doubles else single_steps, covered)))
+        covered += covered if doubles else 1
 
 
 def _checksum(*columns: Column | str) -> Column:
@@ -129,13 +130,24 @@ def _follow_routes(routes: DataFrame) -> DataFrame:
     return lookup(routes, ends, "target").selectExpr("source", f"inline(array({onward}, {arrived}))")
 
 
-def _double_stride(pairs: DataFrame, stride: int) -> DataFrame:
-    tips = pairs.where("tip is not null").selectExpr("source", "target as midpoint", "tip as lead_in")
-    extended = join_on(tips, pairs.withColumnRenamed("source", "key"), "midpoint", "key").selectExpr(
-        "source", "target", f"depth + {stride} as depth", "lead_in * weight as weight", "lead_in * tip as tip"
+def _with_circles(pairs: DataFrame) -> DataFrame:
+    """Add whether the source is known to be ``circular``: to reach a node that reaches itself."""
+    on_circle = pairs.where("source = target").selectExpr("source as key")
+    endless = distinct_keys(keep_matching(pairs, on_circle, "target"), "source")
+    return lookup(pairs, endless.withColumn("circular", F.lit(True)), "source").fillna({"circular": False})
+
+
+def _extend(tips: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+    """The routes that go on from the tips, which have this length, by any of the steps."""
+    ends = tips.selectExpr("source", "target as midpoint", "tip as lead_in")
+    return join_on(ends, steps.withColumnRenamed("source", "key"), "midpoint", "key").selectExpr(
+        "source", "target", f"depth + {length} as depth", "lead_in * weight as weight", "lead_in * tip as tip"
     )
+
+
+def _with_routes(pairs: DataFrame, longer: DataFrame) -> DataFrame:
     return (
-        extended.unionByName(pairs.drop("tip"), allowMissingColumns=True)
+        longer.unionByName(pairs.drop("tip"), allowMissingColumns=True)
         .groupBy("source", "target")
         .agg(F.min("depth").alias("depth"), F.sum("weight").alias("weight"), F.sum("tip").alias("tip"))
     )

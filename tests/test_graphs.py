@@ -6,9 +6,10 @@ from functools import cache
 
 import pytest
 
+from kitstock.operators import graphs
 from kitstock.operators.graphs import connected_components, nearest_goals, reachable_pairs
 from kitstock.operators.lineage import LoopState
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 EDGES = "source string, target string"
 
@@ -78,6 +79,17 @@ def test_reachable_pairs(spark, passes):
     assert len(passes) < 20
 
 
+def test_a_tangled_circle_takes_joins_in_proportion_to_its_pairs(spark, monkeypatch):
+    draw, size = random.Random(4), 500
+    ahead = {no: {(no + 1) % size, draw.randrange(size), draw.randrange(size)} for no in range(size)}
+    edges = [(f"n{source}", f"n{target}") for source, targets in ahead.items() for target in targets]
+    joined, extend = [], graphs._extend
+    monkeypatch.setattr(graphs, "_extend", lambda *sides: joined.append(extend(*sides).count()) or extend(*sides))
+    found = reachable_pairs(frame(spark, [(*edge, 2.0) for edge in edges], f"{EDGES}, weight double"))
+    assert set(rows_of(found)) == set(all_routes(dict.fromkeys(edges, 2.0)))
+    assert sum(joined) < 8 * size**2
+
+
 def all_routes(weights):
     reached = distances(weights)
 
