@@ -26,13 +26,21 @@ def allocate(claims: DataFrame) -> DataFrame:
     In each pass the claimants queue at every resource in one fixed, shuffled order, and each takes what all
     its queues have left after those ahead of it. What somebody held up but could not use is offered again
     in the next pass. The first in the order is always served, and in practice most are.
+
+    The job fails on amounts that cannot be counted: a need outside 1e-12 to 1e18, or a resource of which more than
+    1e18 is both supplied and claimed.
     """
+    is_vast = F.col("supply") > _LARGEST_AMOUNT
+    countable = F.col("need").between(1 / _PARTS_PER_UNIT, _LARGEST_AMOUNT)
+    countable &= ~is_vast | (F.col("wanted") * F.col("need") <= _LARGEST_AMOUNT)
     exact = claims.select(
         "claimant",
         "resource",
         F.xxhash64("claimant").alias("ticket"),
-        F.greatest(_in_parts("need"), F.lit(1)).alias("need"),
-        _in_parts("supply").alias("supply"),
+        _checked(countable, _in_parts(F.col("need"))).alias("need"),
+        # A vast supply is as good as any other that covers all claims, and ``_serve`` checks that this one does.
+        _in_parts(F.least("supply", F.lit(_LARGEST_AMOUNT))).alias("supply"),
+        is_vast.alias("is_vast"),
         "wanted",
     )
     queues = OrderedGroups.of(materialize(exact), ["resource"], ["ticket", "claimant"])
@@ -45,9 +53,14 @@ def allocate(claims: DataFrame) -> DataFrame:
     return totals.where("allocated > 0")
 
 
-def _in_parts(amount: str) -> Column:
+def _checked(is_countable: Column, value: Column) -> Column:
+    complaint = F.concat(F.lit("The amounts of "), "resource", F.lit(" are too small or too large to be counted"))
+    return F.when(is_countable, value).otherwise(F.raise_error(complaint))
+
+
+def _in_parts(amount: Column) -> Column:
     """Whole units and the fraction are scaled apart, since Spark would shorten so long a product."""
-    decimal = F.least(amount, F.lit(_LARGEST_AMOUNT)).cast("decimal(34, 15)")
+    decimal = amount.cast("decimal(34, 15)")
     fraction = (decimal % 1).cast("decimal(16, 15)")
     scale = F.lit(int(_PARTS_PER_UNIT))
     return (F.floor(decimal) * scale + F.floor(fraction * scale)).cast("decimal(38, 0)")
@@ -67,7 +80,8 @@ def _still_possible(claims: DataFrame) -> DataFrame:
 def _serve(queues: OrderedGroups) -> DataFrame:
     """The units ``granted`` to each claimant: what fits even if all those ahead of it get all they want."""
     queued = queues.with_running_sum(claimed=F.expr("wanted * need")).rows
-    granted = F.min(_units_within("supply - claimed + wanted * need"))
+    fitting = _units_within("supply - claimed + wanted * need")
+    granted = F.min(_checked(F.expr("not is_vast or claimed <= supply"), fitting))
     return queued.groupBy("claimant").agg(granted.alias("granted"))
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from kitstock.jobs.kits import kit_stock_allocation
 from kitstock.jobs.kits_sql import KIT_CLAIMS_SQL
@@ -56,3 +57,9 @@ def test_a_base_is_spread_evenly_over_its_kits(spark, tmp_path):
     listings = [("S", "6112 Assembled", "", *kits)]
     source = write_source(tmp_path, products=[("X46-1",)], inventory=[("X46-1", "L", 7.5, 1)], listings=listings)
     assert_rows(kit_stock_allocation(spark, source), list(zip(kits, [7, 7, 0, 7], [3, 2, 0, 2])))
+
+
+@pytest.mark.parametrize(("need", "supply"), [(1e-13, 1.0), (2e18, 1.0), (6e17, 1e30)])
+def test_amounts_that_cannot_be_counted_stop_the_job(spark, need, supply):
+    with pytest.raises(SparkRuntimeException, match="too small or too large"):
+        allocate(frame(spark, [(claimant, "bolt", need, supply, 1) for claimant in "ab"], CLAIMS)).collect()
