@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitstock.functions.numbers import round_down
 from kitstock.functions.parts import is_branded, is_variant
-from kitstock.functions.text import fold, holds_any
+from kitstock.functions.text import collated, fold, holds_any
 from kitstock.rules import Rules
 from kitstock.schemas import BACKUP_OF, MOUNTS
 
@@ -35,7 +35,8 @@ def slot_capacity(mount: str, rules: Rules, backups: bool = True) -> Column:
     backup = BACKUP_OF.get(mount)
     if not (backups and backup):
         return capacity
-    return capacity + F.when(fold(backup) == fold(mount), 0.0).otherwise(part_capacity(backup, 0.0))
+    key_of = collated if rules.exact_collation else fold
+    return capacity + F.when(key_of(backup) == key_of(mount), 0.0).otherwise(part_capacity(backup, 0.0))
 
 
 def kit_capacity(rules: Rules, backups: bool = True) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import chain
 
@@ -16,10 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+KeyOf = Callable[[ColumnOrName], Column]
 
-# Unicode blocks of the Latin, Greek and Cyrillic letters, and of the accents that can follow a letter.
-_LETTER_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x1F00))
-_COMBINING_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
+# Unicode blocks of the Latin, Greek and Cyrillic letters and the kana, and of the accents that can follow them.
+_LETTER_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x2000), range(0x3040, 0x3100))
+_COMBINING_ACCENTS = "".join(map(chr, chain(range(0x0300, 0x0370), range(0x3099, 0x309B))))
 
 
 def _plain_letter(letter: str) -> str:
@@ -31,7 +32,7 @@ def _plain_letter(letter: str) -> str:
         return letter
 
 
-_LOWER_CASE = filter(str.islower, map(chr, chain(*_LETTER_BLOCKS)))
+_LOWER_CASE = (letter for letter in map(chr, chain(*_LETTER_BLOCKS)) if letter.isalpha() and letter == letter.lower())
 _ACCENTED = "".join(letter for letter in _LOWER_CASE if _plain_letter(letter) != letter)
 _PLAIN = "".join(map(_plain_letter, _ACCENTED))
 _FOLDING = str.maketrans(_ACCENTED, _PLAIN, _COMBINING_ACCENTS)
@@ -55,7 +56,10 @@ def fold_literal(text: str) -> str:
 
 
 def collated(text: ColumnOrName) -> Column:
-    """The text in the default Unicode collation, ignoring case and accents: the order people expect."""
+    """The text in the default Unicode collation, ignoring case and accents: the order people expect.
+
+    As a matching key it is slower than :func:`fold` and wider: ``ß`` equals ``ss``, and ``æ`` equals ``ae``.
+    """
     return F.collate(text, "UNICODE_CI_AI")
 
 

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitstock.folders import Folder
 from kitstock.functions.numbers import or_zero
 from kitstock.jobs.files import read_recipe_sheets, read_stock_export
+from kitstock.operators.lineage import materialize
 from kitstock.plans.availability import Availability, feed_with_escrow
+from kitstock.plans.shelves import stock_state
 from kitstock.plans.staged_refresh import StagedRefresh
+from kitstock.plans.stages import active_inventory
 from kitstock.rules import DEFAULT_RULES, STRICT_RULES, Rules
 from kitstock.sources.csv_files import LOSSLESS_CSV
 from kitstock.sources.inputs import Inputs, Source
+from kitstock.sources.published import PreparedTable, prepared
 from kitstock.sources.store import Store
 
 
@@ -24,7 +32,7 @@ def channel_feed(
 
     Replaces the tables ``sku_inventory`` and ``channel_feed`` in ``output`` and returns the stored feed.
     """
-    return _publish(Availability.of(Inputs(spark, source), rules), Store(spark, output))
+    return _publish(Availability.for_feed(Inputs(spark, source), rules), Store(spark, output))
 
 
 def channel_feed_strict_rules(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -46,6 +54,13 @@ def channel_feed_declared_widths(
     return channel_feed(spark, source, output, replace(rules, declared_widths=True))
 
 
+def channel_feed_exact_collation(
+    spark: SparkSession, source: Source, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the feed with the old database's full text equality, under which Straße meets STRASSE."""
+    return channel_feed(spark, source, output, replace(rules, exact_collation=True))
+
+
 def channel_feed_from_files(
     spark: SparkSession,
     source: Source,
@@ -76,10 +91,43 @@ def feed_export(
 ) -> DataFrame:
     """Write the feed as CSV files for the channel's sender, and return what the files read back as.
 
-    The files replace the table ``feed_export``; ``Store.paths`` gives the folder that holds them.
+    The folder ``<output>/feed_export`` always holds exactly the latest export.
+    """
+    feed = Availability.for_feed(Inputs(spark, source), rules).feed
+    with prepared(feed, Store(spark, output).folder, "feed_export", LOSSLESS_CSV) as export:
+        return export.publish()
+
+
+def publish_feed(
+    spark: SparkSession, source: Source, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish ``sku_inventory`` and ``channel_feed`` as plain Parquet folders that keep their paths from run to run.
+
+    Both are written in full before either is replaced. Give this job an ``output`` of its own.
     """
-    feed = Availability.of(Inputs(spark, source), rules).feed
-    return Store(spark, output).replace("feed_export", feed, LOSSLESS_CSV)
+    with _prepared_results(Availability.for_feed(Inputs(spark, source), rules), Store(spark, output).folder) as tables:
+        return [table.publish() for table in tables][-1]
+
+
+def feed_publish(
+    spark: SparkSession, source: Source, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Rehearse three runs of ``publish_feed``, and return the feed that the sender finds after each ``run_no``.
+
+    The first publishes the snapshot. The second has the updated stock, and ends when its rows are worked out but
+    not yet published. The third repeats it to the end.
+    """
+    inputs, root = Inputs(spark, source), Store(spark, output).folder
+    snapshot = Availability.for_feed(inputs, rules)
+    updated = replace(snapshot, active=active_inventory(stock_state(inputs["inventory"], inputs["stock_updates"])))
+    found = []
+    for run_no, (availability, finishes) in enumerate([(snapshot, True), (updated, False), (updated, True)], start=1):
+        with _prepared_results(availability, root) as tables:
+            for table in tables if finishes else ():
+                table.publish()
+        published = spark.read.parquet((root / "channel_feed").path)
+        found.append(materialize(published.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.union, found)
 
 
 def staged_refresh(
@@ -112,6 +160,15 @@ def staged_refresh_restart(
     return staged_refresh(spark, source, store.folder.path, run_id=stopped.run_id)
 
 
+@contextmanager
+def _prepared_results(availability: Availability, root: Folder) -> Iterator[tuple[PreparedTable, PreparedTable]]:
+    with (
+        prepared(availability.sku_inventory, root, "sku_inventory") as skus,
+        prepared(availability.feed_from(skus.rows), root, "channel_feed") as feed,
+    ):
+        yield skus, feed
+
+
 def _publish(availability: Availability, store: Store) -> DataFrame:
     skus = store.replace("sku_inventory", availability.sku_inventory)
     return store.replace("channel_feed", availability.feed_from(skus))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kitstock.jobs.common_sql import key, same
+from kitstock.jobs.common_sql import key, same, upserted
 from kitstock.jobs.files_sql import CSV_RECIPE_LOAD_SQL, CSV_STOCK_LOAD_SQL
 from kitstock.jobs.stages_sql import STAGES, active_rows, stage_tables
 from kitstock.plans.stages import STAGES as STAGE_ORDER
@@ -18,6 +18,11 @@ CHANNEL_FEED_STRICT_RULES_SQL = feed(rules=STRICT_RULES)
 CHANNEL_FEED_DECLARED_WIDTHS_SQL = feed(rules=Rules(declared_widths=True))
 FEED_EXPORT_SQL = CHANNEL_FEED_SQL
 
+FEED_PUBLISH_SQL = f"""
+SELECT unnest([1, 2]) AS run_no, * FROM ({CHANNEL_FEED_SQL})
+UNION ALL SELECT 3, * FROM ({feed(active=active_rows(upserted()))})
+"""
+
 CHANNEL_FEED_SUMMED_LOCATIONS_SQL = feed(
     active=f"""
     SELECT min(item) AS item, '' AS location, sum(quantity) AS quantity

@@ -1,8 +1,7 @@
 """The stock over time in DuckDB SQL, with plain windows and every day worked out afresh."""
 
-from kitstock.jobs.common_sql import RECIPE_PARTS, key, leading_number, same, slot, utc_day
+from kitstock.jobs.common_sql import RECIPE_PARTS, SHELF, key, leading_number, same, slot, upserted, utc_day
 from kitstock.jobs.feed_sql import feed
-from kitstock.jobs.merges_sql import SHELF, upserted
 from kitstock.jobs.stages_sql import STAGES, active_rows
 from kitstock.jobs.valuation_sql import UNIT_COSTS
 from kitstock.schemas import ROLES
@@ -154,3 +153,53 @@ SELECT part, count(*) FILTER (WHERE buildable >= 1) AS days_available, min(build
     max(buildable) AS high_buildable, avg(buildable) AS mean_buildable
 FROM kit_variants LEFT JOIN daily_kits USING (part) GROUP BY part
 """
+
+PHANTOM_STOCK_PERIODS_SQL = f"""
+WITH {movements()},
+updates AS (
+    SELECT *, greatest(changed_at, logged_at) AS known_at,
+        row_number() OVER (PARTITION BY k, site ORDER BY changed_at, update_id) AS place
+    FROM movements
+),
+opening AS (SELECT DISTINCT {SHELF}, true AS was_stocked FROM inventory WHERE is_active > 0 AND quantity_available > 0),
+moments AS (
+    SELECT DISTINCT k, site, moment, max(place) OVER so_far AS true_place,
+        max(place) FILTER (WHERE moment = known_at) OVER so_far AS known_place
+    FROM (SELECT *, unnest([changed_at, known_at]) AS moment FROM updates)
+    WINDOW so_far AS (PARTITION BY k, site ORDER BY moment)
+),
+turns AS (
+    SELECT m.*, t.update_id, t.name, coalesce(r.stock_level > 0, was_stocked, false) AND t.stock_level <= 0 AS phantom
+    FROM moments m LEFT JOIN opening USING (k, site)
+    JOIN updates t ON (t.k, t.site, t.place) = (m.k, m.site, true_place)
+    LEFT JOIN updates r ON r.k = m.k AND r.site = m.site AND r.place = known_place
+    QUALIFY phantom <> lag(phantom, 1, false) OVER (PARTITION BY m.k, m.site ORDER BY moment)
+)
+SELECT update_id, coalesce(name, '') AS name, site AS location_id, moment AS started_at,
+    lead(moment) OVER (PARTITION BY k, site ORDER BY moment) AS ended_at,
+    (epoch_us(ended_at) - epoch_us(moment)) // 1000000 AS seconds
+FROM turns QUALIFY phantom
+"""
+
+STOCK_AGING_SQL = f"""
+WITH {movements()},
+levels AS (
+    SELECT k, site, coalesce(name, '') AS name, update_id, changed_at, greatest(stock_level, 0) AS units FROM movements
+    UNION ALL
+    SELECT {SHELF}, min(coalesce(name, '')), NULL, NULL, greatest(coalesce(sum(quantity_available), 0), 0)
+    FROM inventory WHERE is_active > 0 GROUP BY 1, 2
+),
+steps AS (
+    SELECT *, units - lag(units, 1, 0) OVER (PARTITION BY k, site ORDER BY changed_at NULLS FIRST, update_id) AS step
+    FROM levels
+),
+lots AS (
+    SELECT min(name) OVER shelf AS name, site AS location_id, update_id,
+        coalesce(changed_at, TIMESTAMPTZ '2025-03-03 00:00:00+00') AS received_at,
+        least(step, sum(greatest(step, 0)) OVER (shelf ORDER BY changed_at NULLS FIRST, update_id)
+            + sum(least(step, 0)) OVER shelf) AS units
+    FROM steps WINDOW shelf AS (PARTITION BY k, site)
+)
+SELECT *, coalesce((SELECT max(change_day) FROM movements) - {utc_day("received_at")}, 0)::INTEGER AS age_days
+FROM lots WHERE units > 0.000001
+"""

@@ -1,25 +1,9 @@
 """What the stored tables must hold after a merge, in DuckDB SQL."""
 
-from kitstock.jobs.common_sql import key
+from kitstock.jobs.common_sql import key, upserted
 from kitstock.jobs.feed_sql import feed
 from kitstock.jobs.stages_sql import active_rows
 
-SHELF = f"""{key("coalesce(name, '')")} AS k, coalesce(location_id, '') AS site"""
-
-
-def upserted(condition: str = "true") -> str:
-    """The snapshot after the updates that meet a condition."""
-    return f"""(
-    WITH latest AS (
-        SELECT *, {SHELF} FROM stock_updates WHERE {condition}
-        QUALIFY row_number() OVER (PARTITION BY k, site ORDER BY changed_at DESC, update_id DESC) = 1
-    )
-    SELECT name, location_id, quantity_available, is_active, update_id FROM latest
-    UNION ALL
-    SELECT name, location_id, quantity_available, is_active, NULL
-    FROM (SELECT *, {SHELF} FROM inventory) ANTI JOIN latest USING (k, site))"""
-
-
 INVENTORY_UPSERT_SQL = f"SELECT * FROM {upserted()}"
 
 PRODUCT_CATALOG_MERGE_SQL = f"""

@@ -1,10 +1,9 @@
 """The final results of the streams in DuckDB SQL, over the whole log at once."""
 
-from kitstock.jobs.common_sql import utc_day
+from kitstock.jobs.common_sql import upserted, utc_day
 from kitstock.jobs.feed_sql import feed
 from kitstock.jobs.files_sql import parsed_lines
 from kitstock.jobs.history_sql import movements
-from kitstock.jobs.merges_sql import upserted
 from kitstock.jobs.stages_sql import active_rows
 from kitstock.schemas import STOCK_EXPORT
 

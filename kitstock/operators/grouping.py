@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitstock.functions.text import ColumnOrName, fold
+from kitstock.functions.text import ColumnOrName, KeyOf, fold
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -21,9 +21,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return _one_per_key(rows, keys, order, F.max)
 
 
-def distinct_spellings(rows: DataFrame, column: str) -> DataFrame:
-    """One row per folded value of a column: its ``key``, and the column in its smallest spelling."""
-    return rows.groupBy(fold(column).alias("key")).agg(F.min(column).alias(column))
+def distinct_spellings(rows: DataFrame, column: str, key_of: KeyOf = fold) -> DataFrame:
+    """One row per matching ``key`` of a column, with the column in its smallest spelling."""
+    return rows.groupBy(key_of(column).alias("key")).agg(F.min(column).alias(column))
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,5 +71,7 @@ def _one_per_key(
     named = {term for term in order if isinstance(term, str)}
     others = [name for name in rows.columns if name not in keys and name not in named]
     # Spark sorts for this aggregate, fastest by the first eight bytes of the key, and SKUs all start alike.
-    picked = rows.groupBy(F.hash(*keys), *keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    # Texts that a collation calls equal need not have the same hash.
+    hashable = [name for name, kind in rows.select(*keys).dtypes if "collate" not in kind]
+    picked = rows.groupBy(F.hash(F.lit(0), *hashable), *keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kitstock.functions.numbers import or_zero
 from kitstock.functions.quantities import apply_hold, kit_capacity
-from kitstock.functions.text import fold, or_empty
+from kitstock.functions.text import KeyOf, collated, fold, or_empty
 from kitstock.operators.joins import distinct_keys, drop_matching, keep_matching, lookup, lookup_roles
 from kitstock.plans import stages
 from kitstock.rules import DEFAULT_RULES, Rules
@@ -45,19 +45,30 @@ class Availability:
 
     @classmethod
     def of(cls, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Availability:
+        """For a report, which may join any of the keys here with folded ones of its own."""
+        rules.require_folded_keys()
+        return cls.for_feed(inputs, rules)
+
+    @classmethod
+    def for_feed(cls, inputs: Inputs, rules: Rules) -> Availability:
+        """For a job that needs only :attr:`sku_inventory` and :attr:`feed`, which follow every rule."""
         active = stages.active_inventory(inputs["inventory"])
         return cls(active, inputs["products"], inputs["listings"], inputs["recipes"], rules)
 
+    @property
+    def _key_of(self) -> KeyOf:
+        return collated if self.rules.exact_collation else fold
+
     @cached_property
     def stock(self) -> DataFrame:
         """The current products with their stock, as :func:`product_stock` gives it."""
-        products = stages.current_products(self.products, self.rules)
-        stock = product_stock(products, self._narrowed(self.active, "active_inventory"), self.rules)
+        products = stages.current_products(self.products, self.rules, self._key_of)
+        stock = product_stock(products, self._narrowed(self.active, "active_inventory"), self.rules, self._key_of)
         if not self.rules.declared_widths:
             return stock
         # A cut gives a name a new key, and not the same one in every spelling: an accent may be a code point.
         spellings = lookup(products.select("key", "name").distinct(), stock.drop("name"))
-        return self._narrowed(spellings, "stock_levels").withColumn("key", fold("name"))
+        return self._narrowed(spellings, "stock_levels").withColumn("key", self._key_of("name"))
 
     @cached_property
     def part_stock(self) -> DataFrame:
@@ -76,8 +87,8 @@ class Availability:
         """One row per kit: ``part``, ``base_part`` and ``base_key``."""
         if self.known_variants is not None:
             return self.known_variants
-        variants = self._narrowed(stages.kit_variants(self.assembled, self.rules), "kit_variants")
-        return variants.withColumn("base_key", fold(or_empty("base_part")))
+        variants = self._narrowed(stages.kit_variants(self.assembled, self.rules, self._key_of), "kit_variants")
+        return variants.withColumn("base_key", self._key_of(or_empty("base_part")))
 
     @cached_property
     def recipe_options(self) -> DataFrame:
@@ -86,14 +97,14 @@ class Availability:
         The blank one is how a kit is built if its base has no other; see :func:`over_recipes`.
         """
         written = self.recipes.where("base_part is not null").select(
-            fold(or_empty("base_part")).alias("base_key"), F.lit(True).alias("has_recipe"), *RECIPE_PARTS
+            self._key_of(or_empty("base_part")).alias("base_key"), F.lit(True).alias("has_recipe"), *RECIPE_PARTS
         )
         blank = self.variants.select("base_key", F.lit(False).alias("has_recipe"))
         return written.unionByName(blank, allowMissingColumns=True)
 
     def options_with(self, stock: DataFrame, value: str) -> DataFrame:
         """The distinct :attr:`recipe_options`, with ``value`` of ``stock`` in each of ``RECIPE_STOCK``."""
-        return lookup_roles(self.recipe_options, stock, value, stages.role_keys(F.col("base_key")))
+        return lookup_roles(self.recipe_options, stock, value, stages.role_keys(F.col("base_key"), self._key_of))
 
     @cached_property
     def stocked_options(self) -> DataFrame:
@@ -106,12 +117,12 @@ class Availability:
         """:attr:`variants` with their ``key``, their ``capacity`` and, after the hold, ``buildable``."""
         capacity = over_recipes(F.max, kit_capacity(self.rules)).alias("capacity")
         kits = self.kits_with(self.stocked_options.groupBy("base_key").agg(capacity))
-        return kits.withColumn("buildable", apply_hold(F.col("key"), F.col("capacity"), self.rules))
+        return kits.withColumn("buildable", apply_hold(fold("part"), F.col("capacity"), self.rules))
 
     def kits_with(self, by_base: DataFrame) -> DataFrame:
         """:attr:`variants` with their ``key`` and the columns of a table with one row per ``base_key``."""
         kits = lookup(self.variants, by_base.withColumnRenamed("base_key", "key"), "base_key")
-        return self._narrowed(kits, "kit_components").withColumn("key", fold("part"))
+        return self._narrowed(kits, "kit_components").withColumn("key", self._key_of("part"))
 
     @cached_property
     def sellable(self) -> DataFrame:
@@ -121,7 +132,8 @@ class Availability:
 
     @cached_property
     def sku_inventory(self) -> DataFrame:
-        return self._narrowed(stages.sku_inventory(self.listings, self.sellable, self.rules), "sku_inventory")
+        skus = stages.sku_inventory(self.listings, self.sellable, self.rules, self._key_of)
+        return self._narrowed(skus, "sku_inventory")
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -134,14 +146,14 @@ class Availability:
         return stages.narrowed(rows, stage, self.rules)
 
 
-def product_stock(products: DataFrame, active: DataFrame, rules: Rules) -> DataFrame:
+def product_stock(products: DataFrame, active: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """One row per ``key`` of ``products``, with its smallest spelling ``name`` and its ``stock_rows``.
 
     ``quantity`` and ``low_quantity`` are the highest and lowest of those rows (both their sum, under
     ``Rules.sum_locations``), and 0 without any. Products and stock meet in one aggregation rather than a
     join, which takes a single shuffle and shrinks a hot item before it.
     """
-    stock = active.where("item is not null").select(fold(or_empty("item")).alias("key"), "quantity")
+    stock = active.where("item is not null").select(key_of(or_empty("item")).alias("key"), "quantity")
     highest, lowest = (F.sum, F.sum) if rules.sum_locations else (F.max, F.min)
     return (
         products.select("key", "name")
@@ -164,6 +176,7 @@ def over_recipes(aggregate: Callable[[Column], Column], value: Column) -> Column
 
 def feed_with_escrow(inputs: Inputs, rules: Rules, site_kind: str = "escrow") -> DataFrame:
     """The feed from the stock outside escrow sites, with each part's stock in them as ``escrow_quantity``."""
+    rules.require_folded_keys()
     inventory = inputs["inventory"]
     sites = distinct_keys(inputs["stock_locations"].where(F.col("site_kind") == site_kind), "location_id")
     free = stages.active_inventory(drop_matching(inventory, sites, "location_id"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kitstock.functions import parts
 from kitstock.functions.numbers import or_zero
 from kitstock.functions.quantities import apply_hold, kit_capacity, sellable_quantity
-from kitstock.functions.text import fold, or_empty
+from kitstock.functions.text import KeyOf, fold, or_empty
 from kitstock.operators.conform import conform, conform_with_flags, union_conformed
 from kitstock.operators.grouping import distinct_spellings, first_per_key, stack_columns
 from kitstock.operators.joins import join_every_match, join_roles, lookup
@@ -84,14 +84,14 @@ def active_inventory(inventory: DataFrame) -> DataFrame:
     return with_defaults(active_rows(inventory))
 
 
-def named_products(products: DataFrame) -> DataFrame:
+def named_products(products: DataFrame, key_of: KeyOf = fold) -> DataFrame:
     """The products that have a name, with its matching ``key``."""
-    return products.where("name is not null").withColumn("key", fold(or_empty("name")))
+    return products.where("name is not null").withColumn("key", key_of(or_empty("name")))
 
 
-def current_products(products: DataFrame, rules: Rules) -> DataFrame:
+def current_products(products: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """:func:`named_products` without the legacy kits, whose place the assembled ones have taken."""
-    return named_products(products).where(~parts.is_legacy(F.col("key"), rules))
+    return named_products(products, key_of).where(~parts.is_legacy(fold(or_empty("name")), rules))
 
 
 def item_totals(active: DataFrame) -> DataFrame:
@@ -123,15 +123,15 @@ def kit_mentions(assembled: DataFrame, rules: Rules) -> DataFrame:
     return stack_columns(assembled, SLOTS, "part", keep=["sku"]).where(parts.is_kit(fold("part"), rules))
 
 
-def kit_variants(assembled: DataFrame, rules: Rules) -> DataFrame:
+def kit_variants(assembled: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """Every kit that an assembled listing names, once, with the base that it is built from."""
-    kits = distinct_spellings(kit_mentions(assembled, rules), "part")
+    kits = distinct_spellings(kit_mentions(assembled, rules), "part", key_of)
     return kits.select("part", parts.base_part("part", rules).alias("base_part"))
 
 
-def role_keys(base_key: Column) -> dict[str, Column]:
+def role_keys(base_key: Column, key_of: KeyOf = fold) -> dict[str, Column]:
     """For each stock column of a kit's components, the key of the part that it is looked up by."""
-    return {"base_quantity": base_key, **{f"{role}_stock": fold(role) for role in ROLES}}
+    return {"base_quantity": base_key, **{f"{role}_stock": key_of(role) for role in ROLES}}
 
 
 def kits_with_recipes(variants: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -174,22 +174,22 @@ def sellable_inventory(stacked: DataFrame, rules: Rules) -> DataFrame:
     return keyed.withColumns({"name": F.trim("name"), "quantity": quantity}).drop("_key")
 
 
-def single_unit_listings(listings: DataFrame, rules: Rules) -> DataFrame:
+def single_unit_listings(listings: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """The listings of one unit of one part, with the ``key`` of that part and a ``sku_key``."""
     return listings.where(parts.is_single_unit("listing_code", rules)).withColumns(
-        {"key": fold(parts.listed_part("listing_code", rules)), "sku_key": fold("sku")}
+        {"key": key_of(parts.listed_part("listing_code", rules)), "sku_key": key_of("sku")}
     )
 
 
-def best_offers(sellable: DataFrame) -> DataFrame:
+def best_offers(sellable: DataFrame, key_of: KeyOf = fold) -> DataFrame:
     """One row per ``key`` of sellable stock: its highest ``quantity`` and the ``name`` that has it."""
-    keyed = sellable.select(fold(or_empty("name")).alias("key"), "name", "quantity")
+    keyed = sellable.select(key_of(or_empty("name")).alias("key"), "name", "quantity")
     return first_per_key(keyed, ["key"], [F.negate("quantity"), "name"])
 
 
-def listing_offers(listings: DataFrame, sellable: DataFrame, rules: Rules) -> DataFrame:
+def listing_offers(listings: DataFrame, sellable: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """Every single-unit listing with the best offer of its part, or with ``''`` and 0."""
-    return lookup(single_unit_listings(listings, rules), best_offers(sellable)).select(
+    return lookup(single_unit_listings(listings, rules, key_of), best_offers(sellable, key_of)).select(
         "sku_key", "sku", "listing_code", or_empty("name").alias("name"), or_zero("quantity").alias("quantity")
     )
 
@@ -199,9 +199,10 @@ def offer_order() -> list[Column | str]:
     return [F.negate("quantity"), "name", "listing_code", "sku"]
 
 
-def sku_inventory(listings: DataFrame, sellable: DataFrame, rules: Rules) -> DataFrame:
+def sku_inventory(listings: DataFrame, sellable: DataFrame, rules: Rules, key_of: KeyOf = fold) -> DataFrame:
     """One row per SKU with a single-unit listing: the listing with the best offer."""
-    return first_per_key(listing_offers(listings, sellable, rules), ["sku_key"], offer_order()).drop("sku_key")
+    offers = listing_offers(listings, sellable, rules, key_of)
+    return first_per_key(offers, ["sku_key"], offer_order()).drop("sku_key")
 
 
 def channel_feed(skus: DataFrame, rules: Rules) -> DataFrame:
@@ -231,17 +232,17 @@ STAGES: dict[str, Callable[[Tables, Rules], DataFrame]] = {
 
 def build_stage(stage: str, table: Tables, rules: Rules) -> DataFrame:
     """One stage, given a way to get the inputs and the earlier stages by name."""
+    rules.require_folded_keys()
     return narrowed(STAGES[stage](table, rules), stage, rules)
 
 
-def build_through(stage: str, inputs: Inputs, rules: Rules) -> DataFrame:
-    """One stage and all that it depends on."""
-    built: dict[str, DataFrame] = {}
+def build_through(stage: str, inputs: Inputs, rules: Rules, **built: DataFrame) -> DataFrame:
+    """One stage and all that it depends on, except the inputs and stages that are given by name."""
 
     def table(name: str) -> DataFrame:
-        if name not in STAGES:
-            return inputs[name]
         if name not in built:
+            if name not in STAGES:
+                return inputs[name]
             rows = build_stage(name, table, rules)
             # Later stages read the stock levels several times.
             built[name] = materialize(rows) if name == "stock_levels" else rows

@@ -32,6 +32,8 @@ class Rules:
         escrow_quantity: The feed's second quantity, where it is not computed from escrow sites.
         sum_locations: Add an item's stock over its rows instead of taking the highest.
         declared_widths: Narrow every stage to the column types of the old database.
+        exact_collation: Match names and SKUs by the full Unicode collation, as the old database did. Only the jobs
+            that work out the whole feed at once support it.
     """
 
     brand_prefix: str = "BIL"
@@ -49,6 +51,7 @@ class Rules:
     escrow_quantity: float = 0.0
     sum_locations: bool = False
     declared_widths: bool = False
+    exact_collation: bool = False
 
     def __post_init__(self) -> None:
         for field in fields(self):
@@ -64,6 +67,11 @@ class Rules:
             raise ValueError(f"Unknown rule settings: {', '.join(unknown)}")
         return cls(**settings)
 
+    def require_folded_keys(self) -> None:
+        """Refuse ``exact_collation`` in a job that would follow it in only some of its joins."""
+        if self.exact_collation:
+            raise ValueError("Only the jobs that work out the whole feed at once support exact_collation")
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 

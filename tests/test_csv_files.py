@@ -1,16 +1,15 @@
 """CSV in and out. The dirty lines and the strange SKUs are made up for the tests."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
-from kitstock.jobs import feed, files
+from kitstock.jobs import feed, feed_sql, files, files_sql, streams, streams_sql
 from kitstock.schemas import FILE_LINES, STOCK_EXPORT
 from kitstock.sources.csv_files import LOSSLESS_CSV, read_csv, write_csv_files
 from kitstock.sources.store import Store
 from tests import worked_example
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_matches_sql, assert_rows, frame, settings, write_source
 
 HEADER = "Item,Location,Sublocation,Serial,Quantity"
 
@@ -67,8 +66,27 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one_and_is_ordinary_csv(spark, shop, odd_source, tmp_path):
-    feed.feed_export(spark, odd_source, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed.feed_export(spark, odd_source, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.csv"))) > 1
     assert_rows(feed.feed_export(spark, shop, str(tmp_path)), worked_example.FEED)
-    (folder,) = Store(spark, str(tmp_path)).paths("feed_export")
-    skus = [row["sku"] for path in Path(folder).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    assert [path.name for path in tmp_path.iterdir()] == ["feed_export"]
+    skus = [row["sku"] for path in tmp_path.rglob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
     assert sorted(skus) == [row[0] for row in worked_example.FEED]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (files.csv_stock_load, files_sql.CSV_STOCK_LOAD_SQL),
+        (files.csv_recipe_load, files_sql.CSV_RECIPE_LOAD_SQL),
+        (feed.channel_feed_from_files, feed_sql.CHANNEL_FEED_FROM_FILES_SQL),
+        (streams.stream_export_files, streams_sql.STREAM_EXPORT_FILES_SQL),
+    ],
+    ids=["stock", "recipes", "feed", "stream"],
+)
+def test_files_may_have_any_name(spark, tmp_path, job, sql):
+    names = ["东京仓库库存盘点结果导出文件第一部分.csv", "n" * 300, "n" * 299 + "m", "../_a/b%20=*.csv", ""]
+    lines = [(name, no, text) for name in names for no, text in ((1, HEADER), (2, f"MNT-A,L1,,,{len(name)}"))]
+    source = write_source(tmp_path, **worked_example.TABLES, stock_export_lines=lines, recipe_sheet_lines=lines)
+    assert_matches_sql(job(spark, source), source, sql)

@@ -1,11 +1,12 @@
 """The feed against results worked out by hand, and the laws that it obeys on any input."""
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kitstock import Rules
-from kitstock.jobs import feed, stages, stock_lists
+from kitstock.jobs import feed, offers, stages, stock_lists
 from kitstock.plans.availability import Availability
 from kitstock.plans.stages import build_through
 from kitstock.schemas import TABLES
@@ -96,6 +97,43 @@ def test_declared_widths_cut_each_spelling_of_a_name_on_its_own(spark):
     assert offers_of(spark, Rules(declared_widths=True), **tables) == {"WHOLE": 3, "CUT": 3}
 
 
+def test_exact_collation_widens_every_match(spark):
+    decomposed = "\u1112\u1161\u11ab"
+    tables = {
+        "products": [("Straße",), ("Œ46-1",), ("Mæ",), ("한",), ("A-1",)],
+        "inventory": [("STRASSE", "L", 3, 1), ("OE46-1", "L", 50, 1), ("MAE", "L", 8, 1), (decomposed, "L", 2, 1)],
+        # The backup is the mount itself, so it adds nothing.
+        "recipes": [("oe46-1", 1, "ｍａｅ", 2, "", 0, "", 0, "MÆ", 2)],
+        "listings": [
+            *[("ß", "", "strasse.1"), ("SS", "", "other.1"), ("H", "", "한.1"), ("H ", "", "A1.1")],
+            ("K", "assem 6112", "oe46-1_a.1", "œ46-1_a", "OE46-1_A"),
+        ],
+    }
+    expected = [("ß", "Straße", 3), ("H", "한", 2), ("H ", "", 0), ("K", "OE46-1_A", 4)]
+    found = feed.channel_feed_exact_collation(spark, as_source(spark, **tables))
+    assert_rows(found.drop("escrow_quantity"), expected)
+    assert set(offers_of(spark, **tables).values()) == {0}
+
+
+def test_exact_collation_changes_nothing_where_both_equalities_agree(spark, shop, odd_source):
+    assert_rows(feed.channel_feed_exact_collation(spark, odd_source), feed.channel_feed(spark, odd_source))
+    for job in (offers.rule_impact, stages.stock_levels):
+        with pytest.raises(ValueError, match="exact_collation"):
+            job(spark, shop, rules=Rules(exact_collation=True))
+
+
+def test_the_fixed_places_hold_the_last_finished_run_and_nothing_else(spark, shop, odd_source, tmp_path):
+    feed.feed_publish(spark, odd_source, str(tmp_path))
+    notes = tmp_path / "channel_feed" / "_somebodys_notes"
+    notes.write_text("not the job's")
+    feed.publish_feed(spark, shop, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["channel_feed", "sku_inventory"]
+    assert notes.exists()
+    assert_rows(pq.read_table(tmp_path / "channel_feed"), worked_example.FEED)
+    skus = pq.read_table(tmp_path / "sku_inventory", columns=["sku", "name", "quantity"])
+    assert_rows(skus, [row[:3] for row in worked_example.FEED])
+
+
 @pytest.mark.parametrize("rules", [Rules(), Rules(sum_locations=True, declared_widths=True)], ids=["plain", "changed"])
 def test_reducing_stock_first_gives_the_feed_of_the_ten_stages(spark, odd_source, rules):
     inputs = Inputs(spark, odd_source)

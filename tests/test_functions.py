@@ -17,6 +17,8 @@ FOLDED = {
     "ØŁỆİ": "olei",
     "ΟΔΌΣ": "οδοσ",
     "前🔧": "前🔧",
+    "\u1f08\u30ac": "αカ",
+    "\u0391\u0313\u30ab\u3099": "αカ",
     "": "",
 }
 
