@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kitstock.functions.times import instant
 from kitstock.plans import merges, shelves
-from kitstock.plans.incremental_feed import IncrementalFeed, feed_changes
+from kitstock.plans.incremental_feed import IncrementalFeed
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.schemas import INVENTORY
 from kitstock.sources.inputs import Inputs, Source
@@ -54,5 +54,4 @@ def feed_incremental_refresh(
     stored.open(lambda: shelves.stock_state(inputs["inventory"], updates.where(~is_new)))
     if recompute:
         stored.recompute()
-    old_feed = stored.feed()
-    return feed_changes(old_feed, stored.apply(updates.where(is_new)))
+    return stored.apply(updates.where(is_new))

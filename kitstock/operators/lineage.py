@@ -22,6 +22,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with aggregates of bounded size that are worked out as the rows are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return written, observation.get
+
+
 def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     """:func:`materialize`, with a column that tells even exact copies apart.
 

@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.folders import scratch_scope
-from kitstock.functions.text import fold
-from kitstock.operators.joins import distinct_keys, join_on, keep_matching, overlay
-from kitstock.operators.lineage import materialize
-from kitstock.plans import stages
+from kitstock.functions.text import ColumnOrName, fold
+from kitstock.operators.joins import join_on, overlay
+from kitstock.operators.lineage import materialize_measured
+from kitstock.plans import shelves, stages
 from kitstock.plans.availability import Availability
-from kitstock.plans.merges import STATE_TABLE, state_changes
 from kitstock.plans.shelves import SHELF
 from kitstock.rules import Rules
-from kitstock.schemas import ROLES
+from kitstock.schemas import RECIPE_PARTS, ROLES
+from kitstock.session import shuffle_partitions
 from kitstock.sources.inputs import Inputs
-from kitstock.sources.store import Store
+from kitstock.sources.store import FileFormat, Store
 
 FEED_TABLE = "current_feed"
-KITS_TABLE = "listed_kits"
+STOCK_TABLE = "feed_stock"
+INDEX_TABLE = "feed_index"
 
-# A batch that moves more than this share of the products reaches so many SKUs that tracing them does not pay.
-REBUILD_SHARE = 0.1
+_BUCKETS_NOTE = "_FEED_BUCKETS"
+_BY_BUCKET = FileFormat(write_options={"partitionBy": "bucket"})
+
+
+@dataclass(frozen=True)
+class _Found:
+    """Written ``rows`` with the ``key`` that each leads on to, and the buckets of these keys."""
+
+    rows: DataFrame
+    buckets: list[int]
+
+    def within(self, table: DataFrame) -> DataFrame:
+        """The folders of a stored table that can hold the keys. No other is read."""
+        return table.where(f"bucket in ({', '.join(map(str, [-1, *self.buckets]))})")
+
+    def matches(self, table: DataFrame, key: ColumnOrName = "key") -> DataFrame:
+        return join_on(self.within(table), self.rows.select("key").distinct(), key, "key", "left_semi", null_safe=True)
 
 
 class IncrementalFeed:
@@ -34,93 +51,122 @@ class IncrementalFeed:
     An update is traced forward to the SKUs that it can affect: through the recipes that use the item, to
     their kits, to the listings of those. These SKUs are traced back to all that they depend on, and the
     ordinary feed is computed over just that. So the stored feed always equals a full rebuild.
+
+    The stock, the feed and an index of the other inputs are stored in buckets by a hash of the key that they are
+    searched by: as many as the session had shuffle partitions when the feed was opened. Each step of the trace
+    reads only the buckets of its keys. Keys are trimmed, since the feed matches some names that way.
     """
 
-    def __init__(self, inputs: Inputs, store: Store, rules: Rules, rebuild_share: float = REBUILD_SHARE) -> None:
+    def __init__(self, inputs: Inputs, store: Store, rules: Rules) -> None:
         if rules.declared_widths:
             raise ValueError("Updates cannot be traced through cut names; rebuild the feed instead")
+        rules.require_folded_keys()
         self._products, self._listings, self._recipes = inputs["products"], inputs["listings"], inputs["recipes"]
         self._store = store
         self._rules = rules
-        self._rebuild_share = rebuild_share
 
     def open(self, first_state: Callable[[], DataFrame]) -> None:
         """Unless a feed is stored, store a state as ``shelves.stock_state`` gives it, and its feed."""
-        if not self._store.exists(FEED_TABLE):
-            self._store.replace(STATE_TABLE, first_state())
+        if not self._store.exists(INDEX_TABLE):
+            self._replace(STOCK_TABLE, first_state(), F.trim("item_key"))
             self.recompute()
 
     def recompute(self) -> None:
         """Work out the whole feed from the stored stock, after products, listings, recipes or rules changed."""
-        state = self._store.read(STATE_TABLE)
-        self._store.replace(KITS_TABLE, self._availability(state).variants)
-        self._replace_feed(state)
+        active = stages.active_inventory(self._store.read(STOCK_TABLE))
+        whole = Availability(active, self._products, self._listings, self._recipes, self._rules)
+        unchanged = {"sku_key": fold("sku"), "old_quantity": F.col("quantity"), "changed_from": F.lit("")}
+        self._replace(FEED_TABLE, whole.feed.withColumns(unchanged), F.trim("sku_key"))
+        self._replace(INDEX_TABLE, self._index(whole.variants), F.col("key"))
 
     def apply(self, updates: DataFrame) -> DataFrame:
-        """Take in a batch of updates, and return the feed rows that were worked out anew.
+        """Take in a batch of updates, and return the SKUs whose quantity it changed, with the old and the new.
 
-        The state is written last. If the job stops before that, the same batch finds the same changes
-        again; after that, it finds none.
+        The stock is written last. If the job stops before that, the same batch finds the same changes again.
+        A feed row notes the stock that it was ``changed_from``, so that the second try reports them in full.
         """
+        feed, stock_version = self._store.read(FEED_TABLE), self._store.paths(STOCK_TABLE)[-1].rpartition("/")[2]
         with scratch_scope():
-            state = self._store.read(STATE_TABLE)
-            changes = materialize(state_changes(state, updates))
-            items = distinct_keys(changes, "item_key")
-            moved = items.count()
-            if not moved:
-                return self.feed().limit(0)
-            new_state = overlay(state, changes, SHELF)
-            if moved > self._most_traced_items:
-                self._replace_feed(new_state)
-            else:
-                refreshed = self._availability_of(materialize(self._affected_listings(items)), new_state).feed
-                self._store.merge(FEED_TABLE, _keyed(refreshed), ["sku_key"])
-            self._store.merge(STATE_TABLE, changes, SHELF)
-        return self._store.last_written(FEED_TABLE).drop("sku_key")
+            stock = self._store.read(STOCK_TABLE)
+            latest = self._write_down(shelves.last_updates(updates), "item_key")
+            moved = self._write_down(shelves.later_than(latest.rows, latest.matches(stock, F.trim("item_key"))), "key")
+            if not moved.buckets:
+                return _changes(feed.limit(0))
+            changes = moved.rows.select(*stock.columns)
+            index = self._store.read(INDEX_TABLE)
+            skus = self._skus_reached(moved, index)
+            refreshed = self._availability_of(skus, index, overlay(stock, changes, SHELF)).feed
+
+            was = F.when(F.col("changed_from") == stock_version, F.col("old_quantity")).otherwise(F.col("quantity"))
+            before = skus.within(feed).select("sku_key", was.alias("old_quantity"), "bucket")
+            noted = refreshed.withColumns({"sku_key": fold("sku"), "changed_from": F.lit(stock_version)})
+            rows = join_on(noted, before, "sku_key", null_safe=True)
+            self._store.merge(FEED_TABLE, rows.hint("rebalance", "bucket"), ["sku_key", "bucket"], _BY_BUCKET)
+            self._store.merge(STOCK_TABLE, changes.hint("rebalance", "bucket"), [*SHELF, "bucket"], _BY_BUCKET)
+        return _changes(self._store.last_written(FEED_TABLE))
 
     def feed(self) -> DataFrame:
-        return self._store.read(FEED_TABLE).drop("sku_key")
+        return self._store.read(FEED_TABLE).select("sku", "part_number", "quantity", "escrow_quantity")
+
+    def _index(self, kits: DataFrame) -> DataFrame:
+        """The inputs other than stock, each ``kind`` of row under the ``key`` that a trace finds it by."""
+        singles = stages.single_unit_listings(self._listings, self._rules).select("sku", "listing_code", "key")
+        uses = self._recipes.select("base_part", F.explode(F.array("base_part", *ROLES)).alias("part")).distinct()
+        blank = kits.select("base_part", F.col("base_part").alias("part"))
+        kinds = {
+            "use": (uses.where("part is not null").union(blank), fold("part")),
+            "kit_of_base": (kits, F.col("base_key")),
+            "listing_of_part": (singles, F.col("key")),
+            "listing": (singles, fold("sku")),
+            "kit": (kits, fold("part")),
+            "recipe": (self._recipes.select("base_part", *RECIPE_PARTS), fold("base_part")),
+            "product": (self._products.select("name"), fold("name")),
+        }
+        keyed = [rows.withColumns({"kind": F.lit(kind), "key": F.trim(key)}) for kind, (rows, key) in kinds.items()]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), keyed)
+
+    def _skus_reached(self, items: _Found, index: DataFrame) -> _Found:
+        bases = self._write_down(items.matches(_of_kind(index, "use")).select("base_part"), fold("base_part"))
+        kits = bases.matches(_of_kind(index, "kit_of_base")).select(fold("part"))
+        names = self._write_down(items.rows.select("key").union(kits), "key")
+        return self._write_down(names.matches(_of_kind(index, "listing_of_part")).select("sku"), fold("sku"))
+
+    def _availability_of(self, skus: _Found, index: DataFrame, stock: DataFrame) -> Availability:
+        """The calculation over only the listings, kits, recipes, products and stock that the SKUs depend on."""
+        listings = skus.matches(_of_kind(index, "listing")).select("sku", "listing_code")
+        listed = self._write_down(stages.single_unit_listings(listings, self._rules), "key")
+        kits = listed.matches(_of_kind(index, "kit")).select("part", "base_part", "base_key")
+        bases = self._write_down(kits, "base_key")
+        recipes = bases.matches(_of_kind(index, "recipe"))
+        mounts = recipes.select(F.explode(F.array(*ROLES)).alias("mount")).select(fold("mount"))
+        parts = self._write_down(listed.rows.select("key").union(bases.rows.select("key")).union(mounts), "key")
+        products = parts.matches(_of_kind(index, "product"))
+        active = stages.active_inventory(parts.matches(stock, F.trim("item_key")))
+        return Availability(active, products, listed.rows, recipes, self._rules, bases.rows.select(*kits.columns))
+
+    def _write_down(self, rows: DataFrame, key: ColumnOrName) -> _Found:
+        keyed = rows.withColumn("key", F.trim(key)).withColumn("bucket", self._bucket(F.col("key")))
+        written, figures = materialize_measured(keyed, buckets=F.collect_set("bucket"))
+        return _Found(written, sorted(figures["buckets"]))
+
+    def _replace(self, table: str, rows: DataFrame, key: Column) -> None:
+        self._store.replace(table, rows.withColumn("bucket", self._bucket(key)).hint("rebalance", "bucket"), _BY_BUCKET)
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int")
 
     @cached_property
-    def _most_traced_items(self) -> float:
-        return self._rebuild_share * self._products.count()
-
-    def _availability(self, state: DataFrame, kits: DataFrame | None = None) -> Availability:
-        active = stages.active_inventory(state)
-        return Availability(active, self._products, self._listings, self._recipes, self._rules, kits)
-
-    def _replace_feed(self, state: DataFrame) -> None:
-        self._store.replace(FEED_TABLE, _keyed(self._availability(state, self._store.read(KITS_TABLE)).feed))
-
-    def _affected_listings(self, items: DataFrame) -> DataFrame:
-        """All single-unit listings of the SKUs that have one which depends on any of the items."""
-        uses = self._recipes.select("base_part", F.explode(F.array(*ROLES)).alias("part"))
-        users = keep_matching(uses, items, fold("part")).select(fold("base_part"))
-        kits = keep_matching(self._store.read(KITS_TABLE), items.union(users).distinct(), "base_key")
-        names = materialize(distinct_keys(items.union(kits.select(fold("part"))), F.trim("key")))
-        singles = stages.single_unit_listings(self._listings.select("sku", "listing_code"), self._rules)
-        skus = materialize(distinct_keys(keep_matching(singles, names), "sku_key"))
-        return join_on(singles, skus, "sku_key", "key", how="left_semi", null_safe=True)
-
-    def _availability_of(self, listings: DataFrame, state: DataFrame) -> Availability:
-        """The calculation over only the kits, recipes, products and stock that the listings depend on."""
-        listed = distinct_keys(listings, "key")
-        kits = materialize(keep_matching(self._store.read(KITS_TABLE), listed, F.trim(fold("part"))))
-        bases = distinct_keys(kits, "base_key")
-        recipes = keep_matching(self._recipes, bases, fold("base_part"))
-        mounts = recipes.select(F.explode(F.array(*ROLES)).alias("part")).select(fold("part"))
-        parts = materialize(distinct_keys(listed.union(bases).union(mounts), F.trim("key")))
-        products = keep_matching(self._products, parts, F.trim(fold("name")))
-        active = stages.active_inventory(keep_matching(state, parts, F.trim("item_key")))
-        return Availability(active, products, listings, recipes, self._rules, kits)
-
-
-def feed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` feed rows whose quantity differs from that of their SKU in the ``old`` feed."""
-    before = old.select(fold("sku").alias("key"), F.col("quantity").alias("old_quantity"))
-    both = join_on(new.withColumnRenamed("quantity", "new_quantity"), before, fold("sku"), "key", null_safe=True)
-    return both.where("old_quantity != new_quantity").select("sku", "part_number", "old_quantity", "new_quantity")
-
-
-def _keyed(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("sku_key", fold("sku"))
+    def _buckets(self) -> int:
+        folder = self._store.folder
+        if not folder.read_note(_BUCKETS_NOTE):
+            folder.write_note(_BUCKETS_NOTE, str(shuffle_partitions(self._store.spark)))
+        return int(folder.read_note(_BUCKETS_NOTE))
+
+
+def _of_kind(index: DataFrame, kind: str) -> DataFrame:
+    return index.where(F.col("kind") == kind)
+
+
+def _changes(feed: DataFrame) -> DataFrame:
+    changed = feed.where("old_quantity != quantity")
+    return changed.selectExpr("sku", "part_number", "old_quantity", "quantity as new_quantity")

@@ -5,15 +5,22 @@ import pytest
 from kitstock import DEFAULT_RULES, Rules
 from kitstock.jobs import channel, channel_sql, merges, merges_sql, streams_sql
 from kitstock.plans import shelves
-from kitstock.plans.incremental_feed import FEED_TABLE, IncrementalFeed, feed_changes
+from kitstock.plans.incremental_feed import FEED_TABLE, INDEX_TABLE, STOCK_TABLE, IncrementalFeed
 from kitstock.plans.merges import STATE_TABLE, merge_stock_updates
 from kitstock.schemas import INVENTORY, STOCK_UPDATES
 from kitstock.sources.inputs import Inputs
 from kitstock.sources.store import Store
 from tests import worked_example
-from tests.support import Stopped, assert_matches_sql, assert_rows, at, frame, stop_before_commit, write_source
-
-ALWAYS_TRACE = float("inf")
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    settings,
+    stop_before_commit,
+    write_source,
+)
 
 
 def test_batches_may_come_backwards_and_twice(spark, odd_source, tmp_path):
@@ -41,13 +48,13 @@ def test_merging_the_same_feed_later_keeps_the_times_sent(spark, odd_source, tmp
 
 def test_an_update_to_a_backup_rewrites_only_the_kits_that_use_it(spark, shop, tmp_path):
     inputs, store = Inputs(spark, shop), Store(spark, str(tmp_path))
-    stored = IncrementalFeed(inputs, store, DEFAULT_RULES, ALWAYS_TRACE)
+    stored = IncrementalFeed(inputs, store, DEFAULT_RULES)
     stored.open(lambda: shelves.stock_state(inputs["inventory"]))
-    before = stored.feed()
     sold_out = (2, "mnt-b", "L1", 0, 1, at(hours=2), at(hours=2))
-    stored.apply(frame(spark, [sold_out], STOCK_UPDATES))
-    changes = feed_changes(before, stored.feed()).drop("part_number")
+    changes = stored.apply(frame(spark, [sold_out], STOCK_UPDATES)).drop("part_number")
     assert_rows(changes, [("K1", 5, 3), ("K2", 5, 3), ("K7", 2, 0)])
+    now = {"K1": 3, "K2": 3, "K7": 0}
+    assert_rows(stored.feed(), [(sku, part, now.get(sku, units), 0) for sku, part, units, _ in worked_example.FEED])
     versions = store.paths(FEED_TABLE)
     assert spark.read.parquet(versions[-1]).count() == 3
 
@@ -60,16 +67,44 @@ def test_a_traced_feed_equals_a_rebuild_even_after_a_stop(spark, odd_source, tmp
     inputs = Inputs(spark, odd_source)
 
     def opened():
-        return IncrementalFeed(inputs, Store(spark, str(tmp_path)), DEFAULT_RULES, ALWAYS_TRACE)
+        return IncrementalFeed(inputs, Store(spark, str(tmp_path)), DEFAULT_RULES)
 
     updates, is_mount = inputs["stock_updates"], "(upper(name) like '%MNT%') is true"
     opened().open(lambda: shelves.stock_state(inputs["inventory"], updates.where(f"not ({is_mount})")))
-    with stop_before_commit(STATE_TABLE), pytest.raises(Stopped):
+    with stop_before_commit(STOCK_TABLE), pytest.raises(Stopped):
         opened().apply(updates.where(is_mount))
     opened().apply(updates.where(is_mount))
     assert_matches_sql(opened().feed(), odd_source, streams_sql.STREAM_CHANNEL_FEED_SQL)
 
 
+def test_a_refresh_stopped_between_its_two_writes_reports_all_changes_when_repeated(spark, tmp_path):
+    sold_out = (1, "MNT-B", "L1", 0, 1, at(days=55), at(days=55))
+    source = write_source(tmp_path / "source", **worked_example.TABLES, stock_updates=[sold_out])
+    output = str(tmp_path / "output")
+    merges.feed_incremental_refresh(spark, write_source(tmp_path / "quiet", **worked_example.TABLES), output)
+    with stop_before_commit(STOCK_TABLE), pytest.raises(Stopped):
+        merges.feed_incremental_refresh(spark, source, output)
+    changes = merges.feed_incremental_refresh(spark, source, output).drop("part_number")
+    assert_rows(changes, [("K1", 5, 3), ("K2", 5, 3), ("K7", 2, 0)])
+    assert_rows(merges.feed_incremental_refresh(spark, source, output), [])
+
+
+def test_an_update_to_one_item_reads_only_the_buckets_of_that_item_and_its_sku(spark, shop, tmp_path):
+    inputs = Inputs(spark, shop)
+    stored = IncrementalFeed(inputs, Store(spark, str(tmp_path)), DEFAULT_RULES)
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        stored.open(lambda: shelves.stock_state(inputs["inventory"]))
+    needed = spark.sql("select 'bucket=' || pmod(xxhash64(col1), 24) from values ('gen-2'), ('p3')").collect()
+    # All other files are corrupted on purpose, so reading any of them fails.
+    for table in (STOCK_TABLE, FEED_TABLE, INDEX_TABLE):
+        others = [file for file in tmp_path.glob(f"{table}/*/bucket=*/part-*") if (file.parent.name,) not in needed]
+        assert len(others) > 5
+        for file in others:
+            file.write_bytes(b"made unreadable")
+    restocked = frame(spark, [(1, "GEN-2", "L1", 9, 1, at(), at())], STOCK_UPDATES)
+    assert_rows(stored.apply(restocked), [("P3", "GEN-2", 4, 9)])
+
+
 def test_new_rules_reach_a_stored_feed_by_recomputing_it_from_the_stored_stock(spark, tmp_path):
     restock = (1, "MNT-C", "", 8, 1, at(), at())
     first = write_source(tmp_path / "first", **worked_example.TABLES, stock_updates=[restock])
