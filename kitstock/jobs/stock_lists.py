@@ -39,7 +39,7 @@ def audit_part_lookup(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, parts: Sequence[str] = SPOT_CHECK_PARTS
 ) -> DataFrame:
     """Every sellable row of a few parts, in order of name, to check the selling rules by eye."""
-    return stock_lists.rows_of_parts(sellable_inventory(spark, source, rules), parts)
+    return stock_lists.rows_of_parts(stock_lists.sellable_of_parts(Inputs(spark, source), rules, parts), parts)
 
 
 def audit_missing_cost(

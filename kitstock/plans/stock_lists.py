@@ -10,29 +10,49 @@ from pyspark.sql import functions as F
 from kitstock.functions.numbers import or_zero
 from kitstock.functions.parts import common_part
 from kitstock.functions.text import ColumnOrName, collated, fold, holds_any
-from kitstock.operators.joins import lookup
-from kitstock.operators.lineage import materialize, with_row_id
+from kitstock.operators.joins import distinct_keys, keep_matching, lookup
+from kitstock.operators.lineage import materialize
 from kitstock.operators.ordered import OrderedGroups
+from kitstock.plans import stages
 from kitstock.rules import Rules
+from kitstock.sources.inputs import Inputs
+
+# Copies of one row that travel through a sort as a single row.
+COPIES_PER_PIECE = 4096
 
 
 def ranked_by_name(sellable: DataFrame) -> DataFrame:
     """The rows in the Unicode order of their names, each with its ``name_rank``; equal names share one.
 
-    Collated comparisons are slow, so only the distinct names are ranked. The rows are then sorted by that
-    number, with a row id after it so that the rows of one name can spread over several tasks.
+    Kits repeat many times over, so the distinct rows are ranked and sorted, and their copies are made last.
     """
-    rows = with_row_id(sellable, "row_id")
-    names = materialize(rows.groupBy("name").count()).withColumn("sort_name", collated("name"))
-    ranks = OrderedGroups.of(names, [], ["sort_name"]).with_rank("name_rank", weight="count").rows
-    ranked = lookup(rows, ranks.selectExpr("name as key", "name_rank"), "name")
-    return ranked.orderBy("name_rank", "row_id").select("name_rank", *sellable.columns)
+    counted = materialize(_counted(sellable)).withColumn("sort_name", collated("name"))
+    ranked = OrderedGroups.of(counted, [], ["sort_name"]).with_rank("name_rank", weight="copies").rows
+    pieces = _in_pieces(ranked.drop("sort_name"))
+    return _copied(pieces.orderBy("name_rank", "piece")).select("name_rank", *sellable.columns)
+
+
+def sellable_of_parts(inputs: Inputs, rules: Rules, tokens: Sequence[str]) -> DataFrame:
+    """Sellable stock that includes all whose name holds a token, worked out from only the rows that this needs."""
+    variants = stages.build_through("kit_variants", inputs, rules)
+    kits = materialize(variants.where(holds_any(fold("part"), tokens)))
+    recipes = keep_matching(inputs["recipes"], distinct_keys(kits, fold("base_part")), fold("base_part"))
+    parts = kits.select("base_part").unionByName(recipes, allowMissingColumns=True)
+    needed = distinct_keys(parts, *stages.role_keys(fold("base_part")).values()).withColumn("is_needed", F.lit(True))
+
+    named = stages.narrowed(inputs["products"].selectExpr("name", "struct(name, cost) as row"), "stock_levels", rules)
+    wanted = lookup(named, needed, fold("name")).where(F.col("is_needed") | holds_any(fold("name"), tokens))
+    products = materialize(wanted.select("row.*"))
+    active = stages.build_through("active_inventory", inputs, rules)
+    stock = keep_matching(active, distinct_keys(products, fold("name")), fold("item"))
+    given = {"kit_variants": kits, "recipes": recipes, "products": products, "active_inventory": stock}
+    return stages.build_through("sellable_inventory", inputs, rules, **given)
 
 
 def rows_of_parts(sellable: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """The rows whose name holds one of the tokens, in the Unicode order of their names."""
-    found = with_row_id(sellable.where(holds_any(fold("name"), tokens)), "row_id")
-    return found.orderBy(collated("name"), "row_id").drop("row_id")
+    found = _in_pieces(_counted(sellable.where(holds_any(fold("name"), tokens))))
+    return _copied(found.orderBy(collated("name"), "piece"))
 
 
 def rows_costing_under(sellable: DataFrame, threshold: float) -> DataFrame:
@@ -46,8 +66,8 @@ def clustered_by_part(sellable: DataFrame) -> DataFrame:
     Parquet's statistics then take a search straight to its rows. Unlike a hash bucket, a range may end in
     the middle of a key, so a part with very many rows fills several files.
     """
-    keyed = with_row_id(sellable.withColumn("lookup_key", fold("common_part")), "row_id")
-    return keyed.repartitionByRange("lookup_key", "row_id").sortWithinPartitions("lookup_key").drop("row_id")
+    pieces = _in_pieces(_counted(sellable)).withColumn("lookup_key", fold("common_part"))
+    return _copied(pieces.repartitionByRange("lookup_key", "piece").sortWithinPartitions("lookup_key"))
 
 
 def find_part(clustered: DataFrame, part: str, rules: Rules) -> DataFrame:
@@ -56,13 +76,34 @@ def find_part(clustered: DataFrame, part: str, rules: Rules) -> DataFrame:
 
 
 def find_parts(clustered: DataFrame, parts: DataFrame, rules: Rules) -> DataFrame:
-    """Every distinct ``part`` with the number of stored names that it finds, and their highest quantity."""
-    found = clustered.groupBy(F.col("lookup_key").alias("key")).agg(
+    """Every distinct ``part`` with the number of stored names that it finds, and their highest quantity.
+
+    Files outside the range of the asked keys are skipped, and only the rows of these keys are aggregated.
+    """
+    asked = parts.select("part").where("part != ''").withColumn("key", _lookup_key("part", rules))
+    first, last = asked.agg(F.min("key"), F.max("key")).first()
+    in_range = clustered.where(F.col("lookup_key").between(F.lit(first), F.lit(last)))
+    stored = keep_matching(in_range, distinct_keys(asked, "key"), "lookup_key")
+    found = stored.groupBy(F.col("lookup_key").alias("key")).agg(
         F.count_distinct(fold("name")).alias("names_found"), F.max("quantity").alias("quantity")
     )
-    asked = parts.select("part").where("part != ''").distinct()
-    return lookup(asked, found, _lookup_key("part", rules)).withColumn("names_found", or_zero("names_found"))
+    return lookup(asked.distinct(), found).drop("key").withColumn("names_found", or_zero("names_found"))
 
 
 def _lookup_key(part: ColumnOrName, rules: Rules) -> Column:
     return fold(common_part(part, rules))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _in_pieces(counted: DataFrame) -> DataFrame:
+    """Bound the ``copies`` of each row. ``piece`` is a hash that lets a sort spread the rows of one key."""
+    before = F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE}))")
+    bounded = {"copies": F.expr(f"least(copies - piece, {COPIES_PER_PIECE})"), "piece": F.xxhash64("*")}
+    return counted.withColumn("piece", before).withColumns(bounded)
+
+
+def _copied(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("piece", F.expr("explode(sequence(1, copies))")).drop("piece", "copies")

@@ -1,11 +1,11 @@
 from collections import Counter
 
-from kitstock import DEFAULT_RULES
-from kitstock.jobs import stock_lists
+from kitstock import DEFAULT_RULES, Rules
+from kitstock.jobs import stages, stock_lists
 from kitstock.plans.stock_lists import find_part, ranked_by_name, rows_of_parts
 from kitstock.sources.store import Store
 from tests import worked_example
-from tests.support import assert_rows, data_folder, final_plan, frame, rows_of, run_sql
+from tests.support import assert_rows, data_folder, final_plan, frame, rows_of, run_sql, scratch_tables
 
 IN_ORDER = ["a", "a\t", "a ", "a_", "a-", "a,", "a.", 'a"', "a/", "a10", "a9", "aÉ", "az", "a前", "B"]
 
@@ -22,6 +22,24 @@ def test_a_spot_check_comes_in_the_same_order(spark):
     assert [row.name for row in rows_of_parts(names, ["A", "9"]).collect()] == IN_ORDER[:-1]
 
 
+def test_copies_beyond_one_piece_are_all_there(spark, monkeypatch):
+    monkeypatch.setattr("kitstock.plans.stock_lists.COPIES_PER_PIECE", 3)
+    names = frame(spark, list(zip("b" * 7 + "a" * 6)), "name string")
+    assert [tuple(row) for row in ranked_by_name(names).collect()] == [(1, "a")] * 6 + [(7, "b")] * 7
+
+
+def test_a_spot_check_writes_only_what_its_parts_need(spark):
+    with scratch_tables() as sizes:
+        found = stock_lists.audit_part_lookup(spark, data_folder("sf0.1")).count()
+    assert 0 < sum(sizes) < 5 * found
+
+
+def test_a_spot_check_finds_the_same_rows_as_the_whole_list_under_the_old_widths(spark, odd_source):
+    rules, tokens = Rules(declared_widths=True), ["46-", "MNT"]
+    whole = stages.sellable_inventory(spark, odd_source, rules)
+    assert_rows(stock_lists.audit_part_lookup(spark, odd_source, rules, tokens), rows_of_parts(whole, tokens))
+
+
 def test_one_part_is_found_by_a_filter_that_reaches_the_files(spark, shop, tmp_path):
     stock_lists.keyed_table_write(spark, shop, str(tmp_path))
     found = find_part(Store(spark, str(tmp_path)).read("sellable_inventory"), "gén 2", DEFAULT_RULES)
