@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitstock.functions.times import instant
 from kitstock.plans import history
 from kitstock.plans.availability import Availability
-from kitstock.plans.shelves import stock_state
+from kitstock.plans.shelves import SNAPSHOT_TIME, stock_state
 from kitstock.plans.stages import active_inventory
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.sources.inputs import Inputs, Source
@@ -32,6 +32,18 @@ def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
     return history.stockout_episodes(inputs["inventory"], inputs["stock_updates"])
 
 
+def phantom_stock_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods in which late reports left an empty shelf showing as stocked, so that a fresh feed oversold."""
+    inputs = Inputs(spark, source)
+    return history.phantom_periods(inputs["inventory"], inputs["stock_updates"])
+
+
+def stock_aging(spark: SparkSession, source: Source, opened_at: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The stock on hand split into the receipts that it stems from, first in, first out, with their ages."""
+    inputs = Inputs(spark, source)
+    return history.stock_lots(inputs["inventory"], inputs["stock_updates"], opened_at)
+
+
 def days_of_cover(spark: SparkSession, source: Source, period_days: int = 28) -> DataFrame:
     """How many days each moving item's stock will last at its recent rate of outflow."""
     inputs = Inputs(spark, source)

@@ -87,6 +87,10 @@ class OrderedGroups:
         """Add the sum of each value, which is never null, up to and including the row and its ties."""
         return self._with_running(values, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
+    def with_running_max(self, **values: Column) -> OrderedGroups:
+        """Add the greatest of each value up to and including the row and its ties; null while all are null."""
+        return self._with_running(values, F.max, F.greatest)
+
     def with_latest(self, **values: Column) -> OrderedGroups:
         """Add the latest of each value that is not null, up to and including the row."""
         stamped = {

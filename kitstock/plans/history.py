@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitstock.functions.numbers import leading_number, or_zero
 from kitstock.functions.quantities import apply_hold, is_held, kit_capacity
 from kitstock.functions.text import fold, or_empty
-from kitstock.functions.times import elapsed, utc_day
-from kitstock.operators.joins import distinct_keys, keep_matching, lookup
+from kitstock.functions.times import elapsed, instant, utc_day
+from kitstock.operators.joins import distinct_keys, join_on, keep_matching, lookup
 from kitstock.operators.lineage import materialize
 from kitstock.operators.ordered import OrderedGroups, as_of_join
 from kitstock.plans import shelves, stages
@@ -17,6 +19,9 @@ from kitstock.plans.availability import RECIPE_STOCK, Availability, over_recipes
 from kitstock.plans.shelves import SHELF, UPDATE_ORDER
 from kitstock.plans.valuation import unit_costs
 
+# What is left of a lot counts only above this, so that rounding errors make no lots.
+SMALLEST_LOT = 1e-6
+
 
 def level_intervals(updates: DataFrame) -> DataFrame:
     """One row per stretch of time in which a shelf's level did not change. The last one has no end."""
@@ -56,6 +61,71 @@ def stockout_episodes(inventory: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def phantom_periods(inventory: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per stretch of time in which a shelf was empty but, by the reports logged so far, stocked.
+
+    Each update is an event on two timelines: it is true when the stock changes, and reported once it is also
+    logged. On either, the shelf's state is the greatest update so far, in the order of change.
+    """
+    state = F.struct(*UPDATE_ORDER, (F.col("stock_level") > 0).alias("is_stocked"), "name")
+    opening = shelves.with_shelf(inventory.where(shelves.active_quantity() > 0)).selectExpr(*SHELF, "1d as stock_level")
+    levels = shelves.shelf_levels(updates, or_empty("name").alias("name"), "logged_at")
+    moments = F.posexplode(F.array("changed_at", F.greatest("changed_at", "logged_at"))).alias("timeline", "moment")
+    events = (
+        levels.unionByName(opening, allowMissingColumns=True)
+        .withColumn("state", state)
+        .select(*SHELF, "state", moments)
+        .groupBy(*SHELF, "moment")
+        .agg(F.expr("max(if(timeline = 0, state, null)) as made"), F.expr("max(if(timeline = 1, state, null)) as told"))
+    )
+    history = OrderedGroups.of(materialize(events), SHELF, ["moment"])
+    states = history.with_running_max(actual=F.col("made"), reported=F.col("told"))
+    is_phantom = F.expr("(reported.is_stocked and not actual.is_stocked) is true")
+    periods = states.runs(is_phantom, "moment").where(is_phantom)
+    return periods.withColumn("seconds", elapsed("moment", "run_end")).selectExpr(
+        "actual.update_id",
+        "actual.name",
+        "location as location_id",
+        "moment as started_at",
+        "run_end as ended_at",
+        "seconds",
+    )
+
+
+def stock_lots(inventory: DataFrame, updates: DataFrame, opened_at: datetime) -> DataFrame:
+    """What is left of each receipt when stock leaves a shelf in the order in which it came.
+
+    The falls need not be replayed. What lies on a shelf in the end is its latest receipts, so these are
+    counted backwards until they add up to its final stock.
+    """
+    opening = shelves.with_shelf(stages.active_rows(inventory)).groupBy(*SHELF)
+    opening = opening.agg(F.sum("quantity_available").alias("stock_level"), F.min(or_empty("name")).alias("name"))
+    levels = shelves.shelf_levels(updates, or_empty("name").alias("name"))
+    levels = levels.unionByName(materialize(opening), allowMissingColumns=True)
+    levels = levels.withColumn("stock_level", F.greatest("stock_level", F.lit(0.0)))
+    last = F.max(F.struct(*UPDATE_ORDER, "stock_level"))["stock_level"]
+    on_hand = levels.groupBy(*SHELF).agg(F.min("name").alias("name"), last.alias("on_hand"))
+
+    rises = shelves.with_previous_level(levels.drop("name")).rows.select(
+        *SHELF,
+        "update_id",
+        F.coalesce("changed_at", instant(opened_at)).alias("received_at"),
+        F.expr("stock_level - coalesce(previous_level, 0) as received"),
+        F.expr("struct(update_id is null as a, ~unix_micros(changed_at) as b, ~update_id as c) as latest_first"),
+    )
+    receipts = OrderedGroups.of(materialize(rises.where("received > 0")), SHELF, ["latest_first"])
+    lots = join_on(receipts.with_running_sum(since=F.col("received")).rows, on_hand.where("on_hand > 0"), SHELF)
+    last_day = updates.agg(utc_day(F.max("changed_at"))).scalar()
+    return lots.select(
+        "name",
+        F.col("location").alias("location_id"),
+        "update_id",
+        "received_at",
+        F.expr("least(received, on_hand - (since - received)) as units"),
+        or_zero(F.date_diff(last_day, utc_day("received_at"))).alias("age_days"),
+    ).where(F.col("units") > SMALLEST_LOT)
+
+
 def shelf_days(inventory: DataFrame, updates: DataFrame) -> DataFrame:
     """Each shelf's state in the snapshot, with a null ``day``, and at the close of each day that it changed.
 

@@ -38,3 +38,38 @@ def test_the_feed_of_a_past_moment_ignores_what_changed_later(spark, tmp_path):
     source = write_source(tmp_path, **worked_example.TABLES, stock_updates=updates)
     feed = history.channel_feed_as_of(spark, source, moment=at(days=1))
     assert_rows(feed.where("sku in ('K1', 'P6')").select("sku", "quantity"), [("K1", 3), ("P6", 2)])
+
+
+def test_kits_day_by_day(spark, tmp_path):
+    updates = log(("MNT-B", "L1", 0, 1), ("MNT-B", "L1", 9, 2))
+    source = write_source(tmp_path, **worked_example.TABLES, stock_updates=updates)
+    kits = history.kit_daily_availability(spark, source).where("part rlike '10000[134]_cc1'")
+    expected = [("100001", 2, 3, 6, 4.5), ("100003", 0, -1, -1, -1), ("100004", 1, 0, 4, 2)]
+    assert_rows(kits, [(f"BIL47-{number}_cc1", *figures) for number, *figures in expected])
+
+
+def test_cover_and_idle_stock_go_by_the_last_four_weeks(spark, tmp_path):
+    early = [("A", "L1", 20, 0), ("A", "L1", 15, 2), ("C", "L1", 9, 0), ("C", "L1", 4, 2)]
+    updates = log(*early, ("a", "L1", 8, 3), ("B", "L1", 1, 29), ("B", "L1", -2, 30))
+    inventory = [("A", "L1", 99, 1), ("A", "L2", 6, 1), ("D", "L1", 1, 1)]
+    source = write_source(tmp_path, inventory=inventory, stock_updates=updates, products=[("c", "2.5")])
+    assert_rows(history.days_of_cover(spark, source), [("a", 7, 14, 56), ("B", 3, -2, 0)])
+    assert_rows(history.idle_stock(spark, source), [("C", 4, 10), ("D", 1, None)])
+
+
+def test_the_oldest_lots_leave_first(spark, tmp_path):
+    updates = log(("a", "L", 9, 1), ("a", "L", 6, 2), ("a", "L", 8, 3), ("B", "L", -4, 4), ("B", "L", 1, 5))
+    inventory = [("A", "L", 2, 1), ("A", "L", 2, 1), ("B", "L", 7, 1), (None, None, 3, 1)]
+    lots = [("A", "L", None, 0, 1), ("A", "L", 1, 1, 5), ("A", "L", 3, 3, 2), ("B", "L", 5, 5, 1), ("", "", None, 0, 3)]
+    found = history.stock_aging(spark, write_source(tmp_path, inventory=inventory, stock_updates=updates * 2))
+    assert_rows(found, [(*lot, at(days=day), units, 5 - day) for *lot, day, units in lots])
+
+
+def test_a_phantom_lasts_until_the_report_comes_or_the_shelf_is_stocked_again(spark, tmp_path):
+    # The level, and the hours at which it changed and was logged. The last report is overtaken by the one before.
+    levels = [(0, 1, 3), (4, 5, 5), (0, 6, 20), (0, 7, 21), (2, 8, 8), (0, 31, 31), (0, 30, 40)]
+    updates = [(no, "a", "L", level, 1, at(hours=a), at(hours=b)) for no, (level, a, b) in enumerate(levels, start=1)]
+    source = write_source(tmp_path, inventory=[("A", "L", 1, 1)], stock_updates=updates * 2)
+    periods = [(1, 1, 3), (3, 6, 8), (7, 30, 31)]
+    expected = [(no, "a", "L", at(hours=a), at(hours=b), 3600 * (b - a)) for no, a, b in periods]
+    assert_rows(history.phantom_stock_periods(spark, source), expected)
