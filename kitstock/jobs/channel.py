@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,18 @@ from kitstock.jobs.feed import channel_feed
 from kitstock.operators.lineage import materialize
 from kitstock.plans import merges
 from kitstock.plans.availability import Availability
+from kitstock.plans.shelves import SNAPSHOT_TIME
 from kitstock.rules import DEFAULT_RULES, Rules
 from kitstock.schemas import FEED_INPUTS, TABLES
 from kitstock.sources.inputs import Inputs, Source, with_schema
 from kitstock.sources.live import LiveSystems, to_messages
 from kitstock.sources.store import Store
 
-# When the stock snapshot was taken. A scheduled run passes its own time.
-SNAPSHOT_TIME = datetime(2025, 3, 3, tzinfo=UTC)
-
 
 def feed_delta(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What must be sent to the channel: the SKUs that are new, gone or changed in the feed."""
     inputs = Inputs(spark, source)
-    return merges.feed_delta(Availability.of(inputs, rules).feed, inputs["channel_offers"])
+    return merges.feed_delta(Availability.for_feed(inputs, rules).feed, inputs["channel_offers"])
 
 
 def channel_offers_upsert(
@@ -41,7 +39,7 @@ def channel_offers_upsert(
     The record starts as a copy of the source's ``channel_offers``.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
-    feed = Availability.of(inputs, rules).feed
+    feed = Availability.for_feed(inputs, rules).feed
     offers = store.read_or_create("channel_offers", lambda: inputs["channel_offers"])
     store.merge("channel_offers", merges.offers_to_send(feed, offers, run_time), ["sku"])
     return store.read("channel_offers")
@@ -58,7 +56,7 @@ def live_channel_sync(
 
     Each live input is copied once, so that the whole run sees one state of it. The messages are stored as
     the table ``channel_outbox`` before they are sent; without a channel they wait there for a sender. The
-    channel knows offers by SKU, so a feed row without one is not sent. Returns the offers in the messages.
+    channel knows offers by SKU, so the row with a null SKU is not sent. Returns the offers in the messages.
     """
     systems = systems or LiveSystems()
     fallback, store = Inputs(spark, source), Store(spark, output)
@@ -71,7 +69,7 @@ def live_channel_sync(
     feed = channel_feed(spark, {table: snapshot(table) for table in FEED_INPUTS}, store.folder.path, rules)
     for table, target in systems.results.items():
         target.write(store.read(table))
-    messages = to_messages(feed.where("sku != ''"), "sku", systems.rows_per_message, uuid.uuid4().hex)
+    messages = to_messages(feed.where("sku is not null"), "sku", systems.rows_per_message, uuid.uuid4().hex)
     outbox = store.replace("channel_outbox", messages)
     if systems.channel:
         systems.channel.send(outbox)

@@ -18,4 +18,4 @@ UNION ALL
 SELECT sku, new_quantity, TIMESTAMPTZ '2025-03-03 00:00:00+00' FROM sent
 """
 
-LIVE_CHANNEL_SYNC_SQL = f"WITH {STAGES} SELECT * FROM channel_feed WHERE sku <> ''"
+LIVE_CHANNEL_SYNC_SQL = f"WITH {STAGES} SELECT * FROM channel_feed WHERE sku IS NOT NULL"

@@ -27,20 +27,26 @@ RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
 class SparkTable:
     """A table behind any Spark data source, such as ``jdbc``.
 
-    For a large database table, set ``partitionColumn``, ``lowerBound``, ``upperBound`` and
-    ``numPartitions`` among the options, so that it is read in parallel.
+    To read a database table, set ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
+    among the options, so that it is read in parallel.
 
     Attributes:
         secrets: Options, such as ``password``, with the environment variable that holds each.
         mode: Spark's save mode. ``overwrite`` with the option ``truncate`` replaces a database table's rows.
+        is_small: Allow a database table to be read by a single task.
     """
 
     format: str
     options: Mapping[str, str]
     secrets: Mapping[str, str] = field(default_factory=dict)
     mode: str = "errorifexists"
+    is_small: bool = False
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        options = {name.lower(): value for name, value in self.options.items()}
+        is_split = "partitioncolumn" in options and int(options.get("numpartitions", 1)) > 1
+        if self.format.lower() == "jdbc" and not (is_split or self.is_small):
+            raise ValueError("One task would read this whole table; set partitionColumn and numPartitions, or is_small")
         return spark.read.load(format=self.format, **self._all_options())
 
     def write(self, rows: DataFrame) -> None:

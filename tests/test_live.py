@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.error
+from unittest import mock
 
 import pytest
 
@@ -76,3 +77,18 @@ def test_systems_are_read_from_json():
     )
     inputs, results = {"inventory": PagedService(ADDRESS)}, {"channel_feed": SparkTable(**database)}
     assert LiveSystems.from_json(text) == LiveSystems(inputs, results, Channel(ADDRESS))
+
+
+@pytest.mark.parametrize("split", [{}, {"partitionColumn": "id", "numPartitions": "1"}])
+def test_a_database_table_is_not_read_by_one_task_unless_it_is_called_small(split):
+    session, options = mock.Mock(), {"dbtable": "products", **split}
+    with pytest.raises(ValueError, match="partitionColumn"):
+        SparkTable("jdbc", options).read(session, INVENTORY)
+    SparkTable("jdbc", options, is_small=True).read(session, INVENTORY)
+    SparkTable("jdbc", {**options, "partitionColumn": "id", "numPartitions": "8"}).read(session, INVENTORY)
+    assert session.read.load.call_count == 2
+
+
+def test_the_empty_sku_is_sent_but_not_the_null_one(spark, tmp_path):
+    source = write_source(tmp_path, listings=[("", "", "A.1"), (None, "", "A.1")])
+    assert_rows(live_channel_sync(spark, source), [("", "", 0, 0)])
