@@ -91,7 +91,7 @@ def lookup_roles(rows: DataFrame, table: DataFrame, value: str, roles: Mapping[s
     # A null key finds nothing. The first role stays all the same, so that no row is lost.
     needed = asked.where("_role = 0 or _role_key is not null")
     found = lookup(needed, table.select("key", F.col(value).alias("_found")), "_role_key")
-    answers = [F.expr(f"max(if(_role = {no}, _found, null))").alias(name) for no, name in enumerate(roles)]
+    answers = [F.expr(f"first(if(_role = {no}, _found, null), true) as {name}") for no, name in enumerate(roles)]
     return found.groupBy(*rows.columns).agg(*answers)
 
 
