@@ -16,50 +16,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.llm.passage_index import PassageIndex, Tolerance
-from kitstock.llm.runtime import identified_texts, map_texts, quoted, settle, valid_text
+from kitstock.llm.runtime import identified_texts, map_texts, quoted, screen, settle, valid_text
 
 # The text in one block of the benchmark. Its index, which is broadcast, takes about fifteen times as much.
 BLOCK_BYTES = 8 << 20
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` where the document holds a copy of the benchmark item's whole ``text``.
+    """Each ``doc_id`` and ``item_id`` where the document holds a copy of the item's ``text``, or of a line of it.
 
-    ``edits`` counts the words replaced, inserted or deleted in the closest copy, and ``end_word`` the words of the
-    document up to its end; of equally close copies, the first counts. Case and punctuation are ignored. Texts and
-    items that are null or have no words match nothing, a null ``item_id`` is an id like any other, repeated rows
-    are reported once, and if either table is empty so is the result.
+    ``words`` is the length of the longest such passage. ``edits`` counts the words replaced, inserted or deleted
+    in its closest copy, and ``end_word`` the words of the document up to the end of that; of equally close copies,
+    the first counts. Case and punctuation are ignored. Texts and items that are null or have no words match
+    nothing, a null ``item_id`` is an id like any other, repeated rows are reported once, and if either table is
+    empty so is the result.
     """
-    texts = identified_texts(docs)
-    found = (_search(texts, block, tolerance) for block in _blocks(benchmark, block_bytes))
-    closest = F.min(F.struct("edits", "end_word")).alias("closest")
-    matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(closest)
-    return matches.select("doc_id", "item_id", "closest.*")
+    texts, passages = identified_texts(docs), _passages(benchmark, tolerance.min_line_words)
+    found = (_search(texts, block, tolerance) for block in _blocks(passages, block_bytes))
+    best = F.expr("min(struct(-words, edits, end_word, words)) as best")
+    matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
+    return matches.select("doc_id", "item_id", "best.words", "best.edits", "best.end_word")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows, unchanged, in which :func:`find_benchmark_passages` finds nothing."""
     contaminated = settle(find_benchmark_passages(docs, benchmark, tolerance).select("doc_id"))
-    return docs.join(contaminated, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    doubtful, clear = screen(docs, contaminated)
+    return clear.union(doubtful.join(contaminated, "doc_id", "left_anti").select(*map(quoted, docs.columns)))
+
+
+def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
+    """``item_id`` and ``text`` of each whole item, and of each of its lines that is long enough."""
+    text = valid_text()
+    lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_count(line, F.lit(_WORD)) >= min_line_words)
+    passage = F.explode(F.array_append(lines, text)).alias("text")
+    return benchmark.select(F.col("item_id").cast("long"), passage).distinct()
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """All items, dealt by their hash into at least one block of about ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).where("text != ''").distinct()
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+def _blocks(passages: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """All passages, dealt by their hash into at least one block of about ``block_bytes``."""
+    blocks = (passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
 
 
-def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
-    item_ids, item_texts = (column.combine_chunks() for column in items.columns)
+def _search(texts: DataFrame, passages: pa.Table, tolerance: Tolerance) -> DataFrame:
+    item_ids, item_texts = (column.combine_chunks() for column in passages.columns)
     shared = texts.sparkSession.sparkContext.broadcast((item_ids, PassageIndex(item_texts, tolerance)))
 
     def search(rows: pa.RecordBatch) -> dict:
         ids, index = shared.value
-        text, item, edits, end = np.array(list(index.search(rows["text"])), np.int64).reshape(-1, 4).T
-        return {"doc_id": rows["doc_id"].take(text), "item_id": ids.take(item), "edits": edits, "end_word": end}
+        text, item, *figures = np.array(list(index.search(rows["text"])), np.int64).reshape(-1, 5).T
+        pair = {"doc_id": rows["doc_id"].take(text), "item_id": ids.take(item)}
+        return pair | dict(zip(("words", "edits", "end_word"), figures))
 
-    return map_texts(texts, search, "doc_id long, item_id long, edits long, end_word long")
+    return map_texts(texts, search, "doc_id long, item_id long, words long, edits long, end_word long")

@@ -24,10 +24,12 @@ class Tolerance:
     """A copy may differ in ``edit_share`` of an item's words.
 
     One with that many edits is found with a chance of ``recall``, a closer one more often, and one without always.
+    A line of an item counts on its own if it has ``min_line_words``, since cleaning may have removed the others.
     """
 
     edit_share: float = 0.15
     recall: float = 0.99
+    min_line_words: int = 8
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share <= 1 / 3 and 0 < self.recall < 1):
@@ -74,8 +76,8 @@ class PassageIndex:
             order = keys.argsort(axis=None)
             self._tables[size] = _Table(walk, keys.ravel()[order], segments[order // keys.shape[1]].astype(np.int32))
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """For each text and item found in it: their numbers, the edits, and the word before which the copy ends."""
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        """For each text and item found in it: their numbers, the item's words, the edits, and where the copy ends."""
         words = Words.plain(texts)
         stretches = defaultdict(list)
         for size, windows, segments in self._collisions(words):
@@ -91,7 +93,7 @@ class PassageIndex:
             found = ((closest_occurrence(pattern, words.hashes[a:b].tolist()), a) for a, b in merge_spans(spans))
             edits, end = min((edits, start + end) for (edits, end), start in found)
             if edits <= self._tolerance.edits(len(pattern)):
-                yield text, item, edits, end - words.bounds[text]
+                yield text, item, len(pattern), edits, end - words.bounds[text]
 
     def _collisions(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per size, the windows and segments, both by their first word, that share a key in some repetition."""

@@ -51,7 +51,7 @@ def test_recall_at_the_most_edits_allowed_and_no_match_beyond(lengths):
     ]
     found = list(index.search(pa.array(map(" ".join, texts))))
     assert len(found) >= 0.97 * len(items)
-    for text, item, *closest in found[:25]:
+    for text, item, _, *closest in found[:25]:
         assert (text, tuple(closest)) == (item, closest_by_table(items[item], texts[text]))
     too_short = [item[tolerance.edits(len(item)) + 1 :] for item in items]
     assert not list(index.search(pa.array(map(" ".join, too_short))))
@@ -78,13 +78,20 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark):
         (7, f"{long} {question.replace(' ', ' gap ', 2)}"),
     ]
     docs, benchmark = documents(spark, rows), table(spark, items, ITEMS)
-    expected = [(5, None, 0, 2), (6, 1, 0, 20), (6, 2, 0, 20), (7, 1, 2, 150_022), (7, 2, 2, 150_022)]
+    expected = [(5, None, 1, 0, 2), *[row for no in (1, 2) for row in ((6, no, 20, 0, 20), (7, no, 20, 2, 150_022))]]
     assert_rows(find_benchmark_passages(docs, benchmark, block_bytes=200), expected)
     kept = drop_contaminated(docs, benchmark)
     assert_passed_on(kept)
     assert_rows(kept.select("doc_id", "item_id"), [(no, "own") for no in (None, 1, 2, 3, 4)])
 
 
+def test_a_long_line_of_an_item_counts_on_its_own(spark):
+    long_line, short_line = " ".join(words(1, 8)), " ".join(words(2, 7))
+    item = f"{long_line}\n{short_line}"
+    docs = documents(spark, [(1, long_line), (2, short_line), (3, item.replace("\n", " and "))])
+    assert_rows(find_benchmark_passages(docs, table(spark, [(9, item)], ITEMS)), [(1, 9, 8, 0, 8), (3, 9, 15, 1, 16)])
+
+
 def test_empty_tables(spark):
     assert_rows(find_benchmark_passages(documents(spark, [(1, "text")]), table(spark, [], ITEMS)), [])
     assert_rows(find_benchmark_passages(documents(spark, []), table(spark, [(1, "text")], ITEMS)), [])

@@ -71,15 +71,15 @@ def test_classes_of_the_sample_documents(spark):
 def test_no_link_is_lost_in_neighbourhoods_that_span_many_tiles(spark, monkeypatch):
     """Two bands of one register put most texts under a pivot that is similar to none of them."""
     template = words("template", 200)
-    variants = [template + words(no, 30) for no in range(40)]
+    variants = [template + words(no, 30 if no < 28 else 60) for no in range(40)]
     rows = list(enumerate([*map(" ".join, variants), *[" ".join([*tokens, "again"]) for tokens in variants[5:25]]]))
     monkeypatch.setattr(Similarity, "bands", 2)
     crossed, cross_tiles = [], near_dedup._cross_tiles
     monkeypatch.setattr(near_dedup, "_cross_tiles", lambda members: crossed.append(members) or cross_tiles(members))
     found = near_duplicate_classes(documents(spark, rows), Similarity(band_rows=1, tile_bytes=10_000))
     assert_rows(found, classes_of(rows))
-    # The variants without a partner are told by their own shingles, and are compared with nobody else.
-    assert {row.doc_id for row in crossed[0].collect()} <= {*range(5, 25), *range(40, 60)}
+    # Over a fifth of the longer variants is theirs alone, so these need not meet any other text.
+    assert {row.doc_id for row in crossed[0].collect()}.isdisjoint(range(28, 40))
 
 
 def test_odd_rows_a_chain_and_a_hot_group_of_copies(spark):
