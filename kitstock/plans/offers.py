@@ -92,7 +92,7 @@ def unlisted_stock(availability: Availability) -> DataFrame:
     in_stock = _highest_by_name(availability).where("quantity > 0")
     listed = distinct_keys(stages.single_unit_listings(listings, availability.rules), "key")
     slotted = distinct_keys(listings, *map(fold, SLOTS)).withColumn("found", F.lit(True))
-    unlisted = lookup(drop_matching(in_stock, listed), slotted)
+    unlisted = in_stock.join(listed, "key", "left_anti").join(slotted, "key", "left")
     return unlisted.selectExpr("name", "quantity", "found is not null as in_slots")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitstock.functions.numbers import leading_number, or_zero
 from kitstock.functions.text import fold
 from kitstock.operators.grouping import subtotals
-from kitstock.operators.joins import join_on, lookup
+from kitstock.operators.joins import lookup
 from kitstock.operators.lineage import materialize
 from kitstock.operators.ordered import OrderedGroups
 from kitstock.plans.stages import item_totals, named_products
@@ -65,7 +65,7 @@ def stock_valuation(active: DataFrame, products: DataFrame, locations: DataFrame
 
 def abc_classes(active: DataFrame, products: DataFrame, a_share: float, b_share: float) -> DataFrame:
     """The priced items by falling value: class A until ``a_share`` of all value, B until ``b_share``."""
-    priced = join_on(item_totals(active).where("quantity > 0"), unit_costs(products), "key")
+    priced = item_totals(active).where("quantity > 0").join(unit_costs(products), "key")
     items = materialize(priced.selectExpr("item", "quantity as units", "quantity * unit_cost as stock_value"))
     total = items.agg(F.sum("stock_value")).scalar()
     ranked = (
