@@ -10,9 +10,10 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ from kitstock.sources.inputs import MissingInput
 from kitstock.sources.live import LiveSystems
 from kitstock.sources.store import Store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How the text of an option becomes a value, by the annotation of the job's parameter.
 _OPTION_KINDS = {
     "str": {},
@@ -47,9 +50,12 @@ _OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     names = [module.name for module in pkgutil.iter_modules(jobs.__path__) if not module.name.endswith("_sql")]
-    modules = [importlib.import_module(f"{jobs.__name__}.{name}") for name in names]
+    return jobs_of(*[importlib.import_module(f"{jobs.__name__}.{name}") for name in names])
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
     return {
         name: job
         for module in modules
@@ -58,10 +64,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kitstock", description="Inventory availability jobs on Spark.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kitstock", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--source", required=True, help="folder that holds <table>.parquet for each input")
@@ -77,15 +83,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or all_jobs()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kitstock").setLevel(logging.INFO)
     spark = build_session(f"kitstock {name}")
     try:
-        result = all_jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except MissingInput as error:
         parser.exit(1, f"kitstock: {error}\n")
     if save:

@@ -87,6 +87,6 @@ def test_a_new_export_replaces_the_earlier_one_and_is_ordinary_csv(spark, shop,
 )
 def test_files_may_have_any_name(spark, tmp_path, job, sql):
     names = ["东京仓库库存盘点结果导出文件第一部分.csv", "n" * 300, "n" * 299 + "m", "../_a/b%20=*.csv", ""]
-    lines = [(name, no, text) for name in names for no, text in ((1, HEADER), (2, f"MNT-A,L1,,,{len(name)}"))]
+    lines = [(name, no, text) for name in names for no, text in enumerate([HEADER, f"MNT-A,L1,,,{len(name)}"], 1)]
     source = write_source(tmp_path, **worked_example.TABLES, stock_export_lines=lines, recipe_sheet_lines=lines)
     assert_matches_sql(job(spark, source), source, sql)
