@@ -56,7 +56,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, monkeypatch):
     assert given["near_dedup"][1003].n_chars == len(one)
     decoded = result.where("doc_id > 1000").select("doc_id", Tokenizer(spark).decode("ids"))
     assert_rows(decoded, [(1003, one), (1006, three), (1007, planted[1007])])
-    assert result.where("is_lossless and n_tokens = size(ids)").count() == len(given["sentencepiece"]) > 0.85 * len(rows)
+    encoded = result.where("is_lossless and n_tokens = size(ids)").count()
+    assert encoded == len(given["sentencepiece"]) > 0.85 * len(rows)
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -23,7 +23,8 @@ def jump(key, shards):
 
 def assert_gapless(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in sorted(sizes) for slot in range(sizes[s])]
+    expected = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == expected
 
 
 @pytest.mark.parametrize("shards", [1, 2, 24, 1000, 2**31 - 1])
@@ -39,7 +40,8 @@ def test_shards_of_the_sample_documents(spark):
     assert_runs_no_python(result)
     rows = result.collect()
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents", "sf0.1")}
-    assert sorted(row[:4] for row in rows) == [(no, len(text) + 8, zlib.crc32(text), "key") for no, text in texts.items()]
+    expected = [(no, len(text) + 8, zlib.crc32(text), "key") for no, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == expected
     assert_gapless(rows)
     sizes = Counter(row.shard for row in rows)
     assert [sizes[shard] for shard in range(24)] == pytest.approx([len(rows) / 24] * 24, rel=0.2)
@@ -54,7 +56,7 @@ def test_appended_shards_take_only_their_share(spark):
 
 
 def test_odd_rows_and_a_hot_key(spark):
-    rows = [(None, None), (None, ""), (1, "x" * 10**6), (2, "twice"), (2, "twice"), *[(3, str(no)) for no in range(900)]]
+    rows = [(None, None), (None, ""), (1, "x" * 10**6), *[(2, "twice")] * 2, *[(3, str(no)) for no in range(900)]]
     placed = assign_shards(documents(spark, rows), 3)
     assert_passed_on(placed, "shard", "slot")
     found = assign_shards(placed, 4).collect()
