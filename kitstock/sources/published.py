@@ -49,7 +49,7 @@ class PreparedTable:
 @contextmanager
 def prepared(rows: DataFrame, root: Folder, table: str, file_format: FileFormat = PARQUET) -> Iterator[PreparedTable]:
     """Write the rows for ``<root>/<table>``. Unless they are published within the block, nothing remains of them."""
-    with root.draft(f"_{table}") as draft:
+    with root.draft(f"draft-of-{table}") as draft:
         _write(rows, draft, file_format)
         yield PreparedTable(_read(rows, draft, file_format), draft, root / table, file_format)
 
