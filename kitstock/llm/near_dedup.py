@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitstock.llm.probminhash import Shingles
-from kitstock.llm.runtime import attach, identified_texts, map_texts, quoted, settle, with_result
+from kitstock.llm.runtime import attach, identified_texts, map_texts, quoted, screen, settle, with_result
 from kitstock.operators.graphs import connected_components
 
 # However short, a text counts as this many bytes of a tile, which bounds the number of texts in it.
@@ -65,8 +65,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of :func:`near_duplicate_classes`: that with the smallest id."""
-    first = docs.join(_later_members(docs, similarity), "doc_id", "left_anti").where("doc_id is not null")
-    return first.dropDuplicates(["doc_id"]).select(*map(quoted, docs.columns)).union(docs.where("doc_id is null"))
+    later = _later_members(docs, similarity).select("doc_id")
+    repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful, clear = screen(docs, later.union(repeated))
+    first = doubtful.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return clear.union(first.select(*map(quoted, docs.columns)))
 
 
 def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -77,7 +80,8 @@ def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches.groupBy("high", "low").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     )
     members = settle(_neighbourhoods(originals))
-    candidates = settle(texts.join(members, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+    involved = screen(texts, members)[0].join(members, "doc_id", "left_semi")
+    candidates = settle(involved.groupBy("doc_id").agg(F.min("text").alias("text")))
     classes = originals.join(_components(members, candidates, similarity), "node", "left")
     classes = classes.select("high", "low", F.coalesce("component", "node").alias("class_id"))
     later = attach(sketches.drop("buckets"), classes, ["high", "low"]).where("class_id < doc_id")
