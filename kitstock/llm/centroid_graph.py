@@ -1,7 +1,8 @@
 """The in-memory half of the vector index: balanced centroids, and a graph over them to find the near ones.
 
 See Chen et al., "SPANN: Highly-efficient Billion-scale Approximate Nearest Neighbor Search" (2021). All
-distances here are squared Euclidean ones.
+distances here are squared Euclidean ones. Points have unit length, and so have the centroids: a plain mean would
+lie further from most queries the tighter its cluster is, and such a cluster would be pruned first.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ class CentroidGraph:
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> CentroidGraph:
         """``count`` centroids, at most one for each point, that have about equally many points nearest to them."""
-        centroids = _refined(points, np.array(_bisected(points, count, np.random.default_rng(count))))
+        centroids = _refined(points, unit_length(np.array(_bisected(points, count, np.random.default_rng(count)))))
         nearest = [_distance_table(block, centroids).argsort(axis=1)[:, : DEGREE + 1] for block in _blocks(centroids)]
         return cls(centroids, np.column_stack([np.concatenate(nearest), np.roll(np.arange(count), -1)]))
 
@@ -81,6 +82,10 @@ class CentroidGraph:
         return np.concatenate([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
 
 
+def unit_length(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+
+
 def _bisected(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     """The means of ``count`` equally large clusters, from two-means splits whose sizes are fixed in advance."""
     if count == 1:
@@ -101,7 +106,7 @@ def _refined(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         nearest = np.concatenate([cost.argmin(axis=1) for cost in costs])
         sizes = np.bincount(nearest, minlength=len(centroids))
         sums = np.stack([np.bincount(nearest, column, len(centroids)) for column in points.T], axis=1)
-        centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+        centroids = np.where(sizes[:, None] > 0, unit_length(sums), centroids)
         surcharge = 0.02 * sizes / sizes.mean()
     return centroids
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitstock.llm.centroid_graph import CentroidGraph
+from kitstock.llm.centroid_graph import CentroidGraph, unit_length
 from kitstock.llm.runtime import attach, prepare_workers, settle
 from kitstock.llm.words import ranges
 
@@ -41,7 +41,7 @@ class IndexSettings:
 
     sample_rows: int = 65_536
     replicas: int = 4
-    boundary_ratio: float = 1.15
+    boundary_ratio: float = 1.05
     tile_rows: int = 2048
 
 
@@ -64,8 +64,7 @@ class _Space:
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])
 
     def query_points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        matrix = self.matrix(vectors)
-        return np.pad(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300), ((0, 0), (0, 1)))
+        return np.pad(unit_length(self.matrix(vectors)), ((0, 0), (0, 1)))
 
 
 @dataclass(frozen=True)

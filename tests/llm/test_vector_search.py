@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitstock.llm import jobs, jobs_sql
-from kitstock.llm.centroid_graph import CentroidGraph
+from kitstock.llm.centroid_graph import CentroidGraph, unit_length
 from kitstock.llm.vector_search import IndexSettings, VectorIndex
 from tests.llm.corpus import run_sql, table
 from tests.support import assert_rows, data_folder, rows_of
@@ -21,7 +21,7 @@ def as_queries(vectors):
 
 def test_lists_are_balanced_and_the_graph_finds_the_nearest_of_them():
     random = np.random.default_rng(1)
-    points = np.concatenate([random.normal(size=(4000, 8)), 3 + 0.01 * random.normal(size=(2000, 8))])
+    points = unit_length(np.concatenate([random.normal(size=(4000, 8)), 3 + 0.01 * random.normal(size=(2000, 8))]))
     graph = CentroidGraph.fit(points, 200)
     nearest = np.square(points[:, None] - graph.centroids).sum(axis=2).argmin(axis=1)
     assert np.bincount(nearest).max() < 2.5 * len(points) / 200
