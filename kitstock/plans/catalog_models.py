@@ -66,7 +66,7 @@ def estimate_costs(products: DataFrame) -> DataFrame:
     counted = HashingTF(inputCol="tokens", outputCol="words", numFeatures=coefficients).transform(rows)
     examples = VectorAssembler(inputCols=["words", "log_weight"], outputCol="features").transform(counted)
     regression = LinearRegression(
-        solver="l-bfgs", regParam=WORD_PRIOR / known, standardization=False, tol=1e-4, weightCol="trust"
+        solver="l-bfgs", regParam=WORD_PRIOR / known, standardization=False, tol=1e-3, weightCol="trust"
     )
     training = examples.where(is_training).withColumn("trust", F.lit(1.0))
     trust = F.expr(f"1 / (1 + pow((label - prediction) / {OUTLIER_SCALE}, 2))")
