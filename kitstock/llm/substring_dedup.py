@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitstock.llm.relative_lz import ReferenceBlock
-from kitstock.llm.runtime import attach, identified_texts, map_texts, private_name, settle, valid_text, with_result
+from kitstock.llm.runtime import (
+    attach,
+    identified_texts,
+    map_texts,
+    private_name,
+    screen,
+    settle,
+    valid_text,
+    with_result,
+)
 from kitstock.llm.words import GOLDEN, Words, gram_hashes, merge_spans, mix
 
 WINDOW = 20
@@ -110,29 +119,46 @@ def _cut_blocks(texts: DataFrame, suspects: DataFrame, window: int, block_window
                     blocks.append((row["doc_id"], start, stop, b" ".join(words[start:stop])))
         return _columns(blocks, "doc_id", "start", "stop", "text")
 
-    return map_texts(texts.join(suspects, "doc_id"), cut, f"{_SPAN_SCHEMA}, text string")
+    return map_texts(screen(texts, suspects)[0].join(suspects, "doc_id"), cut, f"{_SPAN_SCHEMA}, text string")
 
 
 def _references(blocks: DataFrame, window: int) -> DataFrame:
-    """Each block with the blocks in which one of its windows first occurs; with itself, if one occurs twice."""
+    """Each block with enough reference blocks, perhaps itself, to hold an earlier copy of all its repeated windows."""
 
     def list_windows(rows: pa.RecordBatch) -> dict:
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         words = Words.split(rows["text"])
         starts = words.window_starts(window)
-        prints, owners = gram_hashes(words.hashes, window)[starts].view(np.int64), words.owners[starts]
-        again = np.ones(len(starts), bool)
-        again[np.unique(prints + owners, return_index=True)[1]] = False
-        block = {name: rows[name].take(owners) for name in ("doc_id", "start")}
-        return {"fingerprint": prints, "again": again, **block}
-
-    windows = map_texts(blocks, list_windows, "fingerprint long, again boolean, doc_id long, start int")
-    directory = windows.groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("occurrences")
-    )
+        prints, owners = gram_hashes(words.hashes, window)[starts], words.owners[starts]
+        distinct, firsts, places = np.unique(prints, return_index=True, return_inverse=True)
+
+        # Only a window's first occurrence here goes to the directory, so a common one sends few rows there. The
+        # others have their reference in that occurrence, and each such pair goes out under a key of its own.
+        later = np.flatnonzero(firsts[places] < np.arange(len(prints)))
+        pairs = np.unique(owners[later] * len(rows) + owners[firsts[places[later]]])
+        holders, references = np.divmod(pairs, len(rows))
+        keys = mix(mix(rows["doc_id"].to_numpy()[holders].view(np.uint64)) + pairs.view(np.uint64))
+        holders = np.append(owners[firsts], holders)
+        references = pa.concat_arrays([pa.nulls(len(firsts), pa.int64()), pa.array(references)])
+        return {
+            "fingerprint": np.append(distinct, keys).view(np.int64),
+            "doc_id": rows["doc_id"].take(holders),
+            "start": rows["start"].take(holders),
+            "near_id": rows["doc_id"].take(references),
+            "near_start": rows["start"].take(references),
+        }
+
+    windows = map_texts(blocks, list_windows, "fingerprint long, doc_id long, start int, near_id long, near_start int")
+    earliest = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("fingerprint"))
     return (
-        attach(windows, directory.where("occurrences > 1"), "fingerprint")
-        .where("again or earliest != struct(doc_id, start)")
-        .selectExpr("doc_id", "start", "earliest.doc_id as reference_id", "earliest.start as reference_start")
+        windows.withColumn("earliest", earliest)
+        .where("near_id is not null or earliest != struct(doc_id, start)")
+        .selectExpr(
+            "doc_id",
+            "start",
+            "coalesce(near_id, earliest.doc_id) as reference_id",
+            "coalesce(near_start, earliest.start) as reference_start",
+        )
         .distinct()
     )
 
