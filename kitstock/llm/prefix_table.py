@@ -21,7 +21,7 @@ from kitstock.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel,
 SPACE_MARK = "▁"
 
 # Words and pairs that a worker remembers. They bound its memory and have no effect on the ids.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 500_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 200_000, 250_000
 
 # In the table: the start of the text, or a character outside the vocabulary. Nothing merges with either.
 _BARRIER = -1
@@ -31,14 +31,16 @@ codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1)
 
 
 class _Memo(dict):
-    """The results of a function by argument. It starts afresh when it is full."""
+    """The results of a function by argument. It starts afresh when their weights add up to its capacity."""
 
-    def __init__(self, function: Callable, capacity: int) -> None:
-        self._function, self._capacity = function, capacity
+    def __init__(self, function: Callable, capacity: int, weight: Callable = lambda argument: 1) -> None:
+        self._function, self._capacity, self._weight, self._load = function, capacity, weight, 0
 
     def __missing__(self, argument):
-        if len(self) >= self._capacity:
+        if self._load >= self._capacity:
             self.clear()
+            self._load = 0
+        self._load += self._weight(argument)
         self[argument] = result = self._function(argument)
         return result
 
@@ -51,7 +53,9 @@ class PieceCodec:
         self._size = len(model.pieces)
         self._lengths = [len(piece) for piece in model.pieces]
         self._packed = [token.to_bytes(4, "little") for token in range(self._size)]
-        normal = {model.pieces[token]: token for token, kind in enumerate(model.kinds) if kind == NORMAL}
+        # Plain spaces stand in for the mark, which lets Python hold most words in one byte a character.
+        self._spelled = [piece.replace(SPACE_MARK, " ") for piece in model.pieces]
+        normal = {self._spelled[token]: token for token, kind in enumerate(model.kinds) if kind == NORMAL}
         if not normal.keys() >= set("".join(normal)):
             raise UnsupportedModel("The model has pieces with characters that are no pieces themselves")
         self._scores = {piece: model.scores[token] for piece, token in normal.items()}
@@ -65,16 +69,14 @@ class PieceCodec:
         byte_tokens = [token for token, kind in enumerate(model.kinds) if kind == BYTE]
         self._packed_bytes = {self._surfaces[token][0]: self._packed[token] for token in byte_tokens}
 
-        # Words can be encoded one by one unless some piece reaches from one into the next.
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in normal)
-        self._words = re.compile("(?s).+" if spans_words else f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
-        self._encoded = _Memo(self._encode_word, REMEMBERED_WORDS)
+        self._words = _word_pattern([piece for piece in normal if len(piece) > 1])
+        self._encoded = _Memo(self._encode_word, REMEMBERED_WORDS, weight=lambda word: 1 + len(word) // 32)
         self._compatible = _Memo(self._test_pair, REMEMBERED_PAIRS)
         self._histories = _Memo(self._merge_history, self._size)
 
     def encode(self, text: str, begin_and_end: bool = True) -> np.ndarray:
-        marked = (" " + text if text and self._model.adds_space else text).replace(" ", SPACE_MARK)
-        packed = b"".join(map(self._encoded.__getitem__, self._words.findall(marked)))
+        spaced = (" " + text if text and self._model.adds_space else text).replace(SPACE_MARK, " ")
+        packed = b"".join(map(self._encoded.__getitem__, self._words.findall(spaced)))
         if begin_and_end:
             packed = self._packed[self._model.begin_id] + packed + self._packed[self._model.end_id]
         return np.frombuffer(packed, "<i4")
@@ -86,7 +88,7 @@ class PieceCodec:
         cuts = [-1, *np.flatnonzero(self._is_control[ids]).tolist(), len(ids)]
         runs = [ids[after + 1 : before] for after, before in zip(cuts, cuts[1:]) if after + 1 < before]
         text = "".join(b"".join(self._surfaces[run].tolist()).decode(errors=_REPLACE_EACH_BYTE) for run in runs)
-        added_space = self._model.adds_space and runs and self._model.pieces[runs[0][0]].startswith(SPACE_MARK)
+        added_space = self._model.adds_space and runs and self._spelled[runs[0][0]].startswith(" ")
         return text[1:] if added_space else text
 
     def _encode_word(self, word: str) -> bytes:
@@ -132,7 +134,7 @@ class PieceCodec:
 
     def _merge_history(self, token: int) -> list[tuple[str, str, float]]:
         """The first and last symbol and the next merge's score at each step; empty if no merges make the token."""
-        symbols, history = list(self._model.pieces[token]), []
+        symbols, history = list(self._spelled[token]), []
         while True:
             scores = [self._scores.get(one + other, -math.inf) for one, other in zip(symbols, symbols[1:])]
             best = max(scores, default=-math.inf)
@@ -143,7 +145,14 @@ class PieceCodec:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _surface(self, token: int) -> bytes:
-        piece, kind = self._model.pieces[token], self._model.kinds[token]
+        piece, kind = self._spelled[token], self._model.kinds[token]
         if kind == BYTE:
             return bytes([int(piece[1:-1], 16)])
-        return (self._model.unknown_surface if kind == UNKNOWN else piece.replace(SPACE_MARK, " ")).encode()
+        return (self._model.unknown_surface if kind == UNKNOWN else piece).encode()
+
+
+def _word_pattern(merged_pieces: list[str]) -> re.Pattern:
+    """Cuts a text only where no piece can reach across, so that its words can be encoded one by one."""
+    inner = {character for piece in merged_pieces for character in piece.lstrip(" ")}
+    joining = f"[{re.escape(''.join(sorted(inner)))}]" if inner else "(?!)"
+    return re.compile(f" +{joining}*|{joining}+|.", re.DOTALL)

@@ -25,7 +25,7 @@ from kitstock.session import RUNTIME_SETTINGS, apply_defaults
 
 # Array code needs some tens of bytes for each byte of text, so Python workers take their texts in small portions.
 PORTION_BYTES = 1 << 20
-ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES)}
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
 
 # The 64-bit words of a bitmap that screens documents by their id. This bounds what is broadcast for it.
 SCREEN_WORDS = 1 << 20
