@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitstock.folders import scratch_scope
 from kitstock.llm.cross_parsing import CrossParser, Lanes
-from kitstock.llm.runtime import portions, prepare_workers, private_name, valid_text
+from kitstock.llm.runtime import portions, prepare_workers, private_name, settle, valid_text
 from kitstock.llm.words import Words
-from kitstock.session import shuffle_partitions
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -40,9 +40,8 @@ class LanguageModel:
         some 4 MB a language. Passages that several texts share come first. Boilerplate is thus known to every
         language that carries it, and speaks for none.
         """
-        passages: dict[str, list[str]] = defaultdict(list)
-        for row in _sample_passages(labelled, sample_rows, -(-reference_bytes // _SHORT_PASSAGE_BYTES)):
-            passages[row.lang].append(row.passage)
+        with scratch_scope():
+            passages = dict(_sample_passages(labelled, sample_rows, -(-reference_bytes // _SHORT_PASSAGE_BYTES)))
         languages = sorted(passages)
         references = (_letters(pa.array(passages[lang]))[0][:reference_bytes].tobytes() for lang in languages)
         return cls(languages, [CrossParser.of(reference) for reference in references])
@@ -93,35 +92,21 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return Words.plain(texts, digits=False).single_spaced()
 
 
-def _sample_passages(labelled: DataFrame, rows_each: int, passages_each: int) -> list:
-    """Rows of ``lang`` and ``passage``, in the order in which a reference takes them."""
+def _sample_passages(labelled: DataFrame, rows_each: int, passages_each: int) -> Iterator[tuple[str, list[str]]]:
+    """Each language with its passages, in the order in which its reference takes them."""
     usable = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
-    # The draws alone are ranked first, so that the texts are never sorted or shuffled.
-    lowest = _first_per_language(drawn.select("lang", "draw").distinct(), rows_each, "draw")
-    limits = lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
-    if len(limits) > MAX_LANGUAGES:
+    usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    if not limits:
-        return []
-    limit = F.create_map(*[part for lang, draw in limits for part in (F.lit(lang), F.lit(draw).cast("long"))])
-    pieces = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
-    passages = (
-        drawn.where(F.col("draw") <= limit[F.col("lang")])
-        .select("lang", "draw", pieces)
-        .where(F.col("passage").rlike(_LETTER))
-        .groupBy("lang", "passage")
-        .agg(F.count_distinct("draw").alias("texts"))
-    )
-    chosen = _first_per_language(passages, passages_each, F.desc("texts"), F.xxhash64("passage"))
-    return sorted(chosen.collect(), key=lambda row: row.place)
-
-
-def _first_per_language(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """Ranked within salted parts first, so that the task of a common language gets a bounded number of rows."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    for group in (["lang", salt], ["lang"]):
-        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        rows = rows.where(F.col("place") <= count)
-    return rows
+    if not counts:
+        return
+    # The scan lets through a few times as many texts as are wanted, so the corpus is never sorted or shuffled.
+    one_in = F.create_map(*[F.lit(part) for lang, count in counts for part in (lang, count // (2 * rows_each) or 1)])
+    pool = settle(usable.where(F.pmod("draw", one_in[F.col("lang")]) == 0).distinct())
+    pieces = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))).alias("passage")
+    for lang, _ in counts:
+        texts = pool.where(F.col("lang") == lang).orderBy("draw").limit(rows_each)
+        passages = texts.select(pieces).where(F.col("passage").rlike(_LETTER)).groupBy("passage").count()
+        chosen = passages.orderBy(F.desc("count"), F.xxhash64("passage")).take(passages_each)
+        yield lang, [row.passage for row in chosen]

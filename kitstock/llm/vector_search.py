@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kitstock.llm.centroid_graph import CentroidGraph, unit_length
@@ -164,7 +164,7 @@ class VectorIndex:
         # One row for each list, and the sample bounds their number.
         layout = F.broadcast(stored.join(probes.groupBy("list").agg(parts.alias("query_parts")), "list"))
 
-        def tiled(rows: DataFrame, own: str, other: str):
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             return (
                 rows.join(layout, "list")
                 .withColumn(f"{own}_part", F.expr(f"pmod(xxhash64({own}_id), {own}_parts)"))
