@@ -21,9 +21,9 @@ HELD_OUT_ENDINGS = ("0", "5")
 # Costs below this are placeholders, not prices.
 LOWEST_REAL_COST = 1.0
 
-# Every word is hashed to one of the cost model's coefficients. There are many more of these than words, so
-# that few words share one, up to a number that bounds the model's size.
-COEFFICIENTS_PER_WORD, MAX_COEFFICIENTS = 16, 2**22
+# Every word is hashed to two of the cost model's coefficients, so the fit can tell apart words that share one.
+# Their number follows that of the words, up to one that bounds the model's size.
+COEFFICIENTS_PER_WORD, MIN_COEFFICIENTS, MAX_COEFFICIENTS = 2, 2**13, 2**22
 
 # How many products a word must be seen in before the cost model trusts it by half.
 WORD_PRIOR = 0.3
@@ -62,9 +62,12 @@ def estimate_costs(products: DataFrame) -> DataFrame:
         return rows.select("name", "known_cost", "row_use", F.exp(F.lit(lowest or 0.0)).alias("estimate"))
 
     vocabulary = rows.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
-    coefficients = min(1 << (COEFFICIENTS_PER_WORD * vocabulary).bit_length(), MAX_COEFFICIENTS)
-    counted = HashingTF(inputCol="tokens", outputCol="words", numFeatures=coefficients).transform(rows)
-    examples = VectorAssembler(inputCols=["words", "log_weight"], outputCol="features").transform(counted)
+    coefficients = min(max(COEFFICIENTS_PER_WORD * vocabulary, MIN_COEFFICIENTS), MAX_COEFFICIENTS)
+    twice = rows.withColumn("tokens", F.concat("tokens", _tagged(F.lit("again"), F.col("tokens"))))
+    counted = HashingTF(inputCol="tokens", outputCol="words", numFeatures=coefficients).transform(twice)
+    assembled = VectorAssembler(inputCols=["words", "log_weight"], outputCol="features").transform(counted)
+    # The assembler describes each coefficient in the column's metadata, which every task would have to carry.
+    examples = materialize(assembled.drop("tokens", "words").withMetadata("features", {}))
     regression = LinearRegression(
         solver="l-bfgs", regParam=WORD_PRIOR / known, standardization=False, tol=1e-3, weightCol="trust"
     )
