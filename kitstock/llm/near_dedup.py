@@ -4,8 +4,8 @@
 2. Texts that share a band meet in the *neighbourhood* of that bucket's smallest id, its pivot.
 3. A neighbourhood is cut into tiles of bounded size. A tile verifies its texts against each other and returns
    fewer links than it has texts; pairs are never listed.
-4. Where a neighbourhood spans several tiles and still holds several classes, the texts outside its largest
-   class meet all others in further tiles, unless too much of them is unique for any partner to exist.
+4. Where a neighbourhood spans several tiles and still holds several classes, its texts are grouped anew by
+   their rarest shingles (:mod:`kitstock.llm.prefix_filter`). Only those that may yet be linked meet again.
 
 So no bucket is capped, and every pair that shares a band ends up in one class if it is similar enough.
 """
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitstock.llm.prefix_filter import is_faint, shared_prefixes, with_possible_partner
 from kitstock.llm.probminhash import Shingles
 from kitstock.llm.runtime import attach, identified_texts, map_texts, quoted, screen, settle, with_result
 from kitstock.operators.graphs import connected_components
@@ -27,6 +28,9 @@ from kitstock.operators.graphs import connected_components
 # However short, a text counts as this many bytes of a tile, which bounds the number of texts in it.
 MIN_LOAD = 1024
 
+# The load of a full tile. Loads are whole numbers, so that a task that is run again lays out the same tiles.
+_TILE_LOAD = 1 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,7 +83,8 @@ def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     originals = settle(
         sketches.groupBy("high", "low").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     )
-    members = settle(_neighbourhoods(originals))
+    entries = originals.select(F.col("node").alias("doc_id"), F.explode("buckets").alias("bucket"))
+    members = settle(_with_pivot(entries, "bucket").select("pivot", "doc_id").distinct())
     involved = screen(texts, members)[0].join(members, "doc_id", "left_semi")
     candidates = settle(involved.groupBy("doc_id").agg(F.min("text").alias("text")))
     classes = originals.join(_components(members, candidates, similarity), "node", "left")
@@ -98,74 +103,72 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, sketch, "doc_id long, high long, low long, buckets array<long>")
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """Each ``pivot`` with every ``doc_id``, its own included, in a bucket of which it is the smallest."""
-    entries = originals.select(F.col("node").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("texts"))
-    return attach(entries, shared.where("texts > 1"), "bucket").select("pivot", "doc_id").distinct()
+def _with_pivot(entries: DataFrame, group: str) -> DataFrame:
+    """The entries of the groups that have several, each with its group's smallest ``doc_id`` as ``pivot``."""
+    shared = entries.groupBy(group).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("texts"))
+    return attach(entries, shared.where("texts > 1").drop("texts"), group)
 
 
 def _components(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Every linked ``node`` with its ``component``."""
-    load = F.least(F.greatest(F.octet_length("text"), F.lit(MIN_LOAD)) / similarity.tile_bytes, F.lit(0.5))
-    members = members.join(candidates.select("doc_id", load.alias("load")), "doc_id")
+    share = F.least(F.greatest(F.octet_length("text"), F.lit(MIN_LOAD)) / similarity.tile_bytes, F.lit(0.5))
+    members = members.join(candidates.select("doc_id", F.ceil(share * _TILE_LOAD).alias("load")), "doc_id")
     members = settle(attach(members, members.groupBy("pivot").agg(_parts(F.col("load")).alias("parts")), "pivot"))
     parts = F.expr("if(doc_id = pivot, sequence(0, parts - 1), array(pmod(xxhash64(pivot, doc_id), parts)))")
     tiles = members.select("pivot", "doc_id", F.col("doc_id").alias("component"), F.explode(parts).alias("tile"))
     components = connected_components(_verify(tiles, candidates, similarity))
 
-    divided = members.where("parts > 1").drop("parts")
-    if divided.isEmpty():
+    divided = members.where("parts > 1").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = divided.withColumn("component", F.coalesce("component", "doc_id"))
+    undecided = settle(_with_main_class(labelled, "pivot").select("doc_id", "component", "load").distinct())
+    if undecided.isEmpty():
         return components
-    labelled = divided.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    loners = _loners(candidates.join(divided, "doc_id", "left_semi"), similarity)
-    links = _verify(_cross_tiles(settle(labelled.join(loners, "doc_id", "left_anti"))), candidates, similarity)
+    links = _verify(_cross_tiles(_regrouped(undecided, candidates, similarity)), candidates, similarity)
     return connected_components(links.union(components))
 
 
 def _parts(load: Column) -> Column:
-    return F.ceil(F.sum(load))
+    return F.ceil(F.sum(load) / _TILE_LOAD)
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts with so much of their mass on shingles of their own that none of the others can be similar."""
+def _with_main_class(members: DataFrame, group: str) -> DataFrame:
+    """The members of the groups that hold several classes, and whether each ``is_main``: in the largest of these."""
+    classes = members.groupBy(group, "component").agg(F.sum("load").alias("load"))
+    mains = classes.groupBy(group).agg(F.max(F.struct("load", "component")).alias("main"), F.count("*").alias("n"))
+    marked = attach(members, mains.where("n > 1"), group)
+    return marked.withColumn("is_main", F.expr("component = main.component")).drop("main", "n")
 
-    def count_holders(rows: pa.RecordBatch) -> dict:
-        shingles = Shingles.of(rows["text"], similarity.shingle_words)
-        keys, first, holders = np.unique(shingles.keys.view(np.int64), return_index=True, return_counts=True)
-        doc_ids = rows["doc_id"].take(shingles.owners[first])
-        return {"shingle": keys, "holders": holders, "doc_id": doc_ids, "mass": shingles.masses[first]}
-
-    return (
-        map_texts(texts, count_holders, "shingle long, holders long, doc_id long, mass double")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("mass").alias("mass"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.sum("mass").alias("own_mass"))
-        .where(F.col("own_mass") > 1 - similarity.threshold + 1e-6)
-    )
+
+def _regrouped(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """New neighbourhoods, in one of which any two similar members of different classes lie together."""
+    texts = candidates.join(members, "doc_id", "left_semi")
+    prefixes = settle(shared_prefixes(texts, similarity.shingle_words, similarity.threshold).join(members, "doc_id"))
+    hopeful = settle(with_possible_partner(_with_main_class(prefixes, "shingle"), similarity.threshold))
+    neighbours = _with_pivot(hopeful, "shingle").groupBy("pivot", *members.columns)
+    return settle(neighbours.agg(is_faint(F.max("rest.mass"), similarity.threshold).alias("is_faint")))
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside the largest class of its neighbourhood meets every other member.
+    """Tiles in which the members of each neighbourhood meet, but for a large set that need not meet each other.
 
-    The strays fill the first parts and the largest class the rest. A tile is two parts, one of them of strays.
+    That *idle* set is the main class or the faint members, whichever is larger. The others fill the first parts
+    and the idle ones the rest. A tile is two parts that are not both idle.
     """
-    classes = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
+    marked = _with_main_class(members, "pivot")
+    load = F.col("load")
+    outside = [_parts(F.when(F.col(f"is_{kind}"), 0).otherwise(load)).alias(kind) for kind in ("main", "faint")]
     layout = (
-        classes.groupBy("pivot")
-        .agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"), F.count("*").alias("n"))
-        .where("n > 1")
-        .selectExpr("pivot", "main.component as main", "ceil(load - main.load) as strays", "ceil(main.load) as mains")
+        marked.groupBy("pivot")
+        .agg(*outside, _parts(load).alias("total"))
+        .selectExpr("pivot", "main <= faint as main_is_idle", "least(main, faint) as busy", "total + 1 as parts")
+        .where("busy > 0")
     )
-    draw = "xxhash64(pivot, doc_id)"
-    part = F.expr(f"if(component = main, strays + pmod({draw}, mains), pmod({draw}, strays))")
-    partners = F.expr("explode(sequence(0, if(component = main, strays, strays + mains) - 1))")
-    placed = attach(members, settle(layout), "pivot").withColumn("part", part).withColumn("partner", partners)
-    tile = "least(part, partner) * (strays + mains) + greatest(part, partner) as tile"
-    return placed.selectExpr("pivot", "doc_id", "component", tile)
+    is_idle, draw = "if(main_is_idle, is_main, is_faint)", "xxhash64(pivot, doc_id)"
+    part = F.expr(f"if({is_idle}, busy + pmod({draw}, parts - busy), pmod({draw}, busy))")
+    partners = F.expr(f"explode(sequence(0, if({is_idle}, busy, parts) - 1))")
+    placed = attach(marked, layout, "pivot").withColumn("part", part).withColumn("partner", partners)
+    tile = "least(part, partner) * parts + greatest(part, partner) as tile"
+    return placed.where("part != partner").selectExpr("pivot", "doc_id", "component", tile)
 
 
 def _verify(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -82,6 +82,33 @@ def test_no_link_is_lost_in_neighbourhoods_that_span_many_tiles(spark, monkeypat
     assert {row.doc_id for row in crossed[0].collect()}.isdisjoint(range(28, 40))
 
 
+def test_variants_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template = words("template", 120)
+    rows = [(no, edited(template, no % 6, seed=no)) for no in range(240)]
+    tiled, verify = [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda tiles, *rest: tiled.append(tiles) or verify(tiles, *rest))
+    expected = classes_of(rows)
+    assert_rows(near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=20_000)), expected)
+    # A third of the variants fall short of the threshold, and yet the second tiles hold next to nothing.
+    assert len({class_id for _, class_id in expected}) > len(rows) / 3
+    assert tiled[1].count() < len(rows) / 10
+
+
+def test_regrouping_alone_finds_all_links_among_texts_of_unequal_lengths_and_weights(spark, monkeypatch):
+    """The first tiles are left empty, so every link has to come through the prefix filter."""
+    draw, rows = random.Random(3), []
+    for no in range(180):
+        template = words(("template", no % 6), 50)
+        tokens = template[draw.randrange(9) : 50 - draw.randrange(9)] + template[10:16] * draw.randrange(5)
+        rows.append((no, edited(tokens, draw.randrange(2), seed=no % 4)))
+    sizes, verify = iter([0, 10**6]), near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda tiles, *rest: verify(tiles.limit(next(sizes)), *rest))
+    monkeypatch.setattr(Similarity, "bands", 8)
+    expected = classes_of(rows)
+    assert 30 < len({class_id for _, class_id in expected}) < 150
+    assert_rows(near_duplicate_classes(documents(spark, rows), Similarity(band_rows=1, tile_bytes=3000)), expected)
+
+
 def test_odd_rows_a_chain_and_a_hot_group_of_copies(spark):
     short, long = words("short", 13), words("long", 150_000)
     rows = [
