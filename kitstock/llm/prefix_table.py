@@ -2,8 +2,11 @@
 
 A row of tokens is the encoding of its text exactly if every two neighbours are *compatible*: encoded on their
 own, they come out as those two tokens. So each prefix of a text has one last token: of the pieces that end
-there, which an Aho-Corasick automaton reports, the one that is compatible with the last token before it.
+there, which an automaton reports, the one that is compatible with the last token before it.
 The ids are then read off that table from the back.
+
+No piece reaches across words, so each word has a table of its own. Those of ordinary words are filled side by
+side with array operations; the few long words would hold that up, and stream through an Aho-Corasick automaton.
 """
 
 from __future__ import annotations
@@ -11,17 +14,25 @@ from __future__ import annotations
 import codecs
 import math
 import re
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 
 from kitstock.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, UnsupportedModel
+from kitstock.llm.words import GOLDEN, ranges
 
 SPACE_MARK = "▁"
 
 # Words and pairs that a worker remembers. They bound its memory and have no effect on the ids.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 200_000, 250_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 150_000, 100_000
+_VERDICT_SLOT_BITS = 21
+
+_LONG_WORD, _WORDS_AT_A_TIME = 48, 4096
+_CODE_POINTS = sys.maxunicode + 1
 
 # In the table: the start of the text, or a character outside the vocabulary. Nothing merges with either.
 _BARRIER = -1
@@ -31,20 +42,58 @@ codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1)
 
 
 class _Memo(dict):
-    """The results of a function by argument. It starts afresh when their weights add up to its capacity."""
+    """The results of a function by argument. It starts afresh when it is full."""
 
-    def __init__(self, function: Callable, capacity: int, weight: Callable = lambda argument: 1) -> None:
-        self._function, self._capacity, self._weight, self._load = function, capacity, weight, 0
+    def __init__(self, function: Callable, capacity: int) -> None:
+        self._function, self._capacity = function, capacity
 
     def __missing__(self, argument):
-        if self._load >= self._capacity:
+        if len(self) >= self._capacity:
             self.clear()
-            self._load = 0
-        self._load += self._weight(argument)
         self[argument] = result = self._function(argument)
         return result
 
 
+class _Verdicts:
+    """A test of whole arrays of numbers. Each slot remembers one number, with its verdict in the lowest bit."""
+
+    def __init__(self, test: Callable[[int], bool]) -> None:
+        self._test, self._slots = test, np.full(1 << _VERDICT_SLOT_BITS, np.iinfo(np.int64).min)
+
+    def __call__(self, numbers: np.ndarray) -> np.ndarray:
+        places = (numbers.view(np.uint64) * GOLDEN >> 64 - _VERDICT_SLOT_BITS).view(np.int64)
+        found = self._slots[places]
+        if len(missed := np.flatnonzero(found >> 1 != numbers)):
+            new, which = np.unique(numbers[missed], return_inverse=True)
+            verdicts = np.fromiter(map(self._test, new.tolist()), bool)
+            self._slots[places[missed]] = found[missed] = (new << 1 | verdicts)[which]
+        return found & 1 == 1
+
+
+class _ArrayAutomaton:
+    """A state for each beginning of a piece. It is started at all characters of a text at once."""
+
+    def __init__(self, tokens: dict[str, int]) -> None:
+        beginnings = sorted({piece[: end + 1] for piece in tokens for end in range(len(piece))})
+        states = {beginning: state for state, beginning in enumerate(["", *beginnings], start=-1)}
+        self._moves = pd.Index([states[read[:-1]] * _CODE_POINTS + ord(read[-1]) for read in beginnings])
+        self._accepted = np.array([tokens.get(read, _BARRIER) for read in beginnings])
+
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece in the text ends, and its token. The last character must be in no piece."""
+        codes, found = np.frombuffer(text.encode("utf-32-le"), "<u4"), []
+        places, states = np.arange(len(codes)), np.full(len(codes), -1)
+        while len(places):
+            states = self._moves.get_indexer(states * _CODE_POINTS + codes[places])
+            alive = np.flatnonzero(states >= 0)
+            places, states = places[alive], states[alive]
+            accepting = np.flatnonzero(self._accepted[states] != _BARRIER)
+            found.append((places[accepting], self._accepted[states[accepting]]))
+            places += 1
+        ends, tokens = map(np.concatenate, zip(*found))
+        return ends, tokens
+
+
 class PieceCodec:
     """Texts to ids and back, as the sentencepiece library does it with the same model."""
 
@@ -56,13 +105,14 @@ class PieceCodec:
         # Plain spaces stand in for the mark, which lets Python hold most words in one byte a character.
         self._spelled = [piece.replace(SPACE_MARK, " ") for piece in model.pieces]
         normal = {self._spelled[token]: token for token, kind in enumerate(model.kinds) if kind == NORMAL}
-        if not normal.keys() >= set("".join(normal)):
+        if not normal.keys() >= set(" ".join(normal)):
             raise UnsupportedModel("The model has pieces with characters that are no pieces themselves")
         self._scores = {piece: model.scores[token] for piece, token in normal.items()}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, token in normal.items():
             self._automaton.add_word(piece, token)
         self._automaton.make_automaton()
+        self._array_automaton = _ArrayAutomaton(normal)
 
         self._surfaces = np.array([self._surface(token) for token in range(self._size)], object)
         self._is_control = np.array(model.kinds) == CONTROL
@@ -70,16 +120,36 @@ class PieceCodec:
         self._packed_bytes = {self._surfaces[token][0]: self._packed[token] for token in byte_tokens}
 
         self._words = _word_pattern([piece for piece in normal if len(piece) > 1])
-        self._encoded = _Memo(self._encode_word, REMEMBERED_WORDS, weight=lambda word: 1 + len(word) // 32)
+        self._length_array = np.array(self._lengths)
+        self._encoded: dict[str, bytes] = {}
         self._compatible = _Memo(self._test_pair, REMEMBERED_PAIRS)
+        self._are_compatible = _Verdicts(self._test_pair)
         self._histories = _Memo(self._merge_history, self._size)
 
     def encode(self, text: str, begin_and_end: bool = True) -> np.ndarray:
-        spaced = (" " + text if text and self._model.adds_space else text).replace(SPACE_MARK, " ")
-        packed = b"".join(map(self._encoded.__getitem__, self._words.findall(spaced)))
-        if begin_and_end:
-            packed = self._packed[self._model.begin_id] + packed + self._packed[self._model.end_id]
-        return np.frombuffer(packed, "<i4")
+        return self.encode_all([text], begin_and_end)[0]
+
+    def encode_all(self, texts: Iterable[str], begin_and_end: bool = True) -> list[np.ndarray]:
+        """The ids of each text. Many short texts take far less time together than one after the other."""
+        lead, known = " " if self._model.adds_space else "", self._encoded
+        split = [self._words.findall(lead + text.replace(SPACE_MARK, " ")) if text else [] for text in texts]
+        new = [word for word in set(chain.from_iterable(split)) if word not in known]
+        # A character outside the vocabulary is always a word of its own.
+        ordinary = [word for word in new if 1 < len(word) < _LONG_WORD]
+        others = {word: self._encode_word(word) for word in new if not 1 < len(word) < _LONG_WORD}
+        for start in range(0, len(ordinary), _WORDS_AT_A_TIME):
+            words = ordinary[start : start + _WORDS_AT_A_TIME]
+            known.update(zip(words, self._encode_side_by_side(words)))
+        known.update(others)
+
+        marks = self._packed[self._model.begin_id], self._packed[self._model.end_id]
+        begin, end = marks if begin_and_end else (b"", b"")
+        encoded = [np.frombuffer(begin + b"".join(map(known.__getitem__, words)) + end, "<i4") for words in split]
+        for word in others:
+            del known[word]
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        return encoded
 
     def decode(self, ids: np.ndarray) -> str | None:
         """The text, with U+FFFD for each stray byte; None if an id is not in the vocabulary."""
@@ -91,6 +161,27 @@ class PieceCodec:
         added_space = self._model.adds_space and runs and self._spelled[runs[0][0]].startswith(" ")
         return text[1:] if added_space else text
 
+    def _encode_side_by_side(self, words: list[str]) -> list[bytes]:
+        """:meth:`_encode_word` for words of known characters. A step settles the next character of them all."""
+        # The mark is in no piece as they are spelled here, so it is a barrier around each word.
+        joined, lengths = SPACE_MARK.join(["", *words, ""]), self._length_array
+        spans = np.fromiter(map(len, words), np.int64) + 1
+        ends, tokens = self._array_automaton.matches(joined)
+        steps = ranges(np.zeros_like(spans), spans).astype(np.uint8)[ends]
+        last = np.full(len(joined), _BARRIER)
+        for matches in np.split(np.argsort(steps, kind="stable"), np.cumsum(np.bincount(steps))):
+            end, token = ends[matches], tokens[matches]
+            fits = self._are_compatible(last[end - lengths[token]] * self._size + token)
+            last[end[fits]] = token[fits]
+
+        is_taken = np.zeros(len(joined), bool)
+        end = word_ends = np.cumsum(spans) - 1
+        while len(end := end[last[end] != _BARRIER]):
+            is_taken[end] = True
+            end = end - lengths[last[end]]
+        packed, cuts = last[is_taken].astype("<i4").tobytes(), 4 * np.cumsum(is_taken)[word_ends]
+        return [packed[start:stop] for start, stop in pairwise([0, *cuts.tolist()])]
+
     def _encode_word(self, word: str) -> bytes:
         lengths, compatible, size = self._lengths, self._compatible, self._size
         # ``last[i]`` ends the prefix up to character ``i``. The spare place at the end serves as ``last[-1]``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kitstock.llm.piece_model import PieceModel
 from kitstock.llm.prefix_table import PieceCodec
-from kitstock.llm.runtime import prepare_workers, valid_text
+from kitstock.llm.runtime import portions, prepare_workers, valid_text
 
 FOLDER_VARIABLE, DEFAULT_MODEL = "TOKENIZER_DIR", "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
@@ -80,7 +80,8 @@ def _codec(content: bytes) -> PieceCodec:
 
 
 def _encode_all(codec: PieceCodec, texts: pa.Array, begin_and_end: bool) -> list[np.ndarray]:
-    return [codec.encode(text or "", begin_and_end) for text in texts.to_pylist()]
+    in_portions = (texts[portion].fill_null("").to_pylist() for portion in portions(texts))
+    return [ids for portion in in_portions for ids in codec.encode_all(portion, begin_and_end)]
 
 
 def _id_lists(encoded: list[np.ndarray]) -> pa.Array:

@@ -38,7 +38,12 @@ def test_encoding(text):
 
 def test_every_piece_and_every_run_of_spaces():
     texts = [*map(LIBRARY.id_to_piece, range(len(LIBRARY))), *[" " * n + end for n in range(70) for end in ("", "the")]]
-    assert [CODEC.encode(text).tolist() for text in texts] == LIBRARY.encode(texts, num_threads=1)
+    assert [ids.tolist() for ids in CODEC.encode_all(texts)] == LIBRARY.encode(texts, num_threads=1)
+
+
+def test_ordinary_and_long_words_of_every_length_together():
+    texts = [(unit * 120)[:length] for unit in ("a", "=", "thein", "ость", "ñre") for length in range(120)]
+    assert [ids.tolist() for ids in CODEC.encode_all(texts)] == LIBRARY.encode(texts, num_threads=1)
 
 
 @many
@@ -50,6 +55,7 @@ def test_decoding_any_ids(ids):
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(prefix_table, "REMEMBERED_WORDS", 2)
     monkeypatch.setattr(prefix_table, "REMEMBERED_PAIRS", 3)
+    monkeypatch.setattr(prefix_table, "_VERDICT_SLOT_BITS", 2)
     text = sample_rows("documents")[0]["text"]
     assert PieceCodec(PieceModel.parse(MODEL)).encode(text).tolist() == LIBRARY.encode(text)
 
