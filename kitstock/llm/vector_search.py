@@ -3,7 +3,8 @@
 The centroids and their graph are small and go to every task; the lists are a table. A vector at the boundary of
 its cluster is stored in several lists. A query reads the lists whose centroid is within a ratio of its nearest,
 and that ratio is set by measuring recall against brute force. Lists and queries meet in tiles of bounded size,
-so neither a crowded list nor a popular one ends up in a single task.
+so neither a crowded list nor a popular one ends up in a single task. Equal vectors are posted once, under their
+smallest id: no choice of centroids could spread them, and every query that read their list would meet them all.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kitstock.llm.centroid_graph import CentroidGraph, unit_length
 from kitstock.llm.runtime import attach, prepare_workers, settle
 from kitstock.llm.words import ranges
+from kitstock.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +76,12 @@ class VectorIndex:
     Rows without an id, and vectors that are null, all zero or hold a null or non-finite number, take no part,
     neither here nor as queries. Of rows with one id, the smallest vector counts. Shorter vectors are filled up
     with zeros. An index of no rows finds nothing.
+
+    ``vectors`` holds each distinct vector, and ``copies`` every further ``vec_id`` with the ``original`` there.
     """
 
     vectors: DataFrame
+    copies: DataFrame
     postings: DataFrame
     space: _Space
     graph: CentroidGraph
@@ -85,7 +90,11 @@ class VectorIndex:
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
         prepare_workers(embeddings.sparkSession)
-        vectors = settle(_usable(embeddings, "vec_id"))
+        usable = settle(_usable(embeddings, "vec_id"))
+        distinct = settle(usable.groupBy("embedding").agg(F.min("vec_id").alias("original"), F.count("*").alias("n")))
+        repeated = attach(usable, distinct.where("n > 1"), "embedding")
+        copies = settle(repeated.where("vec_id > original").select("original", "vec_id"))
+        vectors = distinct.selectExpr("original as vec_id", "embedding")
         length = F.aggregate("embedding", F.lit(0.0), lambda total, number: F.hypot(total, number))
         rows, dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
         space = _Space(dimensions or 1, longest or 1.0)
@@ -97,7 +106,7 @@ class VectorIndex:
         def assign(graph: CentroidGraph, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             return graph.assign(space.stored_points(batch), settings.replicas, settings.boundary_ratio)
 
-        return cls(vectors, _with_lists(vectors, graph, assign), space, graph, settings)
+        return cls(vectors, copies, _with_lists(vectors, graph, assign), space, graph, settings)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, pilot_queries: int = 256) -> DataFrame:
         """For each ``query_id`` and ``embedding``, the ``k`` best ``vec_id`` found, by ``rank`` from 1.
@@ -119,10 +128,23 @@ class VectorIndex:
             return graph.select(space.query_points(batch), at_least, ratio)
 
         best = _merged(self._scan(_with_lists(distinct, self.graph, select), k + 1), k + 1)
-        answers = attach(queries, best.join(distinct, "query_id").drop("query_id"), "embedding")
-        others = F.filter(F.arrays_zip("vec_ids", "scores"), lambda found: found["vec_ids"] != F.col("query_id"))
-        ranked = answers.select("query_id", F.posexplode(F.slice(others, 1, k)))
-        return ranked.selectExpr("query_id", "pos + 1 as rank", "col.vec_ids as vec_id", "col.scores as score")
+        by_vector = self._with_copies(best, k + 1).join(distinct, "query_id").drop("query_id")
+        others = F.filter("found", lambda found: found["vec_id"] != F.col("query_id"))
+        ranked = attach(queries, by_vector, "embedding").select("query_id", F.posexplode(F.slice(others, 1, k)))
+        return ranked.selectExpr("query_id", "pos + 1 as rank", "col.vec_id", "col.score")
+
+    def _with_copies(self, best: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` best rows as ``found``. Ties go by id, so only the first copies of a vector can count."""
+        copies, salt = self.copies, F.pmod(F.xxhash64("vec_id"), F.lit(shuffle_partitions(best.sparkSession)))
+        for group in ["original", salt], ["original"]:
+            place = F.row_number().over(Window.partitionBy(*group).orderBy("vec_id"))
+            copies = copies.withColumn("place", place).where(F.col("place") < k)
+        first_copies = copies.groupBy("original").agg(F.collect_list("vec_id").alias("copies"))
+        hits = best.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("original", "score"))
+        ids = F.concat(F.array("original"), F.coalesce("copies", F.array()))
+        rows = attach(hits, first_copies, "original", "left").withColumn("vec_id", F.explode(ids))
+        in_order = F.sort_array(F.collect_list(F.struct(F.negate("score"), "vec_id", "score")))
+        return rows.groupBy("query_id").agg(F.slice(in_order, 1, k).alias("found"))
 
     def _lists_that_hold(self, rows: int) -> int:
         """How many lists, even the shortest, are sure to hold this many distinct vectors."""

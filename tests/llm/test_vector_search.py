@@ -51,7 +51,8 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_small_tiles(spark):
     vectors[::3] = 4 * vectors[0]
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = VectorIndex.build(rows, IndexSettings(sample_rows=600, tile_rows=40))
-    assert index.postings.select("vec_id").distinct().count() == len(vectors)
+    indexed = index.postings.select("vec_id").distinct().union(index.copies.select("vec_id"))
+    assert_rows(indexed, [(no,) for no in range(len(vectors))])
     found = index.search(as_queries(rows.where("vec_id % 10 = 0")), k=10).toPandas().sort_values("rank")
 
     hits = []
@@ -63,6 +64,18 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_small_tiles(spark):
     assert len(hits) == 150 and np.mean(hits) >= 9.3
 
 
+def test_a_vector_in_a_third_of_all_rows_crowds_no_list_and_its_copies_rank_by_id(spark):
+    vectors = unit_length(np.random.default_rng(3).normal(size=(1500, 12)))
+    vectors[::3] = vectors[0]
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = VectorIndex.build(rows)
+    sizes = [size for _, size in index.postings.groupBy("list").count().collect()]
+    assert max(sizes) < 2 * np.mean(sizes)
+    found = index.search(as_queries(rows.where("vec_id in (0, 6, 900)")), k=3).drop("score")
+    expected = {0: [3, 6, 9], 6: [0, 3, 9], 900: [0, 3, 6]}
+    assert_rows(found, [(query, rank, no) for query, ids in expected.items() for rank, no in enumerate(ids, 1)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [3.0, 0.0]), (None, [9.0, 9.0]), *enumerate(unusable, 4)]
