@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from kitstock.llm.prefix_filter import is_faint, shared_prefixes, with_possible_partner
 from kitstock.llm.probminhash import Shingles
-from kitstock.llm.runtime import attach, identified_texts, map_texts, quoted, screen, settle, with_result
+from kitstock.llm.runtime import (
+    attach,
+    attach_salted,
+    identified_texts,
+    map_texts,
+    quoted,
+    screen,
+    settle,
+    used_salts,
+    with_result,
+)
 from kitstock.operators.graphs import connected_components
 
 # However short, a text counts as this many bytes of a tile, which bounds the number of texts in it.
@@ -133,9 +143,11 @@ def _parts(load: Column) -> Column:
 
 def _with_main_class(members: DataFrame, group: str) -> DataFrame:
     """The members of the groups that hold several classes, and whether each ``is_main``: in the largest of these."""
-    classes = members.groupBy(group, "component").agg(F.sum("load").alias("load"))
-    mains = classes.groupBy(group).agg(F.max(F.struct("load", "component")).alias("main"), F.count("*").alias("n"))
-    marked = attach(members, mains.where("n > 1"), group)
+    classes = members.groupBy(group, "component").agg(F.sum("load").alias("load"), used_salts())
+    mains = classes.groupBy(group).agg(
+        F.max(F.struct("load", "component")).alias("main"), F.count("*").alias("n"), F.bit_or("salts").alias("salts")
+    )
+    marked = attach_salted(members, mains.where("n > 1"), group)
     return marked.withColumn("is_main", F.expr("component = main.component")).drop("main", "n")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitstock.llm.probminhash import Shingles
-from kitstock.llm.runtime import attach, map_texts
+from kitstock.llm.runtime import attach_salted, map_texts, used_salts
 
 # Sums of masses are rounded, so every bound leaves this much room.
 _MARGIN = 1e-6
@@ -34,8 +34,9 @@ def shared_prefixes(texts: DataFrame, shingle_words: int, threshold: float) -> D
         return {"doc_id": rows["doc_id"].take(found.owners), "shingle": found.keys.view(np.int64), "mass": found.masses}
 
     held = map_texts(texts, list_shingles, "doc_id long, shingle long, mass double")
-    shared = attach(held, held.groupBy("shingle").count().where("count > 1"), "shingle")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), used_salts())
+    shared = attach_salted(held, counts.where("holders > 1"), "shingle")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     from_here = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     mass, shingles, lightest = (total("mass").over(from_here) for total in (F.sum, F.count, F.min))
     rest = _rest(mass, shingles, lightest, mass - shingles * lightest)
@@ -53,9 +54,10 @@ def with_possible_partner(prefixes: DataFrame, threshold: float) -> DataFrame:
         return _rest(*[F.max(rest[figure]) for figure in _FIGURES])
 
     rest, is_main = F.col("rest"), F.col("is_main")
-    partners = prefixes.groupBy("shingle").agg(best(rest).alias("any"), best(F.when(~is_main, rest)).alias("stray"))
+    bests = best(rest).alias("any"), best(F.when(~is_main, rest)).alias("stray")
+    opposed = attach_salted(prefixes, prefixes.groupBy("shingle").agg(*bests, used_salts()), "shingle")
     partner = F.when(is_main, F.col("stray")).otherwise(F.col("any"))
-    return attach(prefixes, partners, "shingle").where(_may_match(rest, partner, threshold)).drop("any", "stray")
+    return opposed.where(_may_match(rest, partner, threshold)).drop("any", "stray")
 
 
 def is_faint(rest_mass: Column, threshold: float) -> Column:

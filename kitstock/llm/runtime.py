@@ -30,6 +30,7 @@ ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
 # The 64-bit words of a bitmap that screens documents by their id. This bounds what is broadcast for it.
 SCREEN_WORDS = 1 << 20
 
+_SALTS = 64
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 
@@ -87,6 +88,21 @@ def attach(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return left.join(right, [first, *others], how)
 
 
+def used_salts() -> Column:
+    """An aggregate for :func:`attach_salted`: the ``salts`` of a group's documents, one bit for each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt())).alias("salts")
+
+
+def attach_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """:func:`attach` for the figures of groups, with the documents of each spread over many tasks at any size.
+
+    A group is repeated only for its :func:`used_salts`, so small groups cost no more than their own rows.
+    """
+    spread = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    spread = spread.where(F.getbit("salts", "salt") == 1).drop("salts")
+    return attach(rows.withColumn("salt", _salt()), spread, [key, "salt"]).drop("salt")
+
+
 def with_result(docs: DataFrame, results: DataFrame, column: str) -> tuple[DataFrame, str]:
     """The documents with one ``column`` of a table that has a row per ``doc_id`` at most, and its name there."""
     name = private_name(column)
@@ -138,6 +154,10 @@ def to_arrow_schema(schema: str) -> pa.Schema:
     return pandas_types.to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int")
+
+
 @cache
 def _ship_package(context: SparkContext, shared: Folder) -> None:
     if not _PACKAGE.is_dir():
