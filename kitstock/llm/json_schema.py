@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Callable, Mapping
+from decimal import Decimal
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +16,63 @@ from pyspark.sql import functions as F
 JsonSchema = Mapping[str, Any] | bool
 
 # Keywords that describe a value and do not constrain it.
-ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
+ANNOTATIONS = {
+    *("$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default", "examples"),
+    *("format", "deprecated", "readOnly", "writeOnly", "discriminator"),
+}
+
+# Keywords that hold one schema, a list of schemas, and schemas by name.
+_ONE_SCHEMA = {"not", "if", "then", "else", "items", "contains", "additionalProperties", "propertyNames"}
+_LISTED_SCHEMAS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+_NAMED_SCHEMAS = {"properties", "patternProperties"}
 
 # How the JSON text of a value of each type begins.
 _OPENINGS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
 
 
 def conforms(value: Column, schema: JsonSchema) -> Column:
-    """Whether a variant meets the schema, at any depth. A keyword that cannot be checked raises ``ValueError``."""
+    """Whether a variant meets the schema, at any depth.
+
+    What cannot be checked raises ``ValueError``: an unknown keyword, and a ``$ref`` that leads out of the schema,
+    nowhere, or back to itself, which no expression of finite size could follow.
+    """
+    return _meets(value, _resolved(schema, schema))
+
+
+def _resolved(schema: JsonSchema, root: JsonSchema, followed: tuple[str, ...] = ()) -> JsonSchema:
+    """The schema with each ``$ref`` holding the part of ``root`` that it points to."""
+    if isinstance(schema, bool):
+        return schema
+    resolved = dict(schema)
+    for keyword, given in schema.items():
+        if keyword == "$ref":
+            if given in followed:
+                raise ValueError(f"The $ref {given} is recursive")
+            resolved[keyword] = _resolved(_pointed_to(root, given), root, (*followed, given))
+        elif keyword in _ONE_SCHEMA:
+            resolved[keyword] = _resolved(given, root, followed)
+        elif keyword in _LISTED_SCHEMAS:
+            resolved[keyword] = [_resolved(part, root, followed) for part in given]
+        elif keyword in _NAMED_SCHEMAS:
+            resolved[keyword] = {name: _resolved(part, root, followed) for name, part in given.items()}
+    return resolved
+
+
+def _pointed_to(root: JsonSchema, reference: str) -> JsonSchema:
+    """Follow a JSON Pointer (RFC 6901) in its form as the fragment of a URI."""
+    start, *steps = unquote(reference).split("/")
+    if start != "#":
+        raise ValueError(f"The $ref {reference} is no pointer into the same schema")
+    part: Any = root
+    try:
+        for step in steps:
+            part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError) as error:
+        raise ValueError(f"The $ref {reference} leads nowhere") from error
+    return part
+
+
+def _meets(value: Column, schema: JsonSchema) -> Column:
     if isinstance(schema, bool):
         return F.lit(schema)
     if unknown := schema.keys() - ANNOTATIONS - _KEYWORDS.keys():
@@ -72,15 +123,73 @@ def _enum(value: Column, choices: list, _: JsonSchema) -> Column:
     return _any([F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in choices])
 
 
+def _one_of(value: Column, schemas: list[JsonSchema], _: JsonSchema) -> Column:
+    return sum((_meets(value, schema).cast("int") for schema in schemas), F.lit(0)) == 1
+
+
+def _branch(taken_if: bool) -> Callable[[Column, JsonSchema, Mapping[str, Any]], Column]:
+    """The test of ``then`` or ``else``. Neither counts without an ``if`` beside it."""
+
+    def test(value: Column, branch: JsonSchema, schema: Mapping[str, Any]) -> Column:
+        return (_meets(value, schema.get("if", not taken_if)) != taken_if) | _meets(value, branch)
+
+    return test
+
+
+def _multiple_of(value: Column, step: float, _: JsonSchema) -> Column:
+    """In decimals wherever they hold the value, since in binary 0.3 is no multiple of 0.1."""
+    exact = value.try_cast("decimal(38, 18)")
+    in_decimals = F.when(exact.cast("double") == _number(value), exact % F.lit(Decimal(str(step))) == 0)
+    return in_decimals.otherwise(_number(value) % step == 0)
+
+
+def _first_items(value: Column, schemas: list[JsonSchema], _: JsonSchema) -> Column:
+    items = _items(value)
+    return _all([(F.size(items) <= no) | _meets(F.get(items, no), schema) for no, schema in enumerate(schemas)])
+
+
+def _other_items(value: Column, others: JsonSchema, schema: Mapping[str, Any]) -> Column:
+    items = _items(value)
+    if described := len(schema.get("prefixItems", ())):
+        items = F.slice(items, described + 1, F.size(items))
+    return F.forall(items, lambda item: _meets(item, others))
+
+
+def _unique_items(value: Column, required: bool, _: JsonSchema) -> Column:
+    distinct = F.array_distinct(F.transform(_items(value), lambda item: F.to_json(item)))
+    return F.size(distinct) == F.size(_items(value)) if required else F.lit(True)
+
+
+def _required(value: Column, names: list[str], _: JsonSchema) -> Column:
+    return _all([F.map_contains_key(_members(value), name) for name in names])
+
+
+def _required_together(value: Column, needs: Mapping[str, list[str]], schema: JsonSchema) -> Column:
+    return _all([~_required(value, [name], schema) | _required(value, more, schema) for name, more in needs.items()])
+
+
+def _property_names(value: Column, names: JsonSchema, _: JsonSchema) -> Column:
+    return F.forall(F.map_keys(_members(value)), lambda name: _meets(name.cast("variant"), names))
+
+
+def _pattern_properties(value: Column, patterns: Mapping[str, JsonSchema], _: JsonSchema) -> Column:
+    def allowed(member: Column) -> Column:
+        name, content = member["key"], member["value"]
+        return _all([~name.rlike(pattern) | _meets(content, schema) for pattern, schema in patterns.items()])
+
+    return F.forall(F.map_entries(_members(value)), allowed)
+
+
 def _properties(value: Column, properties: Mapping[str, JsonSchema], _: JsonSchema) -> Column:
     members = _members(value)
-    return _all([members[name].isNull() | conforms(members[name], schema) for name, schema in properties.items()])
+    return _all([members[name].isNull() | _meets(members[name], schema) for name, schema in properties.items()])
 
 
 def _other_properties(value: Column, others: JsonSchema, schema: Mapping[str, Any]) -> Column:
     def allowed(member: Column) -> Column:
         declared = [member["key"] == name for name in schema.get("properties", ())]
-        return _any([*declared, conforms(member["value"], others)])
+        matched = [member["key"].rlike(pattern) for pattern in schema.get("patternProperties", ())]
+        return _any([*declared, *matched, _meets(member["value"], others)])
 
     return F.forall(F.map_entries(_members(value)), allowed)
 
@@ -94,17 +203,32 @@ _KEYWORDS: dict[str, tuple[str | None, Callable[[Column, Any, Any], Column]]] =
     "type": (None, _type),
     "enum": (None, _enum),
     "const": (None, lambda value, only, schema: _enum(value, [only], schema)),
-    "anyOf": (None, lambda value, schemas, _: _any([conforms(value, schema) for schema in schemas])),
-    "allOf": (None, lambda value, schemas, _: _all([conforms(value, schema) for schema in schemas])),
+    "anyOf": (None, lambda value, schemas, _: _any([_meets(value, schema) for schema in schemas])),
+    "allOf": (None, lambda value, schemas, _: _all([_meets(value, schema) for schema in schemas])),
+    "oneOf": (None, _one_of),
+    "not": (None, lambda value, schema, _: ~_meets(value, schema)),
+    "if": (None, lambda *_: F.lit(True)),
+    "then": (None, _branch(taken_if=True)),
+    "else": (None, _branch(taken_if=False)),
+    "$ref": (None, lambda value, target, _: _meets(value, target)),
     "properties": ("object", _properties),
+    "patternProperties": ("object", _pattern_properties),
     "additionalProperties": ("object", _other_properties),
-    "required": ("object", lambda value, names, _: _all([F.map_contains_key(_members(value), n) for n in names])),
-    "items": ("array", lambda value, schema, _: F.forall(_items(value), lambda item: conforms(item, schema))),
+    "propertyNames": ("object", _property_names),
+    "required": ("object", _required),
+    "dependentRequired": ("object", _required_together),
+    "minProperties": ("object", _limit(lambda value: F.size(_members(value)), operator.ge)),
+    "maxProperties": ("object", _limit(lambda value: F.size(_members(value)), operator.le)),
+    "prefixItems": ("array", _first_items),
+    "items": ("array", _other_items),
+    "contains": ("array", lambda value, schema, _: F.exists(_items(value), lambda item: _meets(item, schema))),
+    "uniqueItems": ("array", _unique_items),
     "minItems": ("array", _limit(lambda value: F.size(_items(value)), operator.ge)),
     "maxItems": ("array", _limit(lambda value: F.size(_items(value)), operator.le)),
     "pattern": ("string", lambda value, pattern, _: _text(value).rlike(pattern)),
     "minLength": ("string", _limit(lambda value: F.length(_text(value)), operator.ge)),
     "maxLength": ("string", _limit(lambda value: F.length(_text(value)), operator.le)),
+    "multipleOf": ("number", _multiple_of),
     "minimum": ("number", _limit(_number, operator.ge)),
     "maximum": ("number", _limit(_number, operator.le)),
     "exclusiveMinimum": ("number", _limit(_number, operator.gt)),

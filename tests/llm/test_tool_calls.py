@@ -127,6 +127,32 @@ def test_no_python_and_an_empty_table(spark, linked):
             [{}, {"a": {"b": None}}],
             [{"a": {}}, {"a": None}, {"A": {"b": 1}}],
         ),
+        ({"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 2}]}, [1, 2.5], [3, 1.5, "3"]),
+        ({"not": {"type": "null"}}, [0, ""], [None]),
+        ({"if": {"type": "string"}, "then": {"minLength": 1}, "else": {"const": 0}}, ["a", 0], ["", 1]),
+        ({"then": False, "else": False}, [1, None], []),
+        ({"multipleOf": 0.1}, [0.3, -7, 0, "x"], [0.35, 1e-30]),
+        ({"multipleOf": 2}, [4, 1e30], [3, 2**53 + 1]),
+        ({"uniqueItems": True}, [[], [1, "1", True]], [[1, 1.0], [None, None], [{"a": 1, "b": 2}, {"b": 2, "a": 1}]]),
+        ({"prefixItems": [{"type": "string"}, {"type": "null"}], "items": False}, [[], ["a", None]], [[1], ["a"] * 3]),
+        ({"prefixItems": [True], "items": {"type": "integer"}}, [["a", 1]], [["a", "b"]]),
+        ({"contains": {"const": 1}}, [[2, 1]], [[], [2]]),
+        ({"minProperties": 1, "maxProperties": 1}, [{"a": None}], [{}, {"a": 1, "b": 2}]),
+        ({"propertyNames": {"maxLength": 1}}, [{}, {"1": 1}], [{"12": 1}]),
+        ({"dependentRequired": {"a": ["b"]}}, [{"b": 1}, {"a": 1, "b": None}], [{"a": None}]),
+        (
+            {"patternProperties": {"^x": {"type": "integer"}}, "additionalProperties": False},
+            [{"x1": 1}],
+            [{"x1": "1"}, {"y": 1}],
+        ),
+        (
+            {
+                "$defs": {"a/b c": {"type": "integer"}, "list": {"items": {"$ref": "#/$defs/a~1b%20c"}}},
+                "properties": {"$ref": {"$ref": "#/$defs/list", "maxItems": 1}, "plain": {"const": {"$ref": "#"}}},
+            },
+            [{"$ref": [1], "plain": {"$ref": "#"}}],
+            [{"$ref": ["1"]}, {"$ref": [1, 2]}, {"plain": {}}],
+        ),
     ],
 )
 def test_json_schema_keywords(spark, schema, valid, invalid):
@@ -138,3 +164,11 @@ def test_json_schema_keywords(spark, schema, valid, invalid):
 def test_a_keyword_that_cannot_be_checked_is_refused(spark):
     with pytest.raises(ValueError, match=r"\$ref"):
         conforms(F.col("value"), {"items": {"$ref": "#"}})
+    with pytest.raises(ValueError, match="unevaluatedItems"):
+        conforms(F.col("value"), {"not": {"unevaluatedItems": False}})
+
+
+@pytest.mark.parametrize("reference", ["https://tools.invalid/schema", "#name", "#/$defs/missing", "#/allOf/1"])
+def test_a_reference_that_cannot_be_followed_is_refused(spark, reference):
+    with pytest.raises(ValueError, match=r"\$ref"):
+        conforms(F.col("value"), {"allOf": [{"$ref": reference}]})
