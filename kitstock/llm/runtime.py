@@ -110,17 +110,17 @@ def with_result(docs: DataFrame, results: DataFrame, column: str) -> tuple[DataF
     return joined.select(*map(quoted, docs.columns), name), name
 
 
-def screen(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may have a ``doc_id`` of ``listed``, and those that surely do not, without a shuffle.
+def screen(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The documents that may have an integer ``key`` of ``listed``, and those that surely do not, without a shuffle.
 
     Only the former need to be moved to an exact join. The hashed ids are kept in a bitmap of bounded size, so a
     very long list lets more documents through to that join, and never changes its result.
     """
     word, bits = private_name("word"), private_name("bits")
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * SCREEN_WORDS)).cast("int")
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(64 * SCREEN_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
     bitmap = listed.groupBy(F.shiftright(place, 6).alias(word)).agg(F.bit_or(bit).alias(bits))
-    is_set = (F.shiftright(place, 6) == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0) & F.isnotnull("doc_id")
+    is_set = (F.shiftright(place, 6) == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0) & F.isnotnull(key)
     return docs.join(F.broadcast(bitmap), is_set, "left_semi"), docs.join(F.broadcast(bitmap), is_set, "left_anti")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitstock.folders import Folder
-from kitstock.llm.runtime import PORTION_BYTES, attach, prepare_workers, settle, to_arrow_schema, valid_text
+from kitstock.llm.runtime import PORTION_BYTES, attach, prepare_workers, screen, settle, to_arrow_schema, valid_text
 from kitstock.llm.warc_format import Archive, Record, declared_length, encode_record
 from kitstock.session import shuffle_partitions
 
@@ -95,26 +95,33 @@ def page_id_of(record_id: Column | str) -> Column:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with the ``original`` that it revisits, or else with its ``payload``."""
+    """Each page with the ``original`` that it revisits, or else with its ``payload``.
+
+    Revisits are told from the digests alone. A page that is surely none is written by the task that reads it.
+    """
     payloads = pages.select(
         F.col("page_id").cast("long"),
         valid_text("url").alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
-    ).withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
-    originals = (
-        payloads.where(F.isnotnull("page_id") & (F.col("size") >= min_revisit_bytes))
-        .groupBy("digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return attach(payloads, originals, "digest", "left").selectExpr(
-        "page_id",
-        "url",
-        "size",
-        "digest",
-        "if(original.page_id < page_id, original, null) as original",
-        "if(original.page_id < page_id, null, payload) as payload",
     )
+    revisits = _revisits(_digested(payloads).drop("payload"), min_revisit_bytes)
+    doubtful, clear = map(_digested, screen(payloads, revisits, "page_id"))
+    # Rows with one id may differ in their payloads, and then only some of them are revisits.
+    identity = ["page_id", "digest"]
+    responses = clear.unionByName(attach(doubtful, revisits.select(identity).distinct(), identity, "left_anti"))
+    return responses.unionByName(revisits, allowMissingColumns=True)
+
+
+def _digested(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
+
+
+def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
+    """The pages that repeat the payload of one with a smaller id, each with the first such one as ``original``."""
+    eligible = settle(digests.where(F.isnotnull("page_id") & (F.col("size") >= min_bytes)))
+    first = F.min(F.struct("page_id", "url")).alias("original")
+    originals = eligible.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    return settle(attach(eligible, originals, "digest").where("original.page_id < page_id"))
 
 
 def _page_record(page: dict, date: str, level: int) -> bytes:

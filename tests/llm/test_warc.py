@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kitstock.llm import jobs, jobs_sql
+from kitstock.llm import jobs, jobs_sql, runtime
 from kitstock.llm.warc import page_id_of, read_archives, write_archives
 from kitstock.llm.warc_format import GZIP_MAGIC, Archive, DamagedArchive, encode_record
 from tests.llm.corpus import SAMPLE, run_sql, table
@@ -82,6 +82,21 @@ def test_odd_pages(spark, tmp_path):
     assert_rows(jobs.archive_round_trip(spark, str(tmp_path)), expected)
 
 
+def test_pages_that_share_an_id_are_judged_by_their_own_payloads(spark, tmp_path):
+    copied, own = "c" * 100, "o" * 100
+    pages = table(spark, [(1, "u", copied), (2, "u", copied), (2, "u", own), (2, "u", None)], PAGES)
+    write_archives(pages, str(tmp_path))
+    records = read_archives(spark, str(tmp_path)).select(page_id_of("record_id"), "payload", page_id_of("refers_to"))
+    assert_rows(records, [(1, copied.encode(), None), (2, None, 1), (2, own.encode(), None), (2, b"", None)])
+
+
+def test_a_full_bitmap_changes_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "SCREEN_WORDS", 1)
+    write_archives(table(spark, [(no, "u", f"{no % 500:0100d}") for no in range(1000)], PAGES), str(tmp_path))
+    records = read_archives(spark, str(tmp_path)).select(page_id_of("record_id"), page_id_of("refers_to"))
+    assert_rows(records, [(no, no - 500 if no >= 500 else None) for no in range(1000)])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert_rows(write_archives(table(spark, [], PAGES), str(tmp_path / "crawl")), [])
     assert_rows(read_archives(spark, str(tmp_path / "crawl")), [])
