@@ -106,7 +106,7 @@ def attach_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 def with_result(docs: DataFrame, results: DataFrame, column: str) -> tuple[DataFrame, str]:
     """The documents with one ``column`` of a table that has a row per ``doc_id`` at most, and its name there."""
     name = private_name(column)
-    joined = docs.join(results.select("doc_id", F.col(column).alias(name)), "doc_id", "left")
+    joined = attach(docs, results.select("doc_id", F.col(column).alias(name)), "doc_id", "left")
     return joined.select(*map(quoted, docs.columns), name), name
 
 
