@@ -3,58 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitstock.folders import scratch_scope
-from kitstock.functions.text import ColumnOrName, fold
-from kitstock.operators.joins import join_on, overlay
-from kitstock.operators.lineage import materialize_measured
+from kitstock.functions.numbers import or_zero
+from kitstock.functions.quantities import apply_hold
+from kitstock.functions.text import ColumnOrName, fold, or_empty
+from kitstock.operators.grouping import distinct_spellings, first_per_key
+from kitstock.operators.joins import join_on
+from kitstock.operators.key_filter import KeyFilter, bucket_of
+from kitstock.operators.lineage import materialize
 from kitstock.plans import shelves, stages
 from kitstock.plans.availability import Availability
-from kitstock.plans.shelves import SHELF
+from kitstock.plans.shelves import SHELF, STATE_COLUMNS
 from kitstock.rules import Rules
 from kitstock.schemas import RECIPE_PARTS, ROLES
 from kitstock.session import shuffle_partitions
 from kitstock.sources.inputs import Inputs
-from kitstock.sources.store import FileFormat, Store
+from kitstock.sources.store import MAX_MERGES, FileFormat, Store
 
 FEED_TABLE = "current_feed"
 STOCK_TABLE = "feed_stock"
 INDEX_TABLE = "feed_index"
 
 _BUCKETS_NOTE = "_FEED_BUCKETS"
-_BY_BUCKET = FileFormat(write_options={"partitionBy": "bucket"})
+_BY_BUCKET = FileFormat(write_options={"partitionBy": "bucket", "compression": "zstd"})
 
-
-@dataclass(frozen=True)
-class _Found:
-    """Written ``rows`` with the ``key`` that each leads on to, and the buckets of these keys."""
-
-    rows: DataFrame
-    buckets: list[int]
-
-    def within(self, table: DataFrame) -> DataFrame:
-        """The folders of a stored table that can hold the keys. No other is read."""
-        return table.where(f"bucket in ({', '.join(map(str, [-1, *self.buckets]))})")
-
-    def matches(self, table: DataFrame, key: ColumnOrName = "key") -> DataFrame:
-        return join_on(self.within(table), self.rows.select("key").distinct(), key, "key", "left_semi", null_safe=True)
+# The layer of rows that are not stored yet; it lies above all that are.
+_NEW_LAYER = MAX_MERGES + 1
 
 
 class IncrementalFeed:
     """The stock state and the feed in one store. Only stock is followed; see :meth:`recompute` for the rest.
 
-    An update is traced forward to the SKUs that it can affect: through the recipes that use the item, to
-    their kits, to the listings of those. These SKUs are traced back to all that they depend on, and the
-    ordinary feed is computed over just that. So the stored feed always equals a full rebuild.
+    Which products and kits a listing names does not depend on stock, so these *offers* are matched once and
+    indexed. An update is traced forward to the SKUs that it can affect: through the recipes that use the item,
+    to the offers of the item and of those kits. These SKUs are traced back to all that they depend on, and the
+    feed is computed over just that. So the stored feed always equals a full rebuild.
 
-    The stock, the feed and an index of the other inputs are stored in buckets by a hash of the key that they are
-    searched by: as many as the session had shuffle partitions when the feed was opened. Each step of the trace
-    reads only the buckets of its keys. Keys are trimmed, since the feed matches some names that way.
+    The stock, the feed and the index are stored in buckets by a hash of the trimmed key that they are searched
+    by: as many as the session had shuffle partitions when the feed was opened. Each step of the trace reads only
+    the buckets of its keys and filters them as it scans, so a batch shuffles what it reaches and no whole table.
+    The few surplus rows that a filter lets through are traced like the others, and come out unchanged.
     """
 
     def __init__(self, inputs: Inputs, store: Store, rules: Rules) -> None:
@@ -68,16 +61,22 @@ class IncrementalFeed:
     def open(self, first_state: Callable[[], DataFrame]) -> None:
         """Unless a feed is stored, store a state as ``shelves.stock_state`` gives it, and its feed."""
         if not self._store.exists(INDEX_TABLE):
-            self._replace(STOCK_TABLE, first_state(), F.trim("item_key"))
+            self._store.replace(STOCK_TABLE, self._stock_in_buckets(first_state()), _BY_BUCKET)
+            self.recompute()
+        elif "has_rivals" not in self._store.read(INDEX_TABLE).columns:
+            # The index was written by a version that did not store offers.
             self.recompute()
 
     def recompute(self) -> None:
         """Work out the whole feed from the stored stock, after products, listings, recipes or rules changed."""
         active = stages.active_inventory(self._store.read(STOCK_TABLE))
         whole = Availability(active, self._products, self._listings, self._recipes, self._rules)
-        unchanged = {"sku_key": fold("sku"), "old_quantity": F.col("quantity"), "changed_from": F.lit("")}
-        self._replace(FEED_TABLE, whole.feed.withColumns(unchanged), F.trim("sku_key"))
-        self._replace(INDEX_TABLE, self._index(whole.variants), F.col("key"))
+        unchanged = {"old_quantity": F.col("quantity"), "changed_from": F.lit("")}
+        with scratch_scope():
+            offers = self._offers(whole.variants)
+            feed = self._feed_of(offers, active, self._products, self._recipes).drop("has_rivals")
+            self._store.replace(FEED_TABLE, self._feed_in_buckets(feed).withColumns(unchanged), _BY_BUCKET)
+            self._store.replace(INDEX_TABLE, self._index(offers), _BY_BUCKET)
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Take in a batch of updates, and return the SKUs whose quantity it changed, with the old and the new.
@@ -85,75 +84,123 @@ class IncrementalFeed:
         The stock is written last. If the job stops before that, the same batch finds the same changes again.
         A feed row notes the stock that it was ``changed_from``, so that the second try reports them in full.
         """
-        feed, stock_version = self._store.read(FEED_TABLE), self._store.paths(STOCK_TABLE)[-1].rpartition("/")[2]
+        feed, stock = self._store.layers(FEED_TABLE), self._store.layers(STOCK_TABLE)
+        stock_version = self._store.paths(STOCK_TABLE)[-1].rpartition("/")[2]
         with scratch_scope():
-            stock = self._store.read(STOCK_TABLE)
-            latest = self._write_down(shelves.last_updates(updates), "item_key")
-            moved = self._write_down(shelves.later_than(latest.rows, latest.matches(stock, F.trim("item_key"))), "key")
+            known = _pick(stock, "item_key", self._keys(shelves.with_shelf(updates), "item_key"))
+            changes = materialize(shelves.last_new_updates(updates, known))
+            moved = self._keys(changes, "item_key")
             if not moved.buckets:
                 return _changes(feed.limit(0))
-            changes = moved.rows.select(*stock.columns)
             index = self._store.read(INDEX_TABLE)
-            skus = self._skus_reached(moved, index)
-            refreshed = self._availability_of(skus, index, overlay(stock, changes, SHELF)).feed
-
-            was = F.when(F.col("changed_from") == stock_version, F.col("old_quantity")).otherwise(F.col("quantity"))
-            before = skus.within(feed).select("sku_key", was.alias("old_quantity"), "bucket")
-            noted = refreshed.withColumns({"sku_key": fold("sku"), "changed_from": F.lit(stock_version)})
-            rows = join_on(noted, before, "sku_key", null_safe=True)
-            self._store.merge(FEED_TABLE, rows.hint("rebalance", "bucket"), ["sku_key", "bucket"], _BY_BUCKET)
-            self._store.merge(STOCK_TABLE, changes.hint("rebalance", "bucket"), [*SHELF, "bucket"], _BY_BUCKET)
-        return _changes(self._store.last_written(FEED_TABLE))
+            skus, offers = self._offers_reached(moved, index)
+            parts, products, recipes = self._needs_of(offers, index)
+            new_stock = changes.withColumn("layer", F.lit(_NEW_LAYER))
+            active = self._active(_pick(stock, "item_key", parts).drop("bucket").unionByName(new_stock))
+            refreshed = self._feed_of(offers, active, products, recipes)
+
+            rows = self._feed_in_buckets(_to_rewrite(refreshed, _pick(feed, "sku_key", skus), stock_version))
+            noted = rows.withColumn("changed_from", F.lit(stock_version))
+            self._store.merge(FEED_TABLE, noted, ["sku_key", "bucket"], _BY_BUCKET)
+            self._store.merge(STOCK_TABLE, self._stock_in_buckets(changes), [*SHELF, "bucket"], _BY_BUCKET)
+        return _changes(self._store.last_written(FEED_TABLE).where(F.col("changed_from") == stock_version))
 
     def feed(self) -> DataFrame:
-        return self._store.read(FEED_TABLE).select("sku", "part_number", "quantity", "escrow_quantity")
+        rows = self._store.layers(FEED_TABLE).withColumn("next_layer", F.lead("layer").over(_layers_of_sku()))
+        return rows.where("next_layer is null").select("sku", "part_number", "quantity", "escrow_quantity")
+
+    def _offers(self, kits: DataFrame) -> DataFrame:
+        """Every single-unit listing with the ``name`` of each product or kit that it matches, or with null.
 
-    def _index(self, kits: DataFrame) -> DataFrame:
-        """The inputs other than stock, each ``kind`` of row under the ``key`` that a trace finds it by."""
-        singles = stages.single_unit_listings(self._listings, self._rules).select("sku", "listing_code", "key")
-        uses = self._recipes.select("base_part", F.explode(F.array("base_part", *ROLES)).alias("part")).distinct()
-        blank = kits.select("base_part", F.col("base_part").alias("part"))
+        A kit's offer has a ``base_key``. ``has_rivals`` is false only for the sole offer of a SKU. The names of
+        one listing differ only in their outer spaces, so they are few.
+        """
+        products = distinct_spellings(stages.current_products(self._products, self._rules), "name").select("name")
+        names = products.unionByName(kits.selectExpr("part as name", "base_key"), allowMissingColumns=True)
+        singles = stages.single_unit_listings(self._listings, self._rules)
+        matched = join_on(singles, names.withColumn("key", fold(F.trim("name"))), "key", how="left")
+        offers = materialize(matched.select("sku", "listing_code", "name", "base_key"))
+        sku_hash = F.xxhash64(fold("sku"))
+        shared = offers.groupBy(sku_hash.alias("sku_hash")).count().where("count > 1")
+        flagged = KeyFilter.of(shared, F.col("sku_hash")).flag(offers, sku_hash, "has_rivals")
+        # The code is needed only to settle ties between rivals.
+        return flagged.withColumn("listing_code", F.when(F.col("has_rivals"), F.col("listing_code")))
+
+    def _index(self, offers: DataFrame) -> DataFrame:
+        """The inputs other than stock, each ``kind`` of row in the bucket of the key that a trace finds it by."""
+        mounts = self._recipes.select(fold("base_part").alias("base_key"), F.explode(F.array(*ROLES)).alias("name"))
+        uses = mounts.dropna()
+        kit_parts = self._keys(offers.select("base_key").dropna().union(uses.select(fold("name"))), "base_key")
         kinds = {
-            "use": (uses.where("part is not null").union(blank), fold("part")),
-            "kit_of_base": (kits, F.col("base_key")),
-            "listing_of_part": (singles, F.col("key")),
-            "listing": (singles, fold("sku")),
-            "kit": (kits, fold("part")),
-            "recipe": (self._recipes.select("base_part", *RECIPE_PARTS), fold("base_part")),
-            "product": (self._products.select("name"), fold("name")),
+            "use": uses,
+            "offer": offers.where("name is not null"),
+            "rival": offers.where("has_rivals"),
+            "recipe": self._recipes.select("base_part", *RECIPE_PARTS),
+            "kit_part": kit_parts.keep(self._products.select("name"), F.trim(fold("name"))),
         }
-        keyed = [rows.withColumns({"kind": F.lit(kind), "key": F.trim(key)}) for kind, (rows, key) in kinds.items()]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), keyed)
-
-    def _skus_reached(self, items: _Found, index: DataFrame) -> _Found:
-        bases = self._write_down(items.matches(_of_kind(index, "use")).select("base_part"), fold("base_part"))
-        kits = bases.matches(_of_kind(index, "kit_of_base")).select(fold("part"))
-        names = self._write_down(items.rows.select("key").union(kits), "key")
-        return self._write_down(names.matches(_of_kind(index, "listing_of_part")).select("sku"), fold("sku"))
-
-    def _availability_of(self, skus: _Found, index: DataFrame, stock: DataFrame) -> Availability:
-        """The calculation over only the listings, kits, recipes, products and stock that the SKUs depend on."""
-        listings = skus.matches(_of_kind(index, "listing")).select("sku", "listing_code")
-        listed = self._write_down(stages.single_unit_listings(listings, self._rules), "key")
-        kits = listed.matches(_of_kind(index, "kit")).select("part", "base_part", "base_key")
-        bases = self._write_down(kits, "base_key")
-        recipes = bases.matches(_of_kind(index, "recipe"))
+        keyed = [
+            rows.withColumns({"kind": F.lit(kind), "bucket": self._bucket(_index_key(kind))})
+            for kind, rows in kinds.items()
+        ]
+        index = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), keyed)
+        return index.hint("rebalance", "bucket")
+
+    def _offers_reached(self, items: KeyFilter, index: DataFrame) -> tuple[KeyFilter, DataFrame]:
+        """The SKUs that the stock of the items can affect, and all offers of these SKUs."""
+        bases = self._keys(_find(index, "use", items), "base_key")
+        reached = _find(index, "offer", items.union(bases))
+        skus = self._keys(reached, fold("sku"))
+        offers = reached.where("not has_rivals").unionByName(_find(index, "rival", skus))
+        return skus, offers.select("sku", "listing_code", "name", "base_key", "has_rivals")
+
+    def _needs_of(self, offers: DataFrame, index: DataFrame) -> tuple[KeyFilter, DataFrame, DataFrame]:
+        """The items whose stock the offers depend on, and the products and recipes that they depend on."""
+        recipes = _find(index, "recipe", self._keys(offers.where("base_key is not null"), "base_key"))
         mounts = recipes.select(F.explode(F.array(*ROLES)).alias("mount")).select(fold("mount"))
-        parts = self._write_down(listed.rows.select("key").union(bases.rows.select("key")).union(mounts), "key")
-        products = parts.matches(_of_kind(index, "product"))
-        active = stages.active_inventory(parts.matches(stock, F.trim("item_key")))
-        return Availability(active, products, listed.rows, recipes, self._rules, bases.rows.select(*kits.columns))
-
-    def _write_down(self, rows: DataFrame, key: ColumnOrName) -> _Found:
-        keyed = rows.withColumn("key", F.trim(key)).withColumn("bucket", self._bucket(F.col("key")))
-        written, figures = materialize_measured(keyed, buckets=F.collect_set("bucket"))
-        return _Found(written, sorted(figures["buckets"]))
-
-    def _replace(self, table: str, rows: DataFrame, key: Column) -> None:
-        self._store.replace(table, rows.withColumn("bucket", self._bucket(key)).hint("rebalance", "bucket"), _BY_BUCKET)
-
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int")
+        parts = self._keys(offers.select(_index_key("offer").alias("key")).union(mounts), "key")
+        products = offers.where("base_key is null").select("name").union(_find(index, "kit_part", parts).select("name"))
+        return parts, products, recipes
+
+    def _active(self, stock: DataFrame) -> DataFrame:
+        """The active ``quantity`` of each shelf in layers of the stock. Only the first layer repeats a shelf."""
+        quantity, together = shelves.active_quantity(), F.sum if self._rules.sum_locations else F.max
+        current = F.when(F.max("layer") > 0, F.max_by(quantity, "layer")).otherwise(together(quantity))
+        by_shelf = stock.groupBy(*SHELF).agg(current.alias("quantity"))
+        return by_shelf.where("quantity is not null").selectExpr("item_key as item", "quantity")
+
+    def _feed_of(self, offers: DataFrame, active: DataFrame, products: DataFrame, recipes: DataFrame) -> DataFrame:
+        """The feed rows of the SKUs whose offers are given, with ``has_rivals``."""
+        rules, is_kit = self._rules, F.isnotnull("base_key")
+        kits = offers.where(is_kit).selectExpr("name as part", "base_key")
+        available = Availability(active, products, self._listings, recipes, rules, kits)
+        on_shelf = available.part_stock.selectExpr("key", "false as is_kit", "quantity")
+        supply = on_shelf.union(available.base_capacity.selectExpr("base_key", "true", "capacity"))
+        supplied = join_on(offers, supply, [_index_key("offer"), is_kit], ["key", "is_kit"], how="left")
+        after_hold = F.when(is_kit, apply_hold(fold("name"), F.col("quantity"), rules)).otherwise(F.col("quantity"))
+        sellable = stages.sellable_inventory(supplied.withColumn("quantity", after_hold), rules).withColumns(
+            {"name": or_empty("name"), "quantity": or_zero("quantity"), "sku_key": fold("sku")}
+        )
+        sole = stages.channel_feed(sellable.where("not has_rivals"), rules)
+        best = first_per_key(sellable.where("has_rivals"), ["sku_key"], stages.offer_order())
+        return sole.withColumn("has_rivals", F.lit(False)).union(
+            stages.channel_feed(best, rules).withColumn("has_rivals", F.lit(True))
+        )
+
+    def _stock_in_buckets(self, state: DataFrame) -> DataFrame:
+        return shelves.with_shelf(self._in_buckets(state, "item_key")).select(*STATE_COLUMNS, "bucket")
+
+    def _feed_in_buckets(self, feed: DataFrame) -> DataFrame:
+        return self._in_buckets(feed, fold("sku")).withColumn("sku_key", fold("sku"))
+
+    def _in_buckets(self, rows: DataFrame, key: ColumnOrName) -> DataFrame:
+        """The rows dealt out for writing. Columns that are derived afterwards stay out of the shuffle."""
+        return rows.withColumn("bucket", self._bucket(key)).hint("rebalance", "bucket")
+
+    def _keys(self, rows: DataFrame, key: ColumnOrName) -> KeyFilter:
+        return KeyFilter.of(rows, F.trim(key), self._buckets)
+
+    def _bucket(self, key: ColumnOrName) -> Column:
+        return bucket_of(F.trim(key), self._buckets)
 
     @cached_property
     def _buckets(self) -> int:
@@ -163,8 +210,39 @@ class IncrementalFeed:
         return int(folder.read_note(_BUCKETS_NOTE))
 
 
-def _of_kind(index: DataFrame, kind: str) -> DataFrame:
-    return index.where(F.col("kind") == kind)
+def _index_key(kind: str) -> Column:
+    """What a kind of index row is found by. For an offer that is the item that it draws on: its base, or itself."""
+    if kind == "offer":
+        return F.coalesce("base_key", fold("name"))
+    return fold({"use": "name", "rival": "sku", "recipe": "base_part", "kit_part": "name"}[kind])
+
+
+def _find(index: DataFrame, kind: str, keys: KeyFilter) -> DataFrame:
+    return _pick(index.where(F.col("kind") == kind), _index_key(kind), keys)
+
+
+def _pick(table: DataFrame, key: ColumnOrName, keys: KeyFilter) -> DataFrame:
+    """The rows of a stored table that pass the filter. Folders that cannot hold its keys are not read."""
+    return keys.keep(table.where(f"bucket in ({', '.join(map(str, [-1, *keys.buckets]))})"), F.trim(key))
+
+
+def _layers_of_sku() -> WindowSpec:
+    """A SKU has at most one row in each layer of the feed, so these windows are short."""
+    return Window.partitionBy("sku_key").orderBy("layer")
+
+
+def _to_rewrite(refreshed: DataFrame, stored: DataFrame, stock_version: str) -> DataFrame:
+    """The refreshed feed rows with their ``old_quantity``, less those that cannot differ from the stored ones."""
+    was = F.when(F.col("changed_from") == stock_version, F.col("old_quantity")).otherwise(F.col("quantity"))
+    before = stored.select("sku_key", "layer", "quantity", was.alias("was"))
+    now = refreshed.withColumns({"sku_key": fold("sku"), "layer": F.lit(_NEW_LAYER)})
+    looked_up = {"old_quantity": "was", "stored_quantity": "quantity"}
+    compared = now.unionByName(before, allowMissingColumns=True).withColumns(
+        {name: F.lag(column).over(_layers_of_sku()) for name, column in looked_up.items()}
+    )
+    # Where a SKU has rivals, another of them may have come first at the same quantity.
+    differing = compared.where("has_rivals or quantity != old_quantity or quantity != stored_quantity")
+    return differing.where(F.col("layer") == _NEW_LAYER).select(*refreshed.drop("has_rivals").columns, "old_quantity")
 
 
 def _changes(feed: DataFrame) -> DataFrame:

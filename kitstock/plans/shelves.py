@@ -61,6 +61,13 @@ def last_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(with_shelf(updates).select(*STATE_COLUMNS), SHELF, UPDATE_ORDER)
 
 
+def last_new_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of :func:`last_updates` that come after all of their shelf's in ``known``, found in one shuffle."""
+    marks = known.where("update_id is not null").select(*SHELF, *UPDATE_ORDER, F.lit(True).alias("_is_known"))
+    both = with_shelf(updates).select(*STATE_COLUMNS).unionByName(marks, allowMissingColumns=True)
+    return last_per_key(both, SHELF, [*UPDATE_ORDER, "_is_known"]).where("_is_known is null").drop("_is_known")
+
+
 def stock_state(inventory: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """The snapshot, in which each updated shelf has its last update in place of all its rows."""
     never_updated = {"changed_at": F.expr("timestamp(null)"), "update_id": F.expr("bigint(null)")}

@@ -122,6 +122,18 @@ class Store:
         else:
             self._write(table, changes, "merge", key, file_format)
 
+    def layers(self, table: str) -> DataFrame:
+        """The rows of all writes that make up the table, also those that a merge has since replaced.
+
+        ``layer`` counts the writes from 0. Unlike :meth:`read` this shuffles nothing, so a reader can pick its
+        rows and columns first and settle which are current afterwards.
+        """
+        versions = self._current(table, without_last=self.is_written(table))
+        if not versions:
+            raise FileNotFoundError(f"No table {table} under {self.folder.path}")
+        numbered = [self._load([version]).withColumn("layer", F.lit(no)) for no, version in enumerate(versions)]
+        return reduce(DataFrame.unionByName, numbered)
+
     def last_written(self, table: str) -> DataFrame:
         """The rows of the table's latest write alone."""
         return self._load(self._current(table)[-1:])

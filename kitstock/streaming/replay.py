@@ -27,7 +27,8 @@ def replay_updates(consumer: Consumer, updates: DataFrame, batches: int) -> None
     if landing.names():
         landed = updates.sparkSession.read.schema("update_id bigint").parquet(landing.path, recursiveFileLookup=True)
         updates = materialize(updates.join(landed, "update_id", "left_anti"))
-    _deliver(consumer, logged_batches(updates, batches), lambda rows, path: rows.write.parquet(path))
+    parts = logged_batches(updates, batches)
+    _deliver(consumer, parts, lambda rows, path: rows.write.parquet(path, compression="zstd"))
 
 
 def replay_files(consumer: Consumer, lines: DataFrame, batches: int) -> None:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -145,6 +146,23 @@ def scratch_tables() -> Iterator[list[int]]:
         yield sizes
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives, once the block has ended, the number of rows that each of its stages shuffled."""
+    sizes, tag, context = [], uuid4().hex, spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    stages = {stage for job in inner.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark may already have forgotten the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
+        sizes.append(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """Stands in for the loss of the application."""
 

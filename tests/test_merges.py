@@ -18,6 +18,7 @@ from tests.support import (
     at,
     frame,
     settings,
+    shuffled_rows,
     stop_before_commit,
     write_source,
 )
@@ -105,6 +106,43 @@ def test_an_update_to_one_item_reads_only_the_buckets_of_that_item_and_its_sku(s
     assert_rows(stored.apply(restocked), [("P3", "GEN-2", 4, 9)])
 
 
+def test_a_batch_that_reaches_every_bucket_shuffles_no_whole_table(spark, tmp_path):
+    names = [f"P{no}" for no in range(20_000)]
+    source = write_source(
+        tmp_path / "source",
+        products=[(name,) for name in names],
+        inventory=[(name, "L1", 5, 1) for name in names],
+        listings=[(f"S-{name}", "Parts", f"{name}.1") for name in names],
+        stock_updates=[(no, name, "L1", 9, 1, at(), at()) for no, name in enumerate(names[:100])],
+    )
+    inputs = Inputs(spark, source)
+    stored = IncrementalFeed(inputs, Store(spark, str(tmp_path / "output")), DEFAULT_RULES)
+    stored.open(lambda: shelves.stock_state(inputs["inventory"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as sizes:
+        changes = stored.apply(inputs["stock_updates"])
+    assert_rows(changes, [(f"S-{name}", name, 5, 9) for name in names[:100]])
+    assert 100 <= sum(sizes) < len(names) / 4
+
+
+def test_surplus_keys_change_nothing_as_a_sku_moves_between_its_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kitstock.operators.key_filter.MAX_WORDS", 1)
+    others = [f"P{no}" for no in range(600)]
+    source = write_source(
+        tmp_path / "source",
+        products=[(name,) for name in ["A", " B", *others]],
+        inventory=[("A", "L1", 2, 1), ("a", "L1", 3, 1), (" B", "L1", 5, 1), *[(name, "L1", 1, 1) for name in others]],
+        listings=[(None, "", "A.1"), (None, "", "b.1"), *[(name, "", f"{name}.1") for name in others]],
+    )
+    inputs = Inputs(spark, source)
+    stored = IncrementalFeed(inputs, Store(spark, str(tmp_path / "output")), Rules(sum_locations=True))
+    stored.open(lambda: shelves.stock_state(inputs["inventory"]))
+    stored.apply(frame(spark, [(no, f"P{no}", "L2", 7, 1, at(), at()) for no in range(300)], STOCK_UPDATES))
+    rest = [(name, name, 8 if no < 300 else 1, 0) for no, name in enumerate(others)]
+    assert_rows(stored.feed(), [(None, "A", 5, 0), *rest])
+    assert_rows(stored.apply(frame(spark, [(300, "A", "L1", 9, 0, at(), at())], STOCK_UPDATES)), [])
+    assert_rows(stored.feed(), [(None, "B", 5, 0), *rest])
+
+
 def test_new_rules_reach_a_stored_feed_by_recomputing_it_from_the_stored_stock(spark, tmp_path):
     restock = (1, "MNT-C", "", 8, 1, at(), at())
     first = write_source(tmp_path / "first", **worked_example.TABLES, stock_updates=[restock])
