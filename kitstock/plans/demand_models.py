@@ -33,10 +33,10 @@ def stockout_risk(updates: DataFrame, cutoff: datetime) -> DataFrame:
     """Every shelf that was stocked at the cut-off, with the ``risk`` that it runs out within the horizon."""
     measures = {
         **_lookback_sums(),
-        "stockouts": "count_if(day < 0 and stock_level <= 0 and previous_level > 0)",
-        "restocks": "count_if(day < 0 and stock_level > previous_level)",
-        "peak": "max(if(day < 0, stock_level, 0))",
-        "ran_out": "bool_or(day >= 0 and stock_level <= 0)",
+        "stockouts": "count_if({day} < 0 and stock_level <= 0 and previous_level > 0)",
+        "restocks": "count_if({day} < 0 and stock_level > previous_level)",
+        "peak": "max(if({day} < 0, stock_level, 0))",
+        "ran_out": "bool_or({day} >= 0 and stock_level <= 0)",
     }
     shelves = _at_cutoffs(updates, cutoff, SHELF, measures).where("last.stock_level > 0")
     longest = max(LOOKBACKS)
@@ -65,10 +65,10 @@ def outflow_forecast(updates: DataFrame, cutoff: datetime) -> DataFrame:
     """Every item that was updated before the cut-off, with a ``forecast`` of its outflow within the horizon."""
     measures = {
         **_lookback_sums(),
-        "all_outflow": "sum(if(day < 0, outflow, 0))",
-        "all_updates": "count_if(day < 0)",
-        "age": "-min(day)",
-        "actual": "sum(if(day >= 0, outflow, 0))",
+        "all_outflow": "sum(if({day} < 0, outflow, 0))",
+        "all_updates": "count_if({day} < 0)",
+        "age": "-min({day})",
+        "actual": "sum(if({day} >= 0, outflow, 0))",
     }
     items = _at_cutoffs(updates.where("name != ''"), cutoff, ["item_key"], measures)
     span = f"greatest(age, {max(LOOKBACKS)}) / {HORIZON_DAYS}"
@@ -87,24 +87,36 @@ def outflow_forecast(updates: DataFrame, cutoff: datetime) -> DataFrame:
 def _at_cutoffs(updates: DataFrame, cutoff: datetime, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per key and cut-off before which it has an update: that ``last`` update, and the measures.
 
-    ``cutoff_no`` is 0 for the real cut-off. The measures see each update's ``day``, counted from the cut-off
-    and so negative before it, and no update beyond the horizon.
+    ``cutoff_no`` is 0 for the real cut-off. In a measure, ``{day}`` stands for each update's day, counted from
+    the cut-off and so negative before it, and null beyond the horizon.
+
+    All cut-offs are measured side by side and become rows only afterwards. The movements come sorted by shelf,
+    so grouping them by ``keys`` alone holds one key at a time, where a row per cut-off would be sorted again.
     """
     days_after = elapsed(instant(cutoff), "changed_at", DAY)
+    shifted = [F.col("days_after") + no * HORIZON_DAYS for no in range(TRAINING_CUTOFFS + 1)]
+    days = {f"day_{no}": F.when(day < HORIZON_DAYS, day) for no, day in enumerate(shifted)}
     dated = (
         movements(updates, or_empty("name").alias("name"))
-        .withColumn("cutoff_no", F.expr(f"explode(sequence(0, {TRAINING_CUTOFFS}))"))
-        .withColumn("day", days_after + F.col("cutoff_no") * HORIZON_DAYS)
-        .where(F.col("day") < HORIZON_DAYS)
+        .withColumn("days_after", days_after)
+        .where(F.col("days_after") < HORIZON_DAYS)
+        .withColumns(days)
     )
-    last = F.max(F.when(F.col("day") < 0, F.struct(*UPDATE_ORDER, "name", "stock_level", "day")))
-    figures = [F.expr(measure).alias(name) for name, measure in measures.items()]
-    return dated.groupBy(*keys, "cutoff_no").agg(last.alias("last"), *figures).where("last is not null")
+    measured = dated.groupBy(*keys).agg(F.array(*[_figures(day, measures) for day in days]).alias("cutoffs"))
+    rows = measured.select(*keys, F.posexplode("cutoffs").alias("cutoff_no", "figures"))
+    return rows.select(*keys, "cutoff_no", "figures.*").where("last is not null")
+
+
+def _figures(day: str, measures: Mapping[str, str]) -> Column:
+    """The ``last`` update and the measures at the cut-off from which the column ``day`` counts."""
+    update = F.struct(*UPDATE_ORDER, "name", "stock_level", F.col(day).alias("day"))
+    figures = [F.expr(measure.format(day=day)).alias(name) for name, measure in measures.items()]
+    return F.struct(F.max(F.when(F.col(day) < 0, update)).alias("last"), *figures)
 
 
 def _lookback_sums() -> dict[str, str]:
     return {
-        f"{name}_{days}": f"sum(if(day between -{days} and -1, {amount}, 0))"
+        f"{name}_{days}": f"sum(if({{day}} between -{days} and -1, {amount}, 0))"
         for days in LOOKBACKS
         for name, amount in (("outflow", "outflow"), ("updates", "1"))
     }

@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models against rows that they did not learn from."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from kitstock.functions.text import fold_literal
 from kitstock.jobs import estimates, estimates_sql
+from kitstock.operators.lineage import materialize
 from kitstock.sources.inputs import Inputs
-from tests.support import assert_rows, at, data_folder, rows_of, run_sql, write_source
+from tests.support import assert_rows, at, data_folder, final_plan, rows_of, run_sql, write_source
 
 MODELS = {
     estimates.missing_cost_estimate: estimates_sql.KNOWN_COSTS_SQL,
@@ -104,6 +106,22 @@ def test_outflow_is_forecast_better_than_by_the_mean(spark):
     assert math.sqrt(((np.log1p(rows.forecast) - actual) ** 2).mean()) < 0.75 * actual.std()
 
 
+@pytest.mark.parametrize("job", [estimates.stockout_risk])
+def test_a_history_is_measured_without_copying_or_sorting_it_for_each_cutoff(spark, tmp_path, monkeypatch, job):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("kitstock.plans.demand_models.materialize", recording)
+    updates = [(no, f"P{no % 3}", "L1", no % 7, 1, at(hours=no), at(hours=no)) for no in range(1400)]
+    assert len(predictions(spark, job, write_source(tmp_path, stock_updates=updates))) == 3
+    steps = re.findall(r"- (?:\*\(\d+\) )?(Exchange|Generate|Sort|Window|\w+Aggregate)\b", plans[0])
+    window = steps.index("Window")
+    assert steps[window - 2 : window] == ["Exchange", "SortAggregate"]
+
+
 @pytest.mark.parametrize("job", MODELS)
 def test_models_cope_with_odd_rows_and_with_next_to_none(spark, odd_source, tmp_path, job):
     one_row_each = {
