@@ -106,7 +106,7 @@ def test_outflow_is_forecast_better_than_by_the_mean(spark):
     assert math.sqrt(((np.log1p(rows.forecast) - actual) ** 2).mean()) < 0.75 * actual.std()
 
 
-@pytest.mark.parametrize("job", [estimates.stockout_risk])
+@pytest.mark.parametrize("job", [estimates.stockout_risk, estimates.outflow_forecast])
 def test_a_history_is_measured_without_copying_or_sorting_it_for_each_cutoff(spark, tmp_path, monkeypatch, job):
     plans = []
 
