@@ -11,8 +11,11 @@ that, and not the data, sets the size of everything that is broadcast or gathere
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ SLICES_PER_PARTITION = 8
 SMALLEST_USEFUL_SLICE = 4096
 MIN_SLICES, MAX_SLICES = 2**6, 2**17
 
+# Where the session's partitions would hold more rows than this on average, a look back is spread over more.
+ROWS_PER_PARTITION = 2**20
+
 _HELPERS = ("_everything", "_slice", "_is_split", "_ends_slice")
 
 
@@ -35,6 +41,9 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    partitions: int
+    # Straight after ``distinct``, the rows as they were before it.
+    with_copies: DataFrame | None = None
 
     @classmethod
     def of(
@@ -49,7 +58,8 @@ class OrderedGroups:
             rows = rows.withColumn("_everything", F.pmod(F.hash(F.isnull(order[0])), F.lit(1)))
             keys = ["_everything"]
         row_count = rows.count()
-        slices = slices or _default_slices(row_count, shuffle_partitions(rows.sparkSession))
+        partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(row_count / ROWS_PER_PARTITION))
+        slices = slices or _default_slices(row_count, partitions)
         search_steps = slices.bit_length()
         cuts = _pick_cuts(rows, keys, order, max(row_count // slices, 1), at_most=2**search_steps - 1)
 
@@ -60,7 +70,7 @@ class OrderedGroups:
             ahead = f"if(get(_cuts, _slice + {step - 1}) < {position}, _slice + {step}, _slice)"
             found = found.withColumn("_slice", F.expr(ahead))
         flags = ["_cuts is not null as _is_split", f"get(_cuts, _slice) <=> {position} as _ends_slice"]
-        return cls(found.selectExpr(*rows.columns, "_slice", *flags), tuple(keys), tuple(order))
+        return cls(found.selectExpr(*rows.columns, "_slice", *flags), tuple(keys), tuple(order), partitions)
 
     @property
     def rows(self) -> DataFrame:
@@ -68,20 +78,33 @@ class OrderedGroups:
 
     def over(self, sliced: DataFrame) -> OrderedGroups:
         """The same cuts over rows that were derived from :attr:`sliced`."""
-        return replace(self, sliced=sliced)
+        return replace(self, sliced=sliced, with_copies=None)
 
     def distinct(self) -> OrderedGroups:
-        return self.over(self.sliced.distinct())
+        """Keep one of the rows that are equal in every column.
+
+        If :meth:`with_previous` comes next, the copies are dropped in its sort, where they lie side by side.
+        That saves a shuffle, and a hash table of all the rows that a task reads.
+        """
+        return replace(self, sliced=self.sliced.distinct(), with_copies=self.sliced)
 
     def with_previous(self, **columns: Column | str) -> OrderedGroups:
         """Add, under each new name, a column's value in the row before; null in a group's first row.
 
         The order must have no ties. The last row of a slice is lent to the next one to be looked back at.
         """
-        lent = F.expr("explode(if(_ends_slice, array(0, 1), array(0)))")
-        overlapping = self.sliced.withColumn("_lent", lent).withColumn("_slice", F.expr("_slice + _lent"))
-        previous = {name: F.lag(column).over(self._in_slice) for name, column in columns.items()}
-        return self.over(overlapping.withColumns(previous).where("_lent = 0").drop("_lent"))
+        if self.with_copies is None:
+            overlapping, window, is_copy = self._overlapping(self.sliced), self._in_slice, F.lit(False)
+        else:
+            overlapping = self._overlapping(self.with_copies)
+            values = [name for name in self.rows.columns if name not in (*self.keys, *self.order)]
+            window = self._in_slice.orderBy(*self.order, *values)
+            # ``_lent`` is never null, so a first row of nulls is not taken for a copy of the nothing before it.
+            unchanged = [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in (*self.order, *values, "_lent")]
+            is_copy = reduce(operator.and_, unchanged)
+        previous = {name: F.lag(column).over(window) for name, column in columns.items()}
+        compared = overlapping.withColumns({**previous, "_is_copy": is_copy})
+        return self.over(compared.where("_lent = 0 and not _is_copy").drop("_lent", "_is_copy"))
 
     def with_running_sum(self, **values: Column) -> OrderedGroups:
         """Add the sum of each value, which is never null, up to and including the row and its ties."""
@@ -117,6 +140,15 @@ class OrderedGroups:
         joined_up = self._join_up(pieces.where(at_a_cut), clock)
         return pieces.where(~at_a_cut).select(*columns).union(joined_up.select(*columns))
 
+    def _overlapping(self, sliced: DataFrame) -> DataFrame:
+        """The rows, with those that end a slice once more in the next one, where ``_lent`` is 1."""
+        lent = F.expr("explode(if(_ends_slice, array(0, 1), array(0)))")
+        overlapping = sliced.withColumn("_lent", lent).withColumn("_slice", F.expr("_slice + _lent"))
+        if self.partitions <= shuffle_partitions(sliced.sparkSession):
+            # A fixed number would keep adaptive execution from merging small partitions.
+            return overlapping
+        return overlapping.repartition(self.partitions, *self.keys, "_slice", "_is_split")
+
     def _runs_in_slices(self, value: Column, clock: str) -> DataFrame:
         window = self._in_slice
         whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

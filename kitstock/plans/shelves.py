@@ -43,6 +43,8 @@ def shelf_levels(updates: DataFrame, *keep: Column | str) -> DataFrame:
 
 def with_previous_level(levels: DataFrame) -> OrderedGroups:
     """:func:`shelf_levels` without repeats, each with the ``previous_level`` of its shelf, if any."""
+    # Adding 0 turns a reported -0.0 into 0.0.
+    levels = levels.withColumn("stock_level", F.col("stock_level") + 0.0)
     return OrderedGroups.of(levels, SHELF, UPDATE_ORDER).distinct().with_previous(previous_level="stock_level")
 
 

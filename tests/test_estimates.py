@@ -12,7 +12,7 @@ from kitstock.functions.text import fold_literal
 from kitstock.jobs import estimates, estimates_sql
 from kitstock.operators.lineage import materialize
 from kitstock.sources.inputs import Inputs
-from tests.support import assert_rows, at, data_folder, final_plan, rows_of, run_sql, write_source
+from tests.support import assert_rows, at, data_folder, final_plan, rows_of, run_sql, shuffled_rows, write_source
 
 MODELS = {
     estimates.missing_cost_estimate: estimates_sql.KNOWN_COSTS_SQL,
@@ -122,6 +122,16 @@ def test_a_history_is_measured_without_copying_or_sorting_it_for_each_cutoff(spa
     assert steps[window - 2 : window] == ["Exchange", "SortAggregate"]
 
 
+@pytest.mark.parametrize("job", [estimates.stockout_risk, estimates.outflow_forecast])
+def test_repeated_updates_are_dropped_without_grouping_the_whole_log(spark, tmp_path, job):
+    updates = [(no, f"P{no % 3}", "L1", no % 7, 1, at(hours=no / 4), at(hours=no / 4)) for no in range(5000)]
+    source = write_source(tmp_path, stock_updates=updates + updates[::3])
+    with shuffled_rows(spark) as sizes:
+        result = job(spark, source)
+    assert sum(size >= len(updates) for size in sizes) == 1
+    assert_rows(result, job(spark, write_source(tmp_path / "once", stock_updates=updates)))
+
+
 @pytest.mark.parametrize("job", MODELS)
 def test_models_cope_with_odd_rows_and_with_next_to_none(spark, odd_source, tmp_path, job):
     one_row_each = {

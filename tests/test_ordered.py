@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitstock.operators.ordered import OrderedGroups, as_of_join
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, settings
 
 SCHEMA = "shelf string, tick int, level int"
 
@@ -34,6 +34,26 @@ def test_previous(groups):
     assert_rows(groups.with_previous(before="level").rows, expected)
 
 
+@pytest.mark.parametrize("slices", [1, 512])
+def test_only_rows_that_are_equal_in_every_column_are_copies(spark, slices):
+    rows = [("a", None, None), ("a", 1, None), ("a", 1, 2), ("a", 1, 3), ("a", 2, 3), ("b", 2, 3)]
+    groups = OrderedGroups.of(frame(spark, rows * 3, SCHEMA), ["shelf"], ["tick"], slices=slices)
+    assert_rows(groups.distinct().with_previous(before="level").rows.drop("before"), rows)
+
+
+@pytest.mark.parametrize("size", [8_000, 80_000])
+def test_a_longer_history_is_looked_back_on_in_more_tasks_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr("kitstock.operators.ordered.ROWS_PER_PARTITION", 1000)
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, 'hot', string(id)) as shelf", "id")
+    history = OrderedGroups.of(rows, ["shelf"], ["id"], slices=512).distinct().with_previous(before="id").rows
+    is_right = F.expr("before <=> if(shelf = 'hot' and id > 0, id - 3, null)")
+    # Partitions as small as this test's would all be merged into one.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [count for _, count in rows_of(history.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)))]
+    assert sum(sizes) == size
+    assert max(sizes) < 3000
+
+
 def test_running_sum(groups):
     expected = [(*row, total) for group in GROUPS for row, total in zip(group, accumulate(row[2] for row in group))]
     assert_rows(groups.with_running_sum(total=F.col("level")).rows, expected)
